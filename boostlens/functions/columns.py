@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def _col(c: ColumnLike) -> Column:
@@ -44,7 +44,7 @@ def text_timestamp(c: ColumnLike) -> Column:
 
 def epoch_to_timestamp(c: ColumnLike) -> Column:
     """Epoch seconds as the UTC wall-clock time, independent of the session time zone."""
-    return F.timestamp_add("SECOND", _col(c), _EPOCH)
+    return F.timestamp_add("SECOND", _col(c), F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
 
 
 def timestamp_to_date(c: ColumnLike) -> Column:
