@@ -1,14 +1,33 @@
 """Named jobs: each takes a session and the folder of raw tables and returns a DataFrame.
 
-These are the entry points a scheduler or notebook calls; each builds the models it
-needs from the raw tables in that folder.
+These are the entry points a scheduler or notebook calls.  Each builds the models it
+needs from the raw tables under ``root``.  Jobs that write (the nightly build, the
+quality tests, partitioned and incremental loads, streams) put their output in a new
+folder under the session's shared checkpoint location, named by ``session.work_dir``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from . import session
+from .functions.columns import date_prefix, text_timestamp
+from .operators import macros, quality
+from .operators.history import scd2_history
+from .plans import build, engagement, quality_marts, reports
 from .plans.models import Models
+from .sources import sinks
+from .sources.raw import RawTables
+
+# Run time against which source freshness is judged in the registered job.
+FRESHNESS_AS_OF = dt.datetime(2026, 6, 2, 12, 0, 0)
+# First partition date of the registered incremental click load.
+INCREMENTAL_START = dt.date(2026, 5, 20)
+# Cut-off of the earlier build in the registered build comparison.
+PREVIOUS_BUILD_BEFORE = dt.date(2026, 5, 31)
 
 
 def _model(name: str):
@@ -46,3 +65,259 @@ int_boost_event_package = _model("int_boost_event_package")
 int_boost_package_daily_activity = _model("int_boost_package_daily_activity")
 dim_promoter = _model("dim_promoter")
 dim_boost_package_events = _model("dim_boost_package_events")
+
+
+# Reports over the models -------------------------------------------------------------
+
+def approx_event_reach(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_event_reach(Models(spark, root).fct_event_impression)
+
+
+def approx_daily_unique_fans(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return reports.approx_daily_unique_fans(m.fct_event_impression, m.attributed_clicks)
+
+
+def artist_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    return reports.artist_daily_reach(Models(spark, root).fct_event_impression)
+
+
+def boost_window_leakage(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    pairs = engagement.boost_eligible(m.dim_event_impression, m.dim_featured_event)
+    return reports.boost_window_leakage(pairs)
+
+
+def campaign_goal_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaign_goal_summary(Models(spark, root).dim_featured_event)
+
+
+def campaign_state_history(spark: SparkSession, root: str) -> DataFrame:
+    changelog = Models(spark, root).stg_featured_events_changelog
+    return scd2_history(changelog, "event_id", "tracked_at", "campaign_state")
+
+
+def click_to_rsvp_conversion(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return reports.click_to_rsvp_conversion(m.attributed_clicks, m.dim_featured_events_rsvps)
+
+
+def email_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return reports.email_engagement_daily(m.fct_event_impression, m.attributed_clicks)
+
+
+def event_funnel_by_surface(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return reports.event_funnel_by_surface(m.fct_event_impression, m.attributed_clicks)
+
+
+def fan_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return reports.fan_engagement_summary(m.fct_event_impression, m.attributed_clicks,
+                                          m.dim_featured_events_rsvps)
+
+
+def hourly_event_impressions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hourly_event_impressions(Models(spark, root).fct_event_impression)
+
+
+def nonce_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    return reports.nonce_duplicate_audit(Models(spark, root).int_featured_event_impressions)
+
+
+def package_lifetime_activity(spark: SparkSession, root: str) -> DataFrame:
+    return reports.package_lifetime_activity(
+        Models(spark, root).int_boost_package_daily_activity)
+
+
+def package_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.package_revenue_summary(Models(spark, root).dim_boost_package_events)
+
+
+def promoter_spend_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return reports.promoter_spend_summary(m.stg_alacarte_promoter_packages,
+                                          m.int_boost_event_package)
+
+
+def revenue_by_market(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_by_market(Models(spark, root).dim_boost_package_events)
+
+
+def rsvp_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rsvp_status_daily(Models(spark, root).dim_featured_events_rsvps)
+
+
+def top_events_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_events_daily(Models(spark, root).fct_event_daily)
+
+
+def traffic_source_daily(spark: SparkSession, root: str) -> DataFrame:
+    return reports.traffic_source_daily(Models(spark, root).attributed_clicks)
+
+
+def venue_tier_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return reports.venue_tier_inventory(Models(spark, root).dim_boost_package_events)
+
+
+# Audits of the raw logs ----------------------------------------------------------------
+
+def _log_times(raw: RawTables) -> dict:
+    """Each activity log with its partition date and logged time, as read from the raw
+    table (not exploded)."""
+    return {
+        "pixelactivities": (raw.pixelactivities, date_prefix("ds"),
+                            text_timestamp("datetime")),
+        "pixel_impressions_v2": (raw.pixel_impressions_v2, date_prefix("ds"),
+                                 text_timestamp("timestamp")),
+        "email_real_opens": (raw.email_real_opens, F.col("ds").cast("date"),
+                             text_timestamp("timestamp_str")),
+        "ticketclicks": (raw.ticketclicks, date_prefix("ds"),
+                         text_timestamp("click_datetime")),
+        "rsvps": (raw.rsvps, date_prefix("ds"), text_timestamp("timestamp")),
+    }
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_arrival_report(_log_times(RawTables(spark, root)))
+
+
+def source_freshness(spark: SparkSession, root: str,
+                     as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    logs = {name: (df, logged) for name, (df, _, logged)
+            in _log_times(RawTables(spark, root)).items()}
+    return quality.source_freshness(logs, as_of)
+
+
+def compare_builds(spark: SparkSession, root: str,
+                   before: dt.date = PREVIOUS_BUILD_BEFORE) -> DataFrame:
+    """The impression dimension built from rows with ``ds`` before ``before`` against
+    the one built from all rows."""
+    log = Models(spark, root).int_featured_event_impressions
+    old = engagement.dim_event_impression(log.where(F.col("ds") < F.lit(before)))
+    new = engagement.dim_event_impression(log)
+    return quality.compare_tables(old, new)
+
+
+# Helpers applied to source tables ---------------------------------------------------------
+
+def cents_to_dollars(spark: SparkSession, root: str) -> DataFrame:
+    """Promoter packages with the price column read as cents and shown in dollars."""
+    return macros.cents_to_dollars(Models(spark, root).stg_alacarte_promoter_packages,
+                                   ["price"])
+
+
+def union_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The three impression channels stacked by position, network columns left out."""
+    m = Models(spark, root)
+    cols = ["artist_event_int_id", "ds", "fe_source", "nonce", "user_id", "user_agent"]
+    web = m.stg_featured_events_pixel_impressions.select(*cols, "ip_address")
+    app = m.stg_featured_events_pixel_impressions_v2.select(*cols, "ip_address")
+    mail = m.stg_featured_events_email_impressions.select(*cols, "ip")
+    return macros.union_tables([web, app, mail], exclude=["ip_address", "ip"])
+
+
+# Writers -------------------------------------------------------------------------------
+
+def write_partitioned_impressions(spark: SparkSession, root: str,
+                                  path: str | None = None) -> DataFrame:
+    """Writes the impression fact partitioned by impression date and returns the row
+    count of each partition, read back from the folder."""
+    path = path or session.work_dir(spark, "impressions_by_date")
+    fact = Models(spark, root).fct_event_impression.withColumn(
+        "impression_date", F.col("impression_logged_at").cast("date"))
+    sinks.write_partitioned(fact, path, ["impression_date"])
+    back = spark.read.parquet(path)
+    return back.groupBy("impression_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+CLICK_DIM_COLUMNS = [
+    "artist_event_int_id", "ds", "fe_source", "click_datetime", "user_id", "user_agent",
+    "artist", "event_region", "event_country", "event_city", "ticket_seller_url",
+    "ticket_seller_host", "mobile", "referer_host", "referer", "app_id", "affil_code", "ip",
+    "came_from", "utm_medium", "utm_campaign",
+]
+
+
+def incremental_click_load(spark: SparkSession, root: str,
+                           start: dt.date = INCREMENTAL_START,
+                           path: str | None = None) -> DataFrame:
+    """Builds the click dimension over dates before ``start`` as a date-partitioned
+    table, then loads the dates from ``start`` on, replacing only those partitions.
+
+    Returns the whole table read back.
+    """
+    path = path or session.work_dir(spark, "click_dimension")
+    clicks = Models(spark, root).dim_featured_events_ticket_clicks
+    sinks.write_partitioned(clicks.where(F.col("ds") < F.lit(start)), path, ["ds"])
+    sinks.write_incremental(clicks, path, "ds", start)
+    schema = clicks.schema
+    return spark.read.schema(schema).parquet(path).select(*CLICK_DIM_COLUMNS)
+
+
+# Build and data tests --------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.boostlens.warehouse.dir", None) or \
+        f"{session.checkpoint_root(spark).rstrip('/')}/boostlens/warehouse"
+
+
+def nightly_mart_build(spark: SparkSession, root: str, out_dir: str | None = None,
+                       as_of: dt.datetime | None = None) -> DataFrame:
+    """Full rebuild of every mart into the warehouse folder; returns the flagship mart."""
+    return build.nightly_mart_build(spark, root, out_dir or _warehouse(spark), as_of)
+
+
+def _tested(spark: SparkSession, root: str, rules, with_test: bool) -> DataFrame:
+    out = session.work_dir(spark, "mart_tests")
+    marts = build.build_marts(spark, Models(spark, root), f"{out}/marts")
+    report = quality_marts.run_tests(spark, marts, rules, failures_path=f"{out}/failures")
+    cols = ["model", "column_name", "failures", "status"]
+    return report.select("test", *cols) if with_test else report.select(*cols)
+
+
+def check_not_null_marts(spark: SparkSession, root: str) -> DataFrame:
+    return _tested(spark, root, quality_marts.NOT_NULL_RULES, False)
+
+
+def check_unique_marts(spark: SparkSession, root: str) -> DataFrame:
+    return _tested(spark, root, quality_marts.UNIQUE_RULES, False)
+
+
+def check_accepted_values_marts(spark: SparkSession, root: str) -> DataFrame:
+    return _tested(spark, root, quality_marts.ACCEPTED_VALUES_RULES, False)
+
+
+def check_share_range(spark: SparkSession, root: str) -> DataFrame:
+    out = session.work_dir(spark, "share_range")
+    bridge = Models(spark, root).dim_boost_package_events
+    return quality.quality_report(
+        spark, quality_marts.EXPRESSION_RULES, {"dim_boost_package_events": bridge},
+        f"{out}/failures").select("model", "column_name", "failures", "status")
+
+
+def mart_quality_tests(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """All 49 declared tests; with ``strict`` a failing test raises after the report and
+    the violation tables are stored."""
+    report = _tested(spark, root, quality_marts.ALL_RULES, True)
+    if strict:
+        quality.assert_quality(report)
+    return report
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan foreign-key values among links, packages, featured events, the catalogue
+    and venues; the orphan rows of each relationship are stored."""
+    m = Models(spark, root)
+    out = session.work_dir(spark, "relationships")
+    orphans = quality_marts.relationship_orphans(
+        m.stg_alacarte_promoter_events, m.stg_alacarte_promoter_packages,
+        m.stg_featured_events, m.stg_events_batch_v2, m.stg_venues_batch)
+    report = quality_marts.relationship_report(orphans)
+    rows = quality_marts.relationship_orphan_rows(
+        m.stg_alacarte_promoter_events, m.stg_alacarte_promoter_packages,
+        m.stg_featured_events, m.stg_events_batch_v2, m.stg_venues_batch)
+    for name, df in rows.items():
+        sinks.write_table(df, f"{out}/{name}")
+    return report
