@@ -21,6 +21,7 @@ from .plans import build, engagement, quality_marts, reports
 from .plans.models import Models
 from .sources import sinks
 from .sources.raw import RawTables
+from .streaming import jobs as streams
 
 # Run time against which source freshness is judged in the registered job.
 FRESHNESS_AS_OF = dt.datetime(2026, 6, 2, 12, 0, 0)
@@ -321,3 +322,36 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     for name, df in rows.items():
         sinks.write_table(df, f"{out}/{name}")
     return report
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def _run_upsert_stream(spark: SparkSession, stream: DataFrame, purpose: str,
+                       keys: list[str]) -> DataFrame:
+    out = session.work_dir(spark, purpose)
+    query = streams.start_upsert(stream, f"{out}/table", f"{out}/checkpoint", keys)
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/table").select(*stream.columns)
+
+
+def streaming_impression_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the impression dedup stream over everything present and returns the table."""
+    return _run_upsert_stream(spark, streams.deduplicated_impressions(spark, root),
+                              "impression_dedup_stream", ["nonce"])
+
+
+def streaming_rsvp_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return _run_upsert_stream(spark, streams.deduplicated_rsvps(spark, root),
+                              "rsvp_dedup_stream", ["nonce"])
+
+
+def streaming_daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _run_upsert_stream(spark, streams.daily_event_counts(spark, root),
+                              "daily_counts_stream", ["artist_event_int_id", "ds"])
+
+
+def streaming_click_attribution(spark: SparkSession, root: str) -> DataFrame:
+    out = session.work_dir(spark, "click_attribution_stream")
+    stream = streams.attributed_click_stream(spark, root)
+    streams.start_append(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return spark.read.schema(stream.schema).parquet(f"{out}/table")

@@ -35,6 +35,16 @@ from ..operators.core import (
 )
 from ..sources.lookups import OWNED_TRAFFIC_LABEL
 
+# Priority of an impression within its nonce: latest ds, then highest event id; the
+# other columns only break ties.
+IMPRESSION_PRIORITY = [
+    "ds", "artist_event_int_id", "fe_source", "user_id", "pixel_source", "property",
+    "impression_logged_at", "impression_channel",
+]
+
+# Priority of an RSVP within its nonce: latest ds; the other columns break ties.
+RSVP_PRIORITY = ["ds", "artist_event_int_id", "fe_source", "user_id", "status"]
+
 IMPRESSION_COLUMNS = [
     "artist_event_int_id", "ds", "fe_source", "nonce", "user_id", "pixel_source",
     "property", "impression_logged_at", "impression_channel",
@@ -88,24 +98,23 @@ def int_featured_event_impressions(pixel: DataFrame, pixel_v2: DataFrame,
 def dim_event_impression(impressions: DataFrame) -> DataFrame:
     """One impression per nonce: latest ``ds``, then highest event id, across channels.
 
-    The remaining columns break ties, so the kept row is the same on every run and the
-    model is idempotent.
+    The remaining columns break ties (greatest first, NULLs last), so the kept row is
+    the same on every run, the model is idempotent, and the streaming dedup, which keeps
+    the greatest struct of the same columns, keeps the same row.
     """
     keyed = require_keys(impressions, ["nonce", "artist_event_int_id"])
-    order = [F.col("ds").desc_nulls_last(), F.col("artist_event_int_id").desc_nulls_last(),
-             *_asc("fe_source", "user_id", "pixel_source", "property",
-                   "impression_logged_at", "impression_channel")]
+    order = [F.col(c).desc_nulls_last() for c in IMPRESSION_PRIORITY]
     return top_per_key(keyed, ["nonce"], order).select(*IMPRESSION_COLUMNS)
 
 
 # RSVPs and clicks ----------------------------------------------------------------------
 
 def dim_featured_events_rsvps(rsvps: DataFrame) -> DataFrame:
-    """One RSVP per nonce, the latest ``ds`` winning; ties break on the other columns."""
+    """One RSVP per nonce, the latest ``ds`` winning; ties break on the other columns,
+    greatest first."""
     cols = ["artist_event_int_id", "ds", "fe_source", "nonce", "user_id", "status"]
     keyed = require_keys(rsvps.select(*cols), ["nonce", "artist_event_int_id"])
-    order = [F.col("ds").desc_nulls_last(),
-             *_asc("artist_event_int_id", "fe_source", "user_id", "status")]
+    order = [F.col(c).desc_nulls_last() for c in RSVP_PRIORITY]
     return top_per_key(keyed, ["nonce"], order).select(*cols)
 
 

@@ -38,9 +38,10 @@ SELECT {_IMPRESSION_COLS} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY nonce
     ORDER BY ds DESC NULLS LAST, artist_event_int_id DESC NULLS LAST,
-             fe_source NULLS LAST, user_id NULLS LAST, pixel_source NULLS LAST,
-             property NULLS LAST, impression_logged_at NULLS LAST,
-             impression_channel NULLS LAST) AS _rank
+             fe_source DESC NULLS LAST, user_id DESC NULLS LAST,
+             pixel_source DESC NULLS LAST, property DESC NULLS LAST,
+             impression_logged_at DESC NULLS LAST,
+             impression_channel DESC NULLS LAST) AS _rank
   FROM int_featured_event_impressions
   WHERE nonce IS NOT NULL AND artist_event_int_id IS NOT NULL)
 WHERE _rank = 1""",
@@ -136,8 +137,9 @@ RSVP_CTES = {
 SELECT artist_event_int_id, ds, fe_source, nonce, user_id, status FROM (
   SELECT *, row_number() OVER (
     PARTITION BY nonce
-    ORDER BY ds DESC NULLS LAST, artist_event_int_id NULLS LAST, fe_source NULLS LAST,
-             user_id NULLS LAST, status NULLS LAST) AS _rank
+    ORDER BY ds DESC NULLS LAST, artist_event_int_id DESC NULLS LAST,
+             fe_source DESC NULLS LAST, user_id DESC NULLS LAST,
+             status DESC NULLS LAST) AS _rank
   FROM stg_featured_events_rsvps
   WHERE nonce IS NOT NULL AND artist_event_int_id IS NOT NULL)
 WHERE _rank = 1""",
