@@ -2,9 +2,10 @@
 
 Design notes for large inputs:
 
-* ``top_per_key`` filters ``row_number() == 1``; Spark plans it as a window group limit
-  on both sides of the shuffle, so a hot key is cut to one row per map task before it
-  is shuffled.
+* ``best_per_key`` keeps one row per key with a grouped struct maximum, combined
+  map-side, so a hot key is cut to one row per map task before it is shuffled.
+  ``top_per_key`` does the same for orders a struct cannot express, as a window group
+  limit on both sides of the shuffle.
 * ``sequence_ids`` numbers rows 1..N in a global order without a single-partition
   window: rows are range-partitioned on the sort key plus a tie column (so even a run of
   equal keys spreads over tasks), sorted within partitions, materialised once with a
@@ -89,6 +90,20 @@ def code_lookup(df: DataFrame, code: str, mapping: DataFrame, label: str,
 
 # Ranking and numbering -----------------------------------------------------------------
 
+def best_per_key(df: DataFrame, key: str, priority: Sequence[str],
+                 columns: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is greatest in ``priority`` order (NULLs lowest).
+
+    A grouped maximum over a struct: partial maxima are taken map-side, so a key holding
+    a large share of the rows is reduced to one row per task before the shuffle.  It
+    works unchanged on a stream, where the state keeps one row per key.  Equivalent to
+    ranking by ``priority`` descending with NULLs last and keeping the first row.
+    """
+    best = df.groupBy(key).agg(F.max(F.struct(*priority)).alias("_best"))
+    return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c)
+                         for c in columns])
+
+
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key group in ``order``; later rows are dropped."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from ..functions.columns import json_scalar, lower_or_empty, ratio_or_zero, text_timestamp
 from ..operators.core import (
     code_lookup,
+    best_per_key,
     count_where,
     quantile_buckets,
     require_keys,
     sequence_ids,
     stack,
-    top_per_key,
 )
 from ..sources.lookups import OWNED_TRAFFIC_LABEL
 
@@ -44,6 +44,7 @@ IMPRESSION_PRIORITY = [
 
 # Priority of an RSVP within its nonce: latest ds; the other columns break ties.
 RSVP_PRIORITY = ["ds", "artist_event_int_id", "fe_source", "user_id", "status"]
+RSVP_COLUMNS = ["artist_event_int_id", "ds", "fe_source", "nonce", "user_id", "status"]
 
 IMPRESSION_COLUMNS = [
     "artist_event_int_id", "ds", "fe_source", "nonce", "user_id", "pixel_source",
@@ -59,10 +60,6 @@ def build_time(as_of: dt.datetime | None = None) -> Column:
     return F.lit(as_of or dt.datetime.now()).cast("timestamp_ntz")
 
 
-def _asc(*names: str) -> list[Column]:
-    return [F.col(n).asc_nulls_last() for n in names]
-
-
 # Impression log ----------------------------------------------------------------------
 
 def real_email_opens(email: DataFrame) -> DataFrame:
@@ -99,12 +96,11 @@ def dim_event_impression(impressions: DataFrame) -> DataFrame:
     """One impression per nonce: latest ``ds``, then highest event id, across channels.
 
     The remaining columns break ties (greatest first, NULLs last), so the kept row is
-    the same on every run, the model is idempotent, and the streaming dedup, which keeps
-    the greatest struct of the same columns, keeps the same row.
+    the same on every run, the model is idempotent, and the streaming dedup, built on the
+    same operator, keeps the same row.
     """
     keyed = require_keys(impressions, ["nonce", "artist_event_int_id"])
-    order = [F.col(c).desc_nulls_last() for c in IMPRESSION_PRIORITY]
-    return top_per_key(keyed, ["nonce"], order).select(*IMPRESSION_COLUMNS)
+    return best_per_key(keyed, "nonce", IMPRESSION_PRIORITY, IMPRESSION_COLUMNS)
 
 
 # RSVPs and clicks ----------------------------------------------------------------------
@@ -112,10 +108,8 @@ def dim_event_impression(impressions: DataFrame) -> DataFrame:
 def dim_featured_events_rsvps(rsvps: DataFrame) -> DataFrame:
     """One RSVP per nonce, the latest ``ds`` winning; ties break on the other columns,
     greatest first."""
-    cols = ["artist_event_int_id", "ds", "fe_source", "nonce", "user_id", "status"]
-    keyed = require_keys(rsvps.select(*cols), ["nonce", "artist_event_int_id"])
-    order = [F.col(c).desc_nulls_last() for c in RSVP_PRIORITY]
-    return top_per_key(keyed, ["nonce"], order).select(*cols)
+    keyed = require_keys(rsvps.select(*RSVP_COLUMNS), ["nonce", "artist_event_int_id"])
+    return best_per_key(keyed, "nonce", RSVP_PRIORITY, RSVP_COLUMNS)
 
 
 def dim_featured_events_ticket_clicks(clicks: DataFrame) -> DataFrame:
@@ -134,19 +128,27 @@ def dim_featured_events_ticket_clicks(clicks: DataFrame) -> DataFrame:
 
 # Featured events ---------------------------------------------------------------------
 
+# Priority of a changelog version within its event: latest tracked time (NULL lowest);
+# the other columns only break ties.
+CAMPAIGN_PRIORITY = [
+    "tracked_at", "campaign_state", "campaign_flat_fee", "urgency_score", "cpc_goal_met",
+    "cpm_goal_met", "goal_achieved",
+]
+
+
 def latest_campaign_versions(changelog: DataFrame) -> DataFrame:
     """The changelog row with the greatest ``tracked_at`` per event, whole.
 
-    NULL times rank last; versions sharing the greatest time are ordered by their other
-    columns so the winner is stable.
+    Written as a grouped maximum over a struct led by ``tracked_at``: it is combined
+    map-side, so an event with many versions is reduced before the shuffle, and the
+    result is known to hold one row per event, which lets the optimizer drop the join
+    wherever a consumer reads no changelog column.  Versions sharing the greatest time
+    are ordered by their other columns (greatest first, NULLs lowest), so the winner is
+    stable.
     """
-    keep = ["event_id", "tracked_at", "campaign_flat_fee", "urgency_score", "cpc_goal_met",
-            "cpm_goal_met", "campaign_state", "goal_achieved"]
-    versions = changelog.where(F.col("event_id").isNotNull()).select(*keep)
-    order = [F.col("tracked_at").desc_nulls_last(),
-             *_asc("campaign_state", "campaign_flat_fee", "urgency_score", "cpc_goal_met",
-                   "cpm_goal_met", "goal_achieved")]
-    return top_per_key(versions, ["event_id"], order)
+    versions = changelog.where(F.col("event_id").isNotNull())
+    best = versions.groupBy("event_id").agg(F.max(F.struct(*CAMPAIGN_PRIORITY)).alias("_v"))
+    return best.select("event_id", *[F.col(f"_v.{c}").alias(c) for c in CAMPAIGN_PRIORITY])
 
 
 def dim_featured_event(featured: DataFrame, changelog: DataFrame) -> DataFrame:

@@ -55,10 +55,10 @@ SELECT * FROM (
          cpm_goal_met, campaign_state, goal_achieved,
          row_number() OVER (
            PARTITION BY event_id
-           ORDER BY tracked_at DESC NULLS LAST, campaign_state NULLS LAST,
-                    campaign_flat_fee NULLS LAST, urgency_score NULLS LAST,
-                    cpc_goal_met NULLS LAST, cpm_goal_met NULLS LAST,
-                    goal_achieved NULLS LAST) AS _rank
+           ORDER BY tracked_at DESC NULLS LAST, campaign_state DESC NULLS LAST,
+                    campaign_flat_fee DESC NULLS LAST, urgency_score DESC NULLS LAST,
+                    cpc_goal_met DESC NULLS LAST, cpm_goal_met DESC NULLS LAST,
+                    goal_achieved DESC NULLS LAST) AS _rank
   FROM stg_featured_events_changelog WHERE event_id IS NOT NULL)
 WHERE _rank = 1""",
     "dim_featured_event": """

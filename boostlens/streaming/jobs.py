@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.core import require_keys
+from ..operators.core import best_per_key, require_keys
 from ..plans import engagement, staging
 from ..plans.models import Models
 from .sinks import upsert
@@ -25,18 +25,6 @@ from .sources import impression_stream, read_stream
 DEFAULT_BUCKETS = 64
 
 
-def best_per_key(stream: DataFrame, key: str, priority: list[str],
-                 columns: list[str]) -> DataFrame:
-    """Per key, the row greatest in ``priority`` order (NULLs lowest), whole.
-
-    The same rule as the batch dedups, which order by ``priority`` descending with
-    NULLs last.
-    """
-    best = stream.groupBy(key).agg(F.max(F.struct(*priority)).alias("_best"))
-    return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c)
-                         for c in columns])
-
-
 def deduplicated_impressions(spark: SparkSession, root: str) -> DataFrame:
     keyed = require_keys(impression_stream(spark, root), ["nonce", "artist_event_int_id"])
     return best_per_key(keyed, "nonce", engagement.IMPRESSION_PRIORITY,
@@ -46,8 +34,7 @@ def deduplicated_impressions(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_rsvps(spark: SparkSession, root: str) -> DataFrame:
     staged = staging.stg_featured_events_rsvps(read_stream(spark, root, "rsvps"))
     keyed = require_keys(staged, ["nonce", "artist_event_int_id"])
-    cols = ["artist_event_int_id", "ds", "fe_source", "nonce", "user_id", "status"]
-    return best_per_key(keyed, "nonce", engagement.RSVP_PRIORITY, cols)
+    return best_per_key(keyed, "nonce", engagement.RSVP_PRIORITY, engagement.RSVP_COLUMNS)
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
