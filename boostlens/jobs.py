@@ -272,7 +272,8 @@ def nightly_mart_build(spark: SparkSession, root: str, out_dir: str | None = Non
 
 def _tested(spark: SparkSession, root: str, rules, with_test: bool) -> DataFrame:
     out = session.work_dir(spark, "mart_tests")
-    marts = build.build_marts(spark, Models(spark, root), f"{out}/marts")
+    marts = build.build_marts(spark, Models(spark, root), f"{out}/marts",
+                              names={r.model for r in rules})
     report = quality_marts.run_tests(spark, marts, rules, failures_path=f"{out}/failures")
     cols = ["model", "column_name", "failures", "status"]
     return report.select("test", *cols) if with_test else report.select(*cols)

@@ -34,11 +34,37 @@ BUILD_ORDER = [
 
 MARTS = [name for name in BUILD_ORDER if name != "int_boost_artist"]
 
+# Written tables each table is built from.
+UPSTREAM = {
+    "dim_promoter": ["int_boost_artist"],
+    "dim_boost_package_events": ["int_boost_artist"],
+    "fct_event_impression": ["dim_event_impression", "dim_featured_event"],
+    "fct_event_click": ["dim_featured_events_ticket_clicks", "dim_featured_event"],
+    "fct_event_daily": ["fct_event_impression", "fct_event_click",
+                        "dim_featured_events_rsvps"],
+    "fct_boost_event_inventory": ["dim_featured_event", "fct_event_impression"],
+    "mart_featured_event_performance": ["dim_featured_event", "fct_event_daily"],
+}
 
-def build_marts(spark: SparkSession, models: Models, out_dir: str) -> dict[str, DataFrame]:
-    """Writes every table of ``BUILD_ORDER`` under ``out_dir`` and returns them re-read."""
+
+def with_upstream(names) -> set[str]:
+    """The given tables and every written table they are built from."""
+    todo, seen = list(names), set()
+    while todo:
+        name = todo.pop()
+        if name not in seen:
+            seen.add(name)
+            todo.extend(UPSTREAM.get(name, []))
+    return seen
+
+
+def build_marts(spark: SparkSession, models: Models, out_dir: str,
+                names=None) -> dict[str, DataFrame]:
+    """Writes the tables of ``BUILD_ORDER`` (or only ``names`` and what they are built
+    from) under ``out_dir`` and returns them re-read."""
+    wanted = with_upstream(names) if names is not None else set(BUILD_ORDER)
     built: dict[str, DataFrame] = {}
-    for name in BUILD_ORDER:
+    for name in [n for n in BUILD_ORDER if n in wanted]:
         path = f"{out_dir.rstrip('/')}/{name}"
         write_table(getattr(models, name), path)
         built[name] = spark.read.parquet(path)
