@@ -14,29 +14,36 @@ from pyspark.sql import functions as F
 from ..functions.columns import ratio_or_zero
 from ..operators.core import count_where, stack
 
-# Relative standard deviation for approximate distinct counts: well inside a 5% bound.
-APPROX_RSD = 0.01
+# Size of the distinct-count sketches (log2 of the register count).  At 14 the
+# relative standard error for large sets is about 0.8%, so a 5% bound is over six
+# standard errors; small sets are kept as exact coupon lists.  A sketch is at most a
+# few kilobytes per group and merges, so daily sketches can be rolled up.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Approximate count of distinct non-NULL values (HLL sketch) as double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def _one(name: str, on: bool = True) -> Column:
     return F.lit(1 if on else 0).cast("long").alias(name)
 
 
-def approx_event_reach(impressions: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Exact impressions and approximate distinct fans (HyperLogLog++) per event."""
+def approx_event_reach(impressions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact impressions and approximate distinct fans (HLL sketch) per event."""
     return impressions.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("impressions"),
-        F.approx_count_distinct("fan_id", rsd).cast("double").alias("approx_unique_fans"))
+        approx_distinct("fan_id", lg_k).alias("approx_unique_fans"))
 
 
 def approx_daily_unique_fans(impressions: DataFrame, clicks: DataFrame,
-                             rsd: float = APPROX_RSD) -> DataFrame:
+                             lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Approximate distinct fans per day over impressions and clicks together."""
     seen = stack([
         impressions.select(F.col("impression_logged_at").cast("date").alias("date"), "fan_id"),
         clicks.select(F.col("clicked_at").cast("date").alias("date"), "fan_id")])
-    return seen.groupBy("date").agg(
-        F.approx_count_distinct("fan_id", rsd).cast("double").alias("approx_unique_fans"))
+    return seen.groupBy("date").agg(approx_distinct("fan_id", lg_k).alias("approx_unique_fans"))
 
 
 def artist_daily_reach(impressions: DataFrame) -> DataFrame:
