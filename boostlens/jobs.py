@@ -79,6 +79,17 @@ def approx_daily_unique_fans(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_unique_fans(m.fct_event_impression, m.attributed_clicks)
 
 
+def event_reach_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime approximate reach per event, merged from daily reach sketches."""
+    daily = reports.daily_reach_sketches(Models(spark, root).fct_event_impression)
+    return reports.event_reach_rollup(daily)
+
+
+def surface_daily_ctr(spark: SparkSession, root: str) -> DataFrame:
+    m = Models(spark, root)
+    return reports.surface_daily_ctr(m.fct_event_impression, m.attributed_clicks)
+
+
 def artist_daily_reach(spark: SparkSession, root: str) -> DataFrame:
     return reports.artist_daily_reach(Models(spark, root).fct_event_impression)
 

@@ -254,3 +254,41 @@ def venue_tier_inventory(bridge: DataFrame) -> DataFrame:
         count_where(F.col("venue_capacity").isNull()).alias("missing_venues"),
         F.sum("revenue_allocated").alias("allocated_revenue"))
 
+
+
+def daily_reach_sketches(impressions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per event and day: impressions and a mergeable sketch of the fans reached.
+
+    Kept as a table, these let any longer window be answered by merging sketches
+    instead of rescanning impressions.
+    """
+    return impressions.groupBy(
+        "event_id", F.col("impression_logged_at").cast("date").alias("date")
+    ).agg(F.count(F.lit(1)).alias("impressions"),
+          F.hll_sketch_agg("fan_id", lg_k).alias("fan_sketch"))
+
+
+def event_reach_rollup(daily_sketches: DataFrame) -> DataFrame:
+    """Lifetime impressions, active days and approximate reach per event, merged from
+    daily sketches (a fan seen on several days counts once)."""
+    return daily_sketches.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("impressions").alias("impressions"),
+        F.hll_sketch_estimate(F.hll_union_agg("fan_sketch")).cast("double")
+        .alias("approx_unique_fans"))
+
+
+def surface_daily_ctr(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Impressions, clicks and click-through rate per day, surface and placement.
+
+    The rate is clicks over impressions as double, 0.0 without impressions.
+    """
+    keys = ["surface", "placement_type"]
+    both = stack([
+        impressions.select(F.col("impression_logged_at").cast("date").alias("date"), *keys,
+                           _one("impressions"), _one("clicks", False)),
+        clicks.select(F.col("clicked_at").cast("date").alias("date"), *keys,
+                      _one("impressions", False), _one("clicks"))])
+    daily = both.groupBy("date", *keys).agg(F.sum("impressions").alias("impressions"),
+                                            F.sum("clicks").alias("clicks"))
+    return daily.withColumn("ctr", ratio_or_zero(F.col("clicks"), F.col("impressions")))

@@ -273,3 +273,13 @@ STREAMING_CLICK_ATTRIBUTION_SQL = with_ctes(ATTRIBUTED_CLICK_CTES,
 WRITE_PARTITIONED_IMPRESSIONS_SQL = with_ctes(IMPRESSION_FACT_CTES, """
 SELECT CAST(impression_logged_at AS DATE) AS impression_date, count(*) AS rows
 FROM fct_event_impression GROUP BY 1""")
+
+SURFACE_DAILY_CTR_SQL = with_ctes(_FACTS, """
+SELECT date, surface, placement_type, CAST(sum(i) AS BIGINT) AS impressions,
+       CAST(sum(c) AS BIGINT) AS clicks,
+       CASE WHEN sum(i) > 0 THEN CAST(sum(c) AS DOUBLE) / sum(i) ELSE 0.0 END AS ctr
+FROM (SELECT CAST(impression_logged_at AS DATE) AS date, surface, placement_type, 1 AS i,
+             0 AS c FROM fct_event_impression
+      UNION ALL
+      SELECT CAST(clicked_at AS DATE), surface, placement_type, 0, 1 FROM attributed_clicks)
+GROUP BY ALL""")

@@ -68,14 +68,15 @@ def test_daily_fact(spark, duck):
     assert df.select("updated_at").distinct().count() == 1
 
 
-@pytest.mark.parametrize("name", ["approx_event_reach", "approx_daily_unique_fans"])
+@pytest.mark.parametrize("name", ["approx_event_reach", "approx_daily_unique_fans",
+                                  "event_reach_rollup"])
 def test_approximate_reach_within_bound(spark, name):
     from pyspark.sql import functions as F
 
     from boostlens.plans.models import Models
     m = Models(spark, data_dir("sf0.1"))
     approx = getattr(jobs, name)(spark, data_dir("sf0.1"))
-    if name == "approx_event_reach":
+    if name in ("approx_event_reach", "event_reach_rollup"):
         exact = m.fct_event_impression.groupBy("event_id").agg(
             F.count_distinct("fan_id").alias("exact"))
         key = "event_id"
