@@ -56,16 +56,35 @@ TRAFFIC_CODES = [
 OWNED_TRAFFIC_LABEL = "platform_owned"
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return repr(value)
+
+
+def constant_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small constant table as an inline ``VALUES`` relation.
+
+    It lives in the query plan itself: no Python workers start to scan it, and its exact
+    size is known to the planner.
+    """
+    fields = StructType.fromDDL(schema).fields
+    names = ", ".join(f.name for f in fields)
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    table = spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
+    return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in fields])
+
+
 def artist_bands(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(ARTIST_BANDS, ARTIST_BANDS_SCHEMA)
+    return constant_table(spark, ARTIST_BANDS, ARTIST_BANDS_SCHEMA)
 
 
 def venue_tiers(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(VENUE_TIERS, VENUE_TIERS_SCHEMA)
+    return constant_table(spark, VENUE_TIERS, VENUE_TIERS_SCHEMA)
 
 
 def traffic_codes(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(TRAFFIC_CODES, TRAFFIC_CODES_SCHEMA)
+    return constant_table(spark, TRAFFIC_CODES, TRAFFIC_CODES_SCHEMA)
 
 
 def read_seed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
