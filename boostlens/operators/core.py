@@ -25,6 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import strict_cast
 from ..session import checkpoint_root
 
 ColumnLike = Column | str
@@ -57,6 +58,34 @@ def require_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
 
 
+# Projection and labelling ----------------------------------------------------------------
+
+def conform(df: DataFrame, columns: Sequence[tuple[str, ColumnLike, str | None]]) -> DataFrame:
+    """One projection that selects, renames and strictly casts.
+
+    ``columns`` holds ``(output name, source column or expression, type or None)``; a
+    ``None`` type passes the value through unchanged (nested columns included), and an
+    expression such as ``F.lit(None)`` adds a constant or a typed NULL.
+    """
+    out = []
+    for name, source, to in columns:
+        c = _col(source)
+        out.append((strict_cast(c, to) if to else c).alias(name))
+    return df.select(*out)
+
+
+def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:
+    """First-match labelling: the label of the first true condition, else ``default``.
+
+    A NULL condition does not match.
+    """
+    expr = None
+    for condition, label in rules:
+        expr = F.when(condition, F.lit(label)) if expr is None else expr.when(
+            condition, F.lit(label))
+    return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
 # Lookups -----------------------------------------------------------------------------
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:

@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import json_scalar, lower_or_empty, ratio_or_zero, text_timestamp
 from ..operators.core import (
-    code_lookup,
     best_per_key,
+    bucket_by_thresholds,
+    classify,
+    code_lookup,
     count_where,
     quantile_buckets,
     require_keys,
@@ -183,10 +185,8 @@ def boost_eligible(impressions: DataFrame, featured: DataFrame) -> DataFrame:
 
 def impression_surface(channel: Column, prop: Column) -> Column:
     p = F.lower(prop)
-    return (F.when(channel == "email", F.lit("email"))
-            .when(p == "ios_fan_app", F.lit("app_ios"))
-            .when(p == "android_fan_app", F.lit("app_android"))
-            .otherwise(F.lit("web")))
+    return classify([(channel == "email", "email"), (p == "ios_fan_app", "app_ios"),
+                     (p == "android_fan_app", "app_android")], "web")
 
 
 def fct_event_impression(impressions: DataFrame, featured: DataFrame) -> DataFrame:
@@ -204,11 +204,9 @@ def fct_event_impression(impressions: DataFrame, featured: DataFrame) -> DataFra
 
 def click_surface(fe_source: Column, medium: Column) -> Column:
     src, med = lower_or_empty(fe_source), lower_or_empty(medium)
-    return (F.when(src == "email", F.lit("email"))
-            .when(med.contains("ios"), F.lit("app_ios"))
-            .when(med.contains("android"), F.lit("app_android"))
-            .when(med.contains("web"), F.lit("web"))
-            .otherwise(F.lit("other")))
+    return classify([(src == "email", "email"), (med.contains("ios"), "app_ios"),
+                     (med.contains("android"), "app_android"), (med.contains("web"), "web")],
+                    "other")
 
 
 def click_placement(fe_source: Column, medium: Column, campaign: Column) -> Column:
@@ -216,9 +214,8 @@ def click_placement(fe_source: Column, medium: Column, campaign: Column) -> Colu
     wildcard); ``organic`` when the medium names no app or web; else ``other``."""
     src, med, camp = lower_or_empty(fe_source), lower_or_empty(medium), lower_or_empty(campaign)
     named = med.contains("ios") | med.contains("android") | med.contains("web")
-    return (F.when((src == "email") | camp.like("%feature_event%"), F.lit("boosted"))
-            .when(~named, F.lit("organic"))
-            .otherwise(F.lit("other")))
+    return classify([((src == "email") | camp.like("%feature_event%"), "boosted"),
+                     (~named, "organic")], "other")
 
 
 def attributed_clicks(clicks: DataFrame, featured: DataFrame, traffic: DataFrame,
@@ -315,11 +312,7 @@ def fct_boost_event_inventory(featured: DataFrame, impressions: DataFrame,
         F.coalesce(F.col("_imps"), zero).alias("lifetime_impressions"),
         F.coalesce(F.col("_fans"), zero).alias("lifetime_unique_users"))
     tiled = quantile_buckets(base, ["lifetime_impressions", "event_id"], 5, "size_quintile")
-    imps = F.col("lifetime_impressions")
-    size = F.when(imps == 0, F.lit("no_activity"))
-    for bound, label in zip(SIZE_BOUNDS, SIZE_LABELS, strict=False):
-        size = size.when(imps < bound, F.lit(label))
-    size = size.otherwise(F.lit(SIZE_LABELS[-1]))
+    size = bucket_by_thresholds("lifetime_impressions", SIZE_BOUNDS, SIZE_LABELS, "no_activity")
     return tiled.select(
         "event_id", "artist_id", "boost_start_date", "boost_end_date", "campaign_state",
         "campaign_flat_fee", "lifetime_impressions", "lifetime_unique_users",

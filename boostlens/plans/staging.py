@@ -18,6 +18,7 @@ from ..functions.columns import (
     strict_cast,
     text_timestamp,
 )
+from ..operators.core import conform
 
 
 def _c(name: str) -> Column:
@@ -57,11 +58,45 @@ def stg_artist_batch(raw: DataFrame) -> DataFrame:
                       *[_c(c) for c in rest])
 
 
+EVENT_CATALOGUE_INTS = frozenset({
+    "artist_event_int_id", "media_id", "artist_id", "artist_media_id", "artist_tracker_count",
+    "num_collected_tickets", "num_managed_tickets", "rsvp_count", "venue_media_id"})
+
+
 def stg_events_batch_v2(raw: DataFrame) -> DataFrame:
-    ints = {"artist_event_int_id", "media_id", "artist_id", "artist_media_id",
-            "artist_tracker_count", "num_collected_tickets", "num_managed_tickets",
-            "rsvp_count", "venue_media_id"}
-    return raw.select(*[_int(c) if c in ints else _c(c) for c in raw.columns])
+    """The event catalogue: counts and ids as int, dates and venue id kept as text."""
+    return conform(raw, [(c, c, "int" if c in EVENT_CATALOGUE_INTS else None)
+                         for c in raw.columns])
+
+
+# Event statuses the documented event staging treats as valid.
+VALID_EVENT_STATUSES = ("upcoming", "cancelled", "postponed", "past")
+
+
+def stg_events(raw: DataFrame) -> DataFrame:
+    """Events from a JSON-lines feed, with date parts and a status check.
+
+    Rows lacking an event id, artist id or date are dropped.  ``is_valid_status`` is
+    true for the listed statuses and false otherwise, NULL included.
+    """
+    kept = raw.where(F.col("event_id").isNotNull() & F.col("artist_id").isNotNull()
+                     & F.col("event_date").isNotNull())
+    day = F.col("event_date").cast("date")
+    return kept.select(
+        "event_id", "artist_id", "venue_id", "event_date", "event_status", "ticket_url",
+        "created_at", "updated_at", day.alias("event_date_only"),
+        F.date_format(day, "yyyy-MM").alias("event_month"),
+        F.year(day).alias("event_year"),
+        F.coalesce(F.col("event_status").isin(*VALID_EVENT_STATUSES), F.lit(False))
+        .alias("is_valid_status"))
+
+
+# Declared schema of the JSON-lines event feed.
+EVENT_FEED_SCHEMA = (
+    "event_id string, artist_id string, venue_id string, event_date timestamp_ntz, "
+    "event_status string, ticket_url string, created_at timestamp_ntz, "
+    "updated_at timestamp_ntz"
+)
 
 
 def stg_venues_batch(raw: DataFrame) -> DataFrame:

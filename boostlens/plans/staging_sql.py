@@ -123,6 +123,17 @@ SELECT CAST(id AS VARCHAR) AS venue_id, name, address, city_name, region_code,
        continent, CAST(test_venue AS INTEGER) AS test_venue, name_variations, is_niva
 FROM venues_batch"""
 
+STG_EVENTS_BATCH_V2_SQL = """
+SELECT * REPLACE (
+  CAST(artist_event_int_id AS INTEGER) AS artist_event_int_id,
+  CAST(media_id AS INTEGER) AS media_id, CAST(artist_id AS INTEGER) AS artist_id,
+  CAST(artist_media_id AS INTEGER) AS artist_media_id,
+  CAST(artist_tracker_count AS INTEGER) AS artist_tracker_count,
+  CAST(num_collected_tickets AS INTEGER) AS num_collected_tickets,
+  CAST(num_managed_tickets AS INTEGER) AS num_managed_tickets,
+  CAST(rsvp_count AS INTEGER) AS rsvp_count, CAST(venue_media_id AS INTEGER) AS venue_media_id)
+FROM events_batch_v2"""
+
 # Staging models by name, for reuse as common table expressions.
 STAGING_SQL = {
     "stg_featured_events_pixel_impressions": STG_FEATURED_EVENTS_PIXEL_IMPRESSIONS_SQL,
@@ -136,6 +147,7 @@ STAGING_SQL = {
     "stg_alacarte_promoter_events": STG_ALACARTE_PROMOTER_EVENTS_SQL,
     "stg_alacarte_artists_events": STG_ALACARTE_ARTISTS_EVENTS_SQL,
     "stg_venues_batch": STG_VENUES_BATCH_SQL,
+    "stg_events_batch_v2": STG_EVENTS_BATCH_V2_SQL,
 }
 
 
