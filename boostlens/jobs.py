@@ -205,11 +205,10 @@ def source_freshness(spark: SparkSession, root: str,
 def compare_builds(spark: SparkSession, root: str,
                    before: dt.date = PREVIOUS_BUILD_BEFORE) -> DataFrame:
     """The impression dimension built from rows with ``ds`` before ``before`` against
-    the one built from all rows."""
+    the one built from all rows.  (``quality.compare_tables`` compares two stored
+    builds of any table.)"""
     log = Models(spark, root).int_featured_event_impressions
-    old = engagement.dim_event_impression(log.where(F.col("ds") < F.lit(before)))
-    new = engagement.dim_event_impression(log)
-    return quality.compare_tables(old, new)
+    return engagement.impression_build_changes(log, before)
 
 
 # Helpers applied to source tables ---------------------------------------------------------

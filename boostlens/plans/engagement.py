@@ -105,6 +105,32 @@ def dim_event_impression(impressions: DataFrame) -> DataFrame:
     return best_per_key(keyed, "nonce", IMPRESSION_PRIORITY, IMPRESSION_COLUMNS)
 
 
+def impression_build_changes(impressions: DataFrame, before) -> DataFrame:
+    """Row-level difference between the impression dimension built from rows with
+    ``ds`` before ``before`` (the earlier build) and the one built from all rows.
+
+    Each build holds one row per nonce and the nonce is part of the row, so rows of
+    different nonces never match and the bag difference is decided per nonce.  Both
+    builds' winners come from one grouped pass (the earlier build's as a conditional
+    maximum), so the log is shuffled once.  Output: ``side`` (``new_only`` or
+    ``old_only``), the nine columns and ``copies`` (always 1).
+    """
+    keyed = require_keys(impressions, ["nonce", "artist_event_int_id"])
+    best = F.struct(*IMPRESSION_PRIORITY)
+    earlier = F.when(F.col("ds") < F.lit(before), best)
+    both = keyed.groupBy("nonce").agg(F.max(best).alias("_new"), F.max(earlier).alias("_old"))
+    changed = both.where(~F.col("_new").eqNullSafe(F.col("_old")))
+    sides = changed.select("nonce", F.explode(F.array(
+        F.struct(F.lit("new_only").alias("side"), F.col("_new").alias("row")),
+        F.struct(F.lit("old_only").alias("side"), F.col("_old").alias("row")))).alias("_d"))
+    present = sides.where(F.col("_d.row").isNotNull())
+    return present.select(
+        F.col("_d.side").alias("side"),
+        *[F.col("nonce") if c == "nonce" else F.col(f"_d.row.{c}").alias(c)
+          for c in IMPRESSION_COLUMNS],
+        F.lit(1).cast("long").alias("copies"))
+
+
 # RSVPs and clicks ----------------------------------------------------------------------
 
 def dim_featured_events_rsvps(rsvps: DataFrame) -> DataFrame:

@@ -17,11 +17,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
-    """Settings for a cluster run.  Partitions are coalesced at runtime by AQE."""
+    """Settings for a cluster run.
+
+    Partitions are coalesced at runtime; a join side is broadcast only after adaptive
+    execution has measured it below the runtime threshold; skewed shuffle partitions
+    are split; stream state is kept in RocksDB on local disk.
+    """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": "256m",
