@@ -167,11 +167,17 @@ def late_arrival_report(logs: dict[str, tuple[DataFrame, Column, Column]]) -> Da
 
 
 def nonce_duplicate_audit(impressions: DataFrame) -> DataFrame:
-    """Nonces logged more than once in the raw impression log, and how they repeat."""
+    """Nonces logged more than once in the raw impression log, and how they repeat.
+
+    Only the event count is an unbounded distinct count; the partition dates and
+    channels of one nonce are bounded by the calendar and the three channels, so they
+    are counted as small sets.  With a single distinct aggregate Spark shuffles each row
+    once (by nonce and event) instead of expanding every row four ways.
+    """
     return (impressions.where(F.col("nonce").isNotNull()).groupBy("nonce").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct("ds").alias("distinct_ds"),
-        F.count_distinct("impression_channel").alias("channels"),
+        F.size(F.collect_set("ds")).cast("long").alias("distinct_ds"),
+        F.size(F.collect_set("impression_channel")).cast("long").alias("channels"),
         F.count_distinct("artist_event_int_id").alias("events"),
         F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
         .where("raw_rows >= 2"))
