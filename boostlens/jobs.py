@@ -71,10 +71,12 @@ dim_boost_package_events = _model("dim_boost_package_events")
 # Reports over the models -------------------------------------------------------------
 
 def approx_event_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Exact impressions and approximate distinct fans (HLL sketch) per promoted event."""
     return reports.approx_event_reach(Models(spark, root).fct_event_impression)
 
 
 def approx_daily_unique_fans(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct fans per day who saw or clicked a promoted event."""
     m = Models(spark, root)
     return reports.approx_daily_unique_fans(m.fct_event_impression, m.attributed_clicks)
 
@@ -86,90 +88,109 @@ def event_reach_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surface_daily_ctr(spark: SparkSession, root: str) -> DataFrame:
+    """Daily impressions, clicks and click-through rate per surface and placement."""
     m = Models(spark, root)
     return reports.surface_daily_ctr(m.fct_event_impression, m.attributed_clicks)
 
 
 def artist_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, events and distinct fans per artist and day across promoted events."""
     return reports.artist_daily_reach(Models(spark, root).fct_event_impression)
 
 
 def boost_window_leakage(spark: SparkSession, root: str) -> DataFrame:
+    """Per promoted event, eligible impressions dated after the boost end or before its start."""
     m = Models(spark, root)
     pairs = engagement.boost_eligible(m.dim_event_impression, m.dim_featured_event)
     return reports.boost_window_leakage(pairs)
 
 
 def campaign_goal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Promoted events per latest campaign state, with goals met and total flat fees."""
     return reports.campaign_goal_summary(Models(spark, root).dim_featured_event)
 
 
 def campaign_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity ranges of each event's campaign state from the changelog."""
     changelog = Models(spark, root).stg_featured_events_changelog
     return scd2_history(changelog, "event_id", "tracked_at", "campaign_state")
 
 
 def click_to_rsvp_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per event: distinct fans who clicked a ticket link, who RSVPed, and who did both."""
     m = Models(spark, root)
     return reports.click_to_rsvp_conversion(m.attributed_clicks, m.dim_featured_events_rsvps)
 
 
 def email_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily e-mail impressions and e-mail ticket clicks, with their ratio."""
     m = Models(spark, root)
     return reports.email_engagement_daily(m.fct_event_impression, m.attributed_clicks)
 
 
 def event_funnel_by_surface(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions and clicks per promoted event, surface and placement."""
     m = Models(spark, root)
     return reports.event_funnel_by_surface(m.fct_event_impression, m.attributed_clicks)
 
 
 def fan_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per fan: impressions, distinct events seen, ticket clicks and RSVPs."""
     m = Models(spark, root)
     return reports.fan_engagement_summary(m.fct_event_impression, m.attributed_clicks,
                                           m.dim_featured_events_rsvps)
 
 
 def hourly_event_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions per promoted event and hour of day, with boosted count and distinct fans."""
     return reports.hourly_event_impressions(Models(spark, root).fct_event_impression)
 
 
 def nonce_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Impression nonces logged more than once, with how and when they repeat."""
     return reports.nonce_duplicate_audit(Models(spark, root).int_featured_event_impressions)
 
 
 def package_lifetime_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime clicks and impressions per package, with first, last and active days."""
     return reports.package_lifetime_activity(
         Models(spark, root).int_boost_package_daily_activity)
 
 
 def package_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Allocated revenue per package across its events."""
     return reports.package_revenue_summary(Models(spark, root).dim_boost_package_events)
 
 
 def promoter_spend_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Spend and live event coverage per promoter across undeleted packages."""
     m = Models(spark, root)
     return reports.promoter_spend_summary(m.stg_alacarte_promoter_packages,
                                           m.int_boost_event_package)
 
 
 def revenue_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Allocated package revenue per venue country and venue size tier."""
     return reports.revenue_by_market(Models(spark, root).dim_boost_package_events)
 
 
 def rsvp_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated RSVPs per event, day and status, with distinct users."""
     return reports.rsvp_status_daily(Models(spark, root).dim_featured_events_rsvps)
 
 
 def top_events_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most-seen promoted events of each day by total impressions."""
     return reports.top_events_daily(Models(spark, root).fct_event_daily)
 
 
 def traffic_source_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ticket clicks per traffic-source category, with distinct fans and e-mail clicks."""
     return reports.traffic_source_daily(Models(spark, root).attributed_clicks)
 
 
 def venue_tier_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Bridge rows, events, venues and allocated revenue per venue size tier."""
     return reports.venue_tier_inventory(Models(spark, root).dim_boost_package_events)
 
 
@@ -192,11 +213,13 @@ def _log_times(raw: RawTables) -> dict:
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per activity log and partition date: rows, rows logged on an earlier day, longest lag."""
     return reports.late_arrival_report(_log_times(RawTables(spark, root)))
 
 
 def source_freshness(spark: SparkSession, root: str,
                      as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """Age of the newest row of each activity log against ``as_of``, with warn and error levels."""
     logs = {name: (df, logged) for name, (df, _, logged)
             in _log_times(RawTables(spark, root)).items()}
     return quality.source_freshness(logs, as_of)
@@ -290,18 +313,22 @@ def _tested(spark: SparkSession, root: str, rules, with_test: bool) -> DataFrame
 
 
 def check_not_null_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The 33 declared not-null tests over freshly built marts; failing rows are stored."""
     return _tested(spark, root, quality_marts.NOT_NULL_RULES, False)
 
 
 def check_unique_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The seven declared uniqueness tests over freshly built marts; repeated values are stored."""
     return _tested(spark, root, quality_marts.UNIQUE_RULES, False)
 
 
 def check_accepted_values_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The eight declared accepted-values tests; rejected values are stored with counts."""
     return _tested(spark, root, quality_marts.ACCEPTED_VALUES_RULES, False)
 
 
 def check_share_range(spark: SparkSession, root: str) -> DataFrame:
+    """Every revenue share of the package-event bridge must lie in (0, 1]; violators are stored."""
     out = session.work_dir(spark, "share_range")
     bridge = Models(spark, root).dim_boost_package_events
     return quality.quality_report(
@@ -352,16 +379,19 @@ def streaming_impression_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_rsvp_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the RSVP dedup stream over everything present and returns the table."""
     return _run_upsert_stream(spark, streams.deduplicated_rsvps(spark, root),
                               "rsvp_dedup_stream", ["nonce"])
 
 
 def streaming_daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the running raw impression counts stream and returns the table."""
     return _run_upsert_stream(spark, streams.daily_event_counts(spark, root),
                               "daily_counts_stream", ["artist_event_int_id", "ds"])
 
 
 def streaming_click_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the click attribution stream over everything present and returns its output."""
     out = session.work_dir(spark, "click_attribution_stream")
     stream = streams.attributed_click_stream(spark, root)
     streams.start_append(stream, f"{out}/table", f"{out}/checkpoint").awaitTermination()
