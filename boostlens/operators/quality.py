@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,21 +82,32 @@ class Rule:
         return f"{self.test}__{self.model}__{self.column}"
 
 
-def measure(rules: Sequence[Rule], tables: dict[str, DataFrame]) -> list[tuple[Rule, int]]:
-    """Failure counts of all rules, one aggregate pass per model for row-wise rules and
-    one grouped pass per uniqueness rule."""
+def measure(rules: Sequence[Rule], tables: dict[str, DataFrame],
+            parallelism: int = 4) -> list[tuple[Rule, int]]:
+    """Failure counts of all rules: one aggregate pass per model for row-wise rules and
+    one grouped pass per uniqueness rule, run concurrently from driver threads.  Only
+    the counts reach the driver."""
     counts: dict[Rule, int] = {}
     by_model: dict[str, list[Rule]] = {}
     for r in rules:
-        if r.test == "unique":
-            counts[r] = check_unique(tables[r.model], r.column).count()
-        else:
+        if r.test != "unique":
             by_model.setdefault(r.model, []).append(r)
-    for model, model_rules in by_model.items():
+
+    def unique_count(rule: Rule) -> None:
+        counts[rule] = check_unique(tables[rule.model], rule.column).count()
+
+    def model_counts(model: str) -> None:
+        model_rules = by_model[model]
         row = tables[model].agg(
             *[r.failure_count().alias(f"_{i}") for i, r in enumerate(model_rules)]).first()
         for i, r in enumerate(model_rules):
             counts[r] = int(row[f"_{i}"] or 0)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        tasks = [pool.submit(unique_count, r) for r in rules if r.test == "unique"]
+        tasks += [pool.submit(model_counts, m) for m in by_model]
+        for t in tasks:
+            t.result()
     return [(r, counts[r]) for r in rules]
 
 
@@ -105,10 +117,14 @@ def quality_report(spark: SparkSession, rules: Sequence[Rule], tables: dict[str,
     Parquet under ``failures_path/<test>__<model>__<column>``."""
     results = measure(rules, tables)
     if failures_path:
-        for rule, n in results:
-            if n:
-                rule.violations(tables[rule.model]).write.mode("overwrite").parquet(
-                    f"{failures_path.rstrip('/')}/{rule.slug}")
+        failing = [rule for rule, n in results if n]
+
+        def store(rule: Rule) -> None:
+            rule.violations(tables[rule.model]).write.mode("overwrite").parquet(
+                f"{failures_path.rstrip('/')}/{rule.slug}")
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(store, failing))
     rows = [(r.test, r.model, r.column, n, "pass" if n == 0 else "fail") for r, n in results]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 

@@ -10,6 +10,7 @@ every ``updated_at`` of a run.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,19 +59,40 @@ def with_upstream(names) -> set[str]:
     return seen
 
 
+def build_levels(names) -> list[list[str]]:
+    """``names`` grouped into levels: each table after every table it is built from."""
+    level: dict[str, int] = {}
+    for name in BUILD_ORDER:
+        if name in names:
+            ups = [level[u] for u in UPSTREAM.get(name, []) if u in level]
+            level[name] = 1 + max(ups, default=-1)
+    return [[n for n in BUILD_ORDER if level.get(n) == k]
+            for k in range(1 + max(level.values(), default=-1))]
+
+
 def build_marts(spark: SparkSession, models: Models, out_dir: str,
-                names=None) -> dict[str, DataFrame]:
+                names=None, parallelism: int = 4) -> dict[str, DataFrame]:
     """Writes the tables of ``BUILD_ORDER`` (or only ``names`` and what they are built
-    from) under ``out_dir`` and returns them re-read."""
+    from) under ``out_dir`` and returns them re-read.
+
+    Tables of one dependency level are written concurrently from ``parallelism`` driver
+    threads, so small stages of one table do not leave the cluster idle.
+    """
     wanted = with_upstream(names) if names is not None else set(BUILD_ORDER)
     built: dict[str, DataFrame] = {}
-    for name in [n for n in BUILD_ORDER if n in wanted]:
+
+    def write(name: str) -> None:
         path = f"{out_dir.rstrip('/')}/{name}"
         write_table(getattr(models, name), path)
         built[name] = spark.read.parquet(path)
-        models.__dict__[name] = built[name]
-        if name == "fct_event_click":
-            models.__dict__["attributed_clicks"] = built[name]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for level in build_levels(wanted):
+            list(pool.map(write, level))
+            for name in level:
+                models.__dict__[name] = built[name]
+                if name == "fct_event_click":
+                    models.__dict__["attributed_clicks"] = built[name]
     return built
 
 

@@ -135,3 +135,16 @@ def test_stream_click_attribution_appends_once(spark):
     got = spark.read.schema(stream.schema).parquet(table)
     expected = Models(spark, data_dir("sf0.01")).attributed_clicks
     assert _bag(got) == _bag(expected)
+
+
+def test_failing_tests_store_their_violations(spark):
+    from boostlens.plans.quality_marts import run_tests
+    out = tempfile.mkdtemp(prefix="tests-")
+    marts = build.build_marts(spark, Models(spark, data_dir("sf0.01")), f"{out}/marts")
+    report = run_tests(spark, marts, ALL_RULES, failures_path=f"{out}/failures")
+    stored = set(os.listdir(f"{out}/failures"))
+    for r in report.collect():
+        slug = f"{r.test}__{r.model}__{r.column_name}"
+        assert (slug in stored) == (r.status == "fail")
+    promoter_keys = spark.read.parquet(f"{out}/failures/unique__dim_promoter__promoter_id")
+    assert promoter_keys.where("rows > 1").count() == promoter_keys.count() > 0
