@@ -14,8 +14,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..sources import lookups
 from ..sources.raw import RawTables
+from ..sources.sinks import publish_view
 from . import engagement, revenue, staging
 
+# Models exposed as SQL views by ``Models.publish_views``.
+VIEW_MODELS = [
+    "stg_events_batch_v2", "stg_venues_batch", "stg_alacarte_artists_events",
+    "stg_alacarte_artists_packages", "stg_alacarte_promoter_events",
+    "stg_alacarte_promoter_packages", "stg_artist_batch", "stg_featured_events",
+    "stg_featured_events_changelog", "stg_featured_events_pixel_impressions",
+    "stg_featured_events_pixel_impressions_v2", "stg_featured_events_email_impressions",
+    "stg_featured_events_rsvps", "stg_featured_events_ticket_clicks",
+    "int_featured_event_impressions", "int_boost_artist", "int_boost_event_package",
+    "int_boost_package_daily_activity", "dim_event_impression", "dim_featured_event",
+    "dim_featured_events_rsvps", "dim_featured_events_ticket_clicks", "dim_promoter",
+    "dim_boost_package_events", "fct_event_impression", "fct_event_click", "fct_event_daily",
+    "fct_boost_event_inventory", "mart_featured_event_performance",
+]
+
 
 class Models:
     def __init__(self, spark: SparkSession, root: str | None = None,
@@ -26,6 +42,15 @@ class Models:
         self.as_of: Column = engagement.build_time(as_of)
         self._overrides = dict(overrides or {})
 
+    def publish_views(self, names=None) -> list[str]:
+        """Registers models as session temporary views under their own names, so they
+        can be queried with SQL.  Views are lazy: a model is computed only when a query
+        reads it.  Returns the names registered."""
+        names = list(names or VIEW_MODELS)
+        for name in names:
+            publish_view(getattr(self, name), name)
+        return names
+
     def source(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]

@@ -120,3 +120,12 @@ def test_conform_and_classify(spark):
     assert out.schema.simpleString() == "struct<id:int,m:string,flag:boolean>"
     label = classify([(F.lower("m") == "ios", "app_ios")], "web")
     assert [r[0] for r in out.select(label).collect()] == ["app_ios", "web"]
+
+
+def test_models_as_sql_views(spark):
+    from boostlens.plans.models import Models
+    names = Models(spark, data_dir("sf0.001")).publish_views()
+    assert "fct_event_daily" in names
+    total = spark.sql("SELECT sum(total_impressions) FROM fct_event_daily").first()[0]
+    facts = spark.sql("SELECT count(*) FROM fct_event_impression").first()[0]
+    assert total == facts > 0
