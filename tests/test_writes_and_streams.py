@@ -148,3 +148,35 @@ def test_failing_tests_store_their_violations(spark):
         assert (slug in stored) == (r.status == "fail")
     promoter_keys = spark.read.parquet(f"{out}/failures/unique__dim_promoter__promoter_id")
     assert promoter_keys.where("rows > 1").count() == promoter_keys.count() > 0
+
+
+def _run_split_stream(spark, tables, make_stream, keys):
+    """Streams the first half of each table, then the late half, then nothing new."""
+    root = tempfile.mkdtemp(prefix="stream-src-")
+    work = tempfile.mkdtemp(prefix="stream-out-")
+    late = [_copy_table_in_two(data_dir("sf0.01"), root, name) for name in tables]
+    table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
+    for step in range(3):
+        if step == 1:
+            for folder, rest in late:
+                pq.write_table(rest, os.path.join(folder, "part-1.parquet"))
+        streams.start_upsert(make_stream(spark, root), table, ckpt, keys,
+                             buckets=4).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def test_stream_counts_update_earlier_dates(spark, duck):
+    from boostlens.plans.reports_sql import STREAMING_DAILY_EVENT_COUNTS_SQL
+
+    from .conftest import rows_of_duck, rows_of_spark
+    got = _run_split_stream(spark, ("pixelactivities", "pixel_impressions_v2",
+                                    "email_real_opens"),
+                            streams.daily_event_counts, ["artist_event_int_id", "ds"])
+    expected, cols = rows_of_duck(duck, STREAMING_DAILY_EVENT_COUNTS_SQL)
+    assert rows_of_spark(got.select(*cols)) == expected
+
+
+def test_stream_rsvp_dedup_restarts(spark):
+    got = _run_split_stream(spark, ("rsvps",), streams.deduplicated_rsvps, ["nonce"])
+    expected = jobs.dim_featured_events_rsvps(spark, data_dir("sf0.01"))
+    assert _bag(got.select(*expected.columns)) == _bag(expected)
