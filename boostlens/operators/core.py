@@ -237,6 +237,21 @@ def bucket_by_thresholds(value: ColumnLike, bounds: Sequence[int], labels: Seque
     return expr.otherwise(F.lit(labels[-1]))
 
 
+def attach_metrics(base: DataFrame, metrics: DataFrame, on: Sequence[tuple[str, str]],
+                   fill: Sequence[str]) -> DataFrame:
+    """Left-joins per-key aggregates onto ``base`` and zero-fills the ``fill`` columns.
+
+    ``on`` pairs a base column with a metrics column; NULL keys never match.  The
+    metrics' key columns are dropped from the result.
+    """
+    cond = reduce(lambda a, b: a & b, [base[b] == metrics[m] for b, m in on])
+    joined = base.join(metrics, cond, "left")
+    for _, m in on:
+        joined = joined.drop(metrics[m])
+    zero = F.lit(0).cast("long")
+    return joined.withColumns({c: F.coalesce(F.col(c), zero) for c in fill})
+
+
 # Aggregation helpers --------------------------------------------------------------------
 
 def count_where(condition: Column) -> Column:

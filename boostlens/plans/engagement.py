@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import json_scalar, lower_or_empty, ratio_or_zero, text_timestamp
 from ..operators.core import (
+    attach_metrics,
     best_per_key,
     bucket_by_thresholds,
     classify,
@@ -303,22 +304,17 @@ def fct_event_daily(impressions: DataFrame, clicks: DataFrame, rsvps: DataFrame,
     ).agg(
         F.count(F.lit(1)).alias("rsvp_events"),
         F.count_distinct("user_id").alias("unique_users_rsvp"))
-    joined = (shown
-              .join(clicked, (F.col("event_id") == F.col("_c_event"))
-                    & (F.col("date") == F.col("_c_date")), "left")
-              .join(answered, (F.col("event_id") == F.col("_r_event"))
-                    & (F.col("date") == F.col("_r_date")), "left"))
-    zero = F.lit(0).cast("long")
-    email_clicks = F.coalesce(F.col("email_clicks"), zero)
+    with_clicks = attach_metrics(shown, clicked, [("event_id", "_c_event"), ("date", "_c_date")],
+                                 ["ticket_clicks", "unique_users_click", "email_clicks"])
+    joined = attach_metrics(with_clicks, answered,
+                            [("event_id", "_r_event"), ("date", "_r_date")],
+                            ["rsvp_events", "unique_users_rsvp"])
     return joined.select(
         "event_id", "artist_id", "date", "pixel_impressions", "email_impressions",
         "total_impressions", "unique_impressions", "unique_users_impression",
-        F.coalesce(F.col("ticket_clicks"), zero).alias("ticket_clicks"),
-        F.coalesce(F.col("unique_users_click"), zero).alias("unique_users_click"),
-        email_clicks.alias("email_clicks"),
-        F.coalesce(F.col("rsvp_events"), zero).alias("rsvp_events"),
-        F.coalesce(F.col("unique_users_rsvp"), zero).alias("unique_users_rsvp"),
-        ratio_or_zero(email_clicks, F.col("email_impressions")).alias("boost_ctr_email"),
+        "ticket_clicks", "unique_users_click", "email_clicks", "rsvp_events",
+        "unique_users_rsvp",
+        ratio_or_zero(F.col("email_clicks"), F.col("email_impressions")).alias("boost_ctr_email"),
         (as_of if as_of is not None else build_time()).alias("updated_at"))
 
 
@@ -331,12 +327,11 @@ def fct_boost_event_inventory(featured: DataFrame, impressions: DataFrame,
     """Lifetime reach per featured row, an equal-count size quintile and a size class."""
     reach = impressions.groupBy(F.col("event_id").alias("_i_event")).agg(
         F.count(F.lit(1)).alias("_imps"), F.count_distinct("fan_id").alias("_fans"))
-    zero = F.lit(0).cast("long")
-    base = featured.join(reach, featured["event_id"] == reach["_i_event"], "left").select(
+    attached = attach_metrics(featured, reach, [("event_id", "_i_event")], ["_imps", "_fans"])
+    base = attached.select(
         "event_id", "artist_id", "boost_start_date", "boost_end_date", "campaign_state",
-        "campaign_flat_fee",
-        F.coalesce(F.col("_imps"), zero).alias("lifetime_impressions"),
-        F.coalesce(F.col("_fans"), zero).alias("lifetime_unique_users"))
+        "campaign_flat_fee", F.col("_imps").alias("lifetime_impressions"),
+        F.col("_fans").alias("lifetime_unique_users"))
     tiled = quantile_buckets(base, ["lifetime_impressions", "event_id"], 5, "size_quintile")
     size = bucket_by_thresholds("lifetime_impressions", SIZE_BOUNDS, SIZE_LABELS, "no_activity")
     return tiled.select(

@@ -195,3 +195,25 @@ def test_dedup_is_idempotent(example):
     twice = dim_event_impression(once)
     assert rows(once) == rows(twice)
     assert once.groupBy("nonce").count().where(F.col("count") > 1).count() == 0
+
+
+def test_boosted_artists_and_their_keys(spark):
+    """Artists with an undeleted package, banded by followers (NULL read as 0)."""
+    counts = [None, 0, 999, 1000, 9999, 10000, 99999, 100000, 999999, 1000000, -1]
+    artists = raw_frame(spark, "artist_batch", [
+        {"id": i, "name": f"Artist {i}", "tracker_count": c} for i, c in enumerate(counts)]
+        + [{"id": 99, "name": "No package", "tracker_count": 5}])
+    packages = raw_frame(spark, "alacarte_artists_packages", [
+        {"id": 100 + i, "artist_id": i, "deleted": 0, "price": "10"} for i in range(11)]
+        + [{"id": 200, "artist_id": 99, "deleted": 1, "price": "10"},
+           {"id": 201, "artist_id": 0, "deleted": None, "price": "10"}])
+    m = Models(spark, overrides={
+        "artist_batch": artists, "alacarte_artists_packages": packages,
+        "alacarte_promoter_packages": raw_frame(spark, "alacarte_promoter_packages", [])})
+    got = sorted((r.artist_id, r.artist_size_bucket) for r in m.int_boost_artist.collect())
+    assert got == [(0, "<1K"), (1, "<1K"), (2, "<1K"), (3, "1K-10K"), (4, "1K-10K"),
+                   (5, "10K-100K"), (6, "10K-100K"), (7, "100K-1M"), (8, "100K-1M"),
+                   (9, "1M+"), (10, None)]
+    keys = {r.source_id: r.promoter_id for r in m.dim_promoter.collect()}
+    assert keys[7] == "7D3911DD6ED466D1B64A86D920AD0916"
+    assert {r.purchaser_type for r in m.dim_promoter.collect()} == {"artist"}
