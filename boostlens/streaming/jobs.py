@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.core import best_per_key, require_keys
 from ..plans import engagement, staging
 from ..plans.models import Models
+from ..session import UPSERT_BUCKETS_CONF
 from .sinks import upsert
 from .sources import impression_stream, read_stream
 
@@ -60,9 +61,16 @@ def attributed_click_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_upsert(stream: DataFrame, table: str, checkpoint: str, keys: list[str],
-                 buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
+                 buckets: int | None = None, available_now: bool = True,
                  name: str | None = None) -> StreamingQuery:
-    """Runs an update-mode stream into the upsert sink at ``table``."""
+    """Runs an update-mode stream into the upsert sink at ``table``.
+
+    ``buckets`` defaults to the session setting ``spark.boostlens.upsert.buckets`` (64
+    when unset).
+    """
+    if buckets is None:
+        buckets = int(stream.sparkSession.conf.get(UPSERT_BUCKETS_CONF, None)
+                      or DEFAULT_BUCKETS)
     writer = (stream.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, _: upsert(df, table, keys, buckets)))
