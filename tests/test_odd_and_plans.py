@@ -121,3 +121,15 @@ def test_scans_read_only_needed_columns(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [ln for ln in plan.splitlines() if "FileScan" in ln and "pixelactivities" in ln][0]
     assert "user_agent" not in scan and "referer" not in scan and "json" not in scan
+
+
+@pytest.mark.parametrize("name", ["dim_event_impression", "dim_featured_events_rsvps",
+                                  "dim_featured_event", "nonce_duplicate_audit"])
+def test_dedups_combine_before_the_shuffle(spark, name):
+    plan = getattr(jobs, name)(spark, data_dir("sf0.01"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning" in ln]
+    assert exchanges
+    below = "\n".join(lines[exchanges[0] + 1:])
+    assert "partial_" in below, name
