@@ -93,6 +93,14 @@ def surface_daily_ctr(spark: SparkSession, root: str) -> DataFrame:
     return reports.surface_daily_ctr(m.fct_event_impression, m.attributed_clicks)
 
 
+def package_event_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Allocated revenue per package and event against in-flight impressions and clicks,
+    with cost per thousand impressions and per click."""
+    m = Models(spark, root)
+    return reports.package_event_cost(m.dim_boost_package_events, m.fct_event_impression,
+                                      m.attributed_clicks)
+
+
 def artist_daily_reach(spark: SparkSession, root: str) -> DataFrame:
     """Impressions, events and distinct fans per artist and day across promoted events."""
     return reports.artist_daily_reach(Models(spark, root).fct_event_impression)

@@ -298,3 +298,39 @@ def surface_daily_ctr(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     daily = both.groupBy("date", *keys).agg(F.sum("impressions").alias("impressions"),
                                             F.sum("clicks").alias("clicks"))
     return daily.withColumn("ctr", ratio_or_zero(F.col("clicks"), F.col("impressions")))
+
+
+def package_event_cost(bridge: DataFrame, impressions: DataFrame,
+                       clicks: DataFrame) -> DataFrame:
+    """What each package's spend bought per event: allocated revenue against the
+    impressions and clicks the event received inside the package's flight dates.
+
+    One row per (package, event); revenue sums the bridge rows, and the flight spans
+    their earliest start to their latest end.  ``cost_per_mille`` is revenue per
+    thousand impressions and ``cost_per_click`` revenue per click, NULL without
+    impressions or clicks.  Facts are reduced to (event, day) before they meet the
+    bridge, so the date-range join sees event-days only.
+    """
+    flights = bridge.groupBy("package_id", "event_id").agg(
+        F.sum("revenue_allocated").alias("revenue_allocated"),
+        F.min("flight_start_date").alias("flight_start_date"),
+        F.max("flight_end_date").alias("flight_end_date"))
+    days = stack([
+        impressions.select("event_id", F.col("impression_logged_at").cast("date").alias("day"),
+                           _one("impressions"), _one("clicks", False)),
+        clicks.select("event_id", F.col("clicked_at").cast("date").alias("day"),
+                      _one("impressions", False), _one("clicks"))
+    ]).groupBy(F.col("event_id").alias("_event"), "day").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    in_flight = (F.col("event_id") == F.col("_event")) & F.col("day").between(
+        F.col("flight_start_date"), F.col("flight_end_date"))
+    joined = flights.join(days, in_flight, "left")
+    out = joined.groupBy("package_id", "event_id", "revenue_allocated", "flight_start_date",
+                         "flight_end_date").agg(
+        F.coalesce(F.sum("impressions"), F.lit(0).cast("long")).alias("impressions"),
+        F.coalesce(F.sum("clicks"), F.lit(0).cast("long")).alias("clicks"))
+    return out.withColumns({
+        "cost_per_mille": F.try_divide(F.col("revenue_allocated") * 1000.0,
+                                       F.nullif(F.col("impressions"), F.lit(0))),
+        "cost_per_click": F.try_divide(F.col("revenue_allocated"),
+                                       F.nullif(F.col("clicks"), F.lit(0)))})

@@ -283,3 +283,28 @@ FROM (SELECT CAST(impression_logged_at AS DATE) AS date, surface, placement_type
       UNION ALL
       SELECT CAST(clicked_at AS DATE), surface, placement_type, 0, 1 FROM attributed_clicks)
 GROUP BY ALL""")
+
+PACKAGE_EVENT_COST_SQL = with_ctes({
+    **_FACTS,
+    "bridge": DIM_BOOST_PACKAGE_EVENTS_SQL,
+    "flights": """
+SELECT package_id, event_id, sum(revenue_allocated) AS revenue_allocated,
+       min(flight_start_date) AS flight_start_date, max(flight_end_date) AS flight_end_date
+FROM bridge GROUP BY package_id, event_id""",
+    "days": """
+SELECT event_id, day, sum(i) AS impressions, sum(c) AS clicks FROM (
+  SELECT event_id, CAST(impression_logged_at AS DATE) AS day, 1 AS i, 0 AS c
+  FROM fct_event_impression
+  UNION ALL SELECT event_id, CAST(clicked_at AS DATE), 0, 1 FROM attributed_clicks)
+GROUP BY event_id, day""",
+}, """
+SELECT f.package_id, f.event_id, f.revenue_allocated, f.flight_start_date, f.flight_end_date,
+       CAST(coalesce(sum(d.impressions), 0) AS BIGINT) AS impressions,
+       CAST(coalesce(sum(d.clicks), 0) AS BIGINT) AS clicks,
+       f.revenue_allocated * 1000.0 / nullif(coalesce(sum(d.impressions), 0), 0)
+         AS cost_per_mille,
+       f.revenue_allocated / nullif(coalesce(sum(d.clicks), 0), 0) AS cost_per_click
+FROM flights f LEFT JOIN days d
+  ON f.event_id = d.event_id AND d.day BETWEEN f.flight_start_date AND f.flight_end_date
+GROUP BY f.package_id, f.event_id, f.revenue_allocated, f.flight_start_date,
+         f.flight_end_date""")

@@ -19,6 +19,7 @@ CASES = [
     ("event_funnel_by_surface", reports_sql.EVENT_FUNNEL_BY_SURFACE_SQL),
     ("fan_engagement_summary", reports_sql.FAN_ENGAGEMENT_SUMMARY_SQL),
     ("surface_daily_ctr", reports_sql.SURFACE_DAILY_CTR_SQL),
+    ("package_event_cost", reports_sql.PACKAGE_EVENT_COST_SQL),
     ("hourly_event_impressions", reports_sql.HOURLY_EVENT_IMPRESSIONS_SQL),
     ("late_arrival_report", reports_sql.LATE_ARRIVAL_REPORT_SQL),
     ("source_freshness", reports_sql.SOURCE_FRESHNESS_SQL),
