@@ -180,3 +180,13 @@ def test_stream_rsvp_dedup_restarts(spark):
     got = _run_split_stream(spark, ("rsvps",), streams.deduplicated_rsvps, ["nonce"])
     expected = jobs.dim_featured_events_rsvps(spark, data_dir("sf0.01"))
     assert _bag(got.select(*expected.columns)) == _bag(expected)
+
+
+def test_command_line_exit_codes(spark):
+    from boostlens.__main__ import main
+    root = data_dir("sf0.001")
+    assert main(["freshness", "--root", root, "--as-of", "2026-06-02T12:00:00"]) == 0
+    assert main(["freshness", "--root", root, "--as-of", "2026-06-09T12:00:00"]) == 1
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["test", "--root", root, "--out", out]) == 1
+    assert os.listdir(os.path.join(out, "failures"))
