@@ -288,14 +288,23 @@ def incremental_click_load(spark: SparkSession, root: str,
     """Builds the click dimension over dates before ``start`` as a date-partitioned
     table, then loads the dates from ``start`` on, replacing only those partitions.
 
-    Returns the whole table read back.
+    Returns the whole table read back.  Each step filters the raw partition-date text
+    as well as the typed date: the raw date starts ``yyyy-MM-dd``, so the text test keeps
+    every row the date test keeps, and it reaches the Parquet scan, so a load reads only
+    the row groups of its own dates.
     """
     path = path or session.work_dir(spark, "click_dimension")
-    clicks = Models(spark, root).dim_featured_events_ticket_clicks
-    sinks.write_partitioned(clicks.where(F.col("ds") < F.lit(start)), path, ["ds"])
-    sinks.write_incremental(clicks, path, "ds", start)
-    schema = clicks.schema
-    return spark.read.schema(schema).parquet(path).select(*CLICK_DIM_COLUMNS)
+    raw = RawTables(spark, root).ticketclicks
+    since = F.lit(start.isoformat())
+
+    def clicks(raw_filter):
+        return Models(spark, overrides={"ticketclicks": raw.where(raw_filter)}) \
+            .dim_featured_events_ticket_clicks
+
+    older = clicks(F.col("ds") < since)
+    sinks.write_partitioned(older.where(F.col("ds") < F.lit(start)), path, ["ds"])
+    sinks.write_incremental(clicks(F.col("ds") >= since), path, "ds", start)
+    return spark.read.schema(older.schema).parquet(path).select(*CLICK_DIM_COLUMNS)
 
 
 # Build and data tests --------------------------------------------------------------------
