@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import strict_cast
+from ..functions.columns import int_via_text, strict_cast
 from ..session import checkpoint_root
 
 ColumnLike = Column | str
@@ -74,6 +74,12 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, ColumnLike, str | None]]
     return df.select(*out)
 
 
+def normalize_ids(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Casts id columns to int by way of text, so numeric and text ids both work; text
+    that is not an integer fails the job."""
+    return df.withColumns({c: int_via_text(c) for c in cols})
+
+
 def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:
     """First-match labelling: the label of the first true condition, else ``default``.
 

@@ -18,7 +18,7 @@ from ..functions.columns import (
     strict_cast,
     text_timestamp,
 )
-from ..operators.core import conform
+from ..operators.core import conform, normalize_ids
 
 
 def _c(name: str) -> Column:
@@ -151,10 +151,9 @@ def stg_alacarte_promoter_packages(raw: DataFrame) -> DataFrame:
 
 
 def stg_featured_events(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        _id("event_id"), _id("artist_id"), _id("venue_id"), _id("festival_id"),
-        "fe_source", "boost_start_date", "boost_end_date",
-    )
+    ids = ["event_id", "artist_id", "venue_id", "festival_id"]
+    return normalize_ids(raw, ids).select(
+        *ids, "fe_source", "boost_start_date", "boost_end_date")
 
 
 def stg_featured_events_changelog(raw: DataFrame) -> DataFrame:
