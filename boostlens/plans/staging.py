@@ -43,6 +43,7 @@ def _element_id(c: Column) -> Column:
 
 
 def stg_artist_batch(raw: DataFrame) -> DataFrame:
+    """The artist catalogue: ``id`` becomes ``artist_id``; counts and ids as int."""
     ints = ["media_id", "upcoming_event_count", "tracker_count", "tour_trailer_media_id",
             "label_id", "label_optin", "label_parent_id"]
     rest = [
@@ -100,6 +101,7 @@ EVENT_FEED_SCHEMA = (
 
 
 def stg_venues_batch(raw: DataFrame) -> DataFrame:
+    """The venue snapshot, one row per venue: ``id`` becomes text ``venue_id``; counts as int."""
     return raw.select(
         F.col("id").cast("string").alias("venue_id"), "name", "address", "city_name",
         "region_code", "country_name", "postal_code", "latitude", "longitude", "deleted",
@@ -117,6 +119,7 @@ def stg_venues_batch(raw: DataFrame) -> DataFrame:
 
 
 def stg_alacarte_artists_events(raw: DataFrame) -> DataFrame:
+    """Links of artist packages to events, deleted rows kept; epoch times as UTC timestamps."""
     return raw.select(
         _int("id"), _int("event_id"), _int("package_id"), "description", "event_data",
         "status", _ts("created_at"), _ts("updated_at"), "created_by", "updated_by",
@@ -125,6 +128,7 @@ def stg_alacarte_artists_events(raw: DataFrame) -> DataFrame:
 
 
 def stg_alacarte_artists_packages(raw: DataFrame) -> DataFrame:
+    """Artist packages, deleted rows kept; price stays text; epoch times as UTC timestamps."""
     return raw.select(
         _int("id"), _int("artist_id"), _int("manager_id"), "description", "checkout_id",
         "invoice_id", "sf_opportunity_id", "price", "source", "status", "created_by",
@@ -134,6 +138,7 @@ def stg_alacarte_artists_packages(raw: DataFrame) -> DataFrame:
 
 
 def stg_alacarte_promoter_events(raw: DataFrame) -> DataFrame:
+    """Links of promoter packages to events, deleted rows kept; ids as int, event id text."""
     return raw.select(
         _id("id"), F.col("event_id").cast("string").alias("event_id"), "reason",
         _ts("start_date"), "pixels", "info", _id("package_id"), "created_by", "updated_by",
@@ -142,6 +147,7 @@ def stg_alacarte_promoter_events(raw: DataFrame) -> DataFrame:
 
 
 def stg_alacarte_promoter_packages(raw: DataFrame) -> DataFrame:
+    """Promoter packages, deleted rows kept; ids as int, decimal price, UTC timestamps."""
     return raw.select(
         _id("id"), _id("promoter_id"), "name", "description", "sf_opportunity_id",
         "invoice_id", "status", _ts("activated_at"), "audience_sharing", "type",
@@ -151,12 +157,14 @@ def stg_alacarte_promoter_packages(raw: DataFrame) -> DataFrame:
 
 
 def stg_featured_events(raw: DataFrame) -> DataFrame:
+    """Current state of promoted events, one row per raw row; ids as int, dates as text."""
     ids = ["event_id", "artist_id", "venue_id", "festival_id"]
     return normalize_ids(raw, ids).select(
         *ids, "fe_source", "boost_start_date", "boost_end_date")
 
 
 def stg_featured_events_changelog(raw: DataFrame) -> DataFrame:
+    """Campaign changelog, one row per logged version, with the tracked time parsed."""
     return raw.select(
         _id("event_id"), _id("artist_id"), _id("venue_id"), _id("festival_id"), "sources",
         "boost_start_date", "boost_end_date",
@@ -167,6 +175,7 @@ def stg_featured_events_changelog(raw: DataFrame) -> DataFrame:
 
 
 def stg_featured_events_pixel_impressions(raw: DataFrame) -> DataFrame:
+    """Web pixel impressions, one typed row per raw row; date prefix, parsed time."""
     return raw.select(
         _id("artist_event_int_id"), date_prefix("ds").alias("ds"), "fe_source", "source",
         "nonce", _id("user_id"), "user_agent",
@@ -176,6 +185,7 @@ def stg_featured_events_pixel_impressions(raw: DataFrame) -> DataFrame:
 
 
 def stg_featured_events_pixel_impressions_v2(raw: DataFrame) -> DataFrame:
+    """App pixel impressions, one row per listed event id (empty id read as NULL)."""
     exploded = raw.select("*", F.explode("featured_event_ids").alias("_event"))
     return exploded.select(
         _element_id(F.col("_event")).alias("artist_event_int_id"),
@@ -188,6 +198,7 @@ def stg_featured_events_pixel_impressions_v2(raw: DataFrame) -> DataFrame:
 
 
 def stg_featured_events_email_impressions(raw: DataFrame) -> DataFrame:
+    """E-mail opens, one row per listed featured event id, the whole list kept."""
     exploded = raw.select("*", F.explode("featured_events_ids").alias("_event"))
     return exploded.select(
         _element_id(F.col("_event")).alias("artist_event_int_id"),
@@ -204,6 +215,7 @@ def stg_featured_events_email_impressions(raw: DataFrame) -> DataFrame:
 
 
 def stg_featured_events_rsvps(raw: DataFrame) -> DataFrame:
+    """RSVPs, one typed row per raw row; source becomes ``fe_source``."""
     return raw.select(
         _id("artist_event_int_id"), date_prefix("ds").alias("ds"),
         F.col("source").alias("fe_source"), "nonce", _id("user_id"), "status", "action",
@@ -213,6 +225,7 @@ def stg_featured_events_rsvps(raw: DataFrame) -> DataFrame:
 
 
 def stg_featured_events_ticket_clicks(raw: DataFrame) -> DataFrame:
+    """Ticket clicks, one typed row per raw row, raw JSON payload kept."""
     return raw.select(
         _id("artist_event_int_id"), date_prefix("ds").alias("ds"), "fe_source",
         text_timestamp("click_datetime").alias("click_datetime"), _id("user_id"),
