@@ -129,3 +129,14 @@ def test_models_as_sql_views(spark):
     total = spark.sql("SELECT sum(total_impressions) FROM fct_event_daily").first()[0]
     facts = spark.sql("SELECT count(*) FROM fct_event_impression").first()[0]
     assert total == facts > 0
+
+
+def test_strict_casts_do_not_depend_on_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        bad = spark.createDataFrame([("x1",)], "s string")
+        with pytest.raises(Exception, match="does not cast"):
+            bad.select(int_via_text("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
