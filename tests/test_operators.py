@@ -95,3 +95,27 @@ def test_union_tables_by_position(spark):
     b = spark.createDataFrame([(2, "y")], "id int, label string")
     got = sorted(tuple(r) for r in union_tables([a, b], exclude=["junk"]).collect())
     assert got == [(1, "x"), (2, "y")]
+
+
+def test_helper_jobs_over_whole_tables(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from boostlens import jobs
+    from boostlens.plans.models import Models
+
+    from .conftest import data_dir
+    root = data_dir("sf0.01")
+    m = Models(spark, root)
+    prices = {r.id: r.price for r in m.stg_alacarte_promoter_packages.collect()}
+    converted = {r.id: r.price for r in jobs.cents_to_dollars(spark, root).collect()}
+    assert converted.keys() == prices.keys()
+    for k, cents in prices.items():
+        expected = None if cents is None else (cents / Decimal(100)).quantize(
+            Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert converted[k] == expected
+    stacked = jobs.union_tables(spark, root)
+    parts = [m.stg_featured_events_pixel_impressions, m.stg_featured_events_pixel_impressions_v2,
+             m.stg_featured_events_email_impressions]
+    assert stacked.count() == sum(p.count() for p in parts)
+    assert stacked.columns == ["artist_event_int_id", "ds", "fe_source", "nonce", "user_id",
+                               "user_agent"]
