@@ -60,13 +60,21 @@ def attributed_click_stream(spark: SparkSession, root: str) -> DataFrame:
                                         models.traffic_codes)
 
 
+def _triggered(writer, available_now: bool, interval: str | None):
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True) if available_now else writer
+
+
 def start_upsert(stream: DataFrame, table: str, checkpoint: str, keys: list[str],
                  buckets: int | None = None, available_now: bool = True,
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, interval: str | None = None) -> StreamingQuery:
     """Runs an update-mode stream into the upsert sink at ``table``.
 
-    ``buckets`` defaults to the session setting ``spark.boostlens.upsert.buckets`` (64
-    when unset).
+    With ``available_now`` the query processes what is present and stops; otherwise it
+    runs continuously, every ``interval`` (such as ``"5 minutes"``) when given: a longer
+    interval merges more changes per bucket rewrite.  ``buckets`` defaults to the
+    session setting ``spark.boostlens.upsert.buckets`` (64 when unset).
     """
     if buckets is None:
         buckets = int(stream.sparkSession.conf.get(UPSERT_BUCKETS_CONF, None)
@@ -76,14 +84,12 @@ def start_upsert(stream: DataFrame, table: str, checkpoint: str, keys: list[str]
               .foreachBatch(lambda df, _: upsert(df, table, keys, buckets)))
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _triggered(writer, available_now, interval).start()
 
 
 def start_append(stream: DataFrame, table: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Runs an append-mode stream into a Parquet folder (exactly once via its log)."""
     writer = (stream.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", table))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _triggered(writer, available_now, interval).start()
