@@ -9,6 +9,7 @@ folder under the session's shared checkpoint location, named by ``session.work_d
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -320,8 +321,11 @@ def nightly_mart_build(spark: SparkSession, root: str, out_dir: str | None = Non
     return build.nightly_mart_build(spark, root, out_dir or _warehouse(spark), as_of)
 
 
-def _tested(spark: SparkSession, root: str, rules, with_test: bool) -> DataFrame:
-    out = session.work_dir(spark, "mart_tests")
+def _tested(spark: SparkSession, root: str, rules, with_test: bool,
+            out_dir: str | None = None) -> DataFrame:
+    """Builds the marts the rules read under ``out_dir/marts`` and reports the rules;
+    violation rows of failing rules go to ``out_dir/failures``."""
+    out = out_dir or session.work_dir(spark, "mart_tests")
     marts = build.build_marts(spark, Models(spark, root), f"{out}/marts",
                               names={r.model for r in rules})
     report = quality_marts.run_tests(spark, marts, rules, failures_path=f"{out}/failures")
@@ -329,19 +333,20 @@ def _tested(spark: SparkSession, root: str, rules, with_test: bool) -> DataFrame
     return report.select("test", *cols) if with_test else report.select(*cols)
 
 
-def check_not_null_marts(spark: SparkSession, root: str) -> DataFrame:
+def check_not_null_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The 33 declared not-null tests over freshly built marts; failing rows are stored."""
-    return _tested(spark, root, quality_marts.NOT_NULL_RULES, False)
+    return _tested(spark, root, quality_marts.NOT_NULL_RULES, False, out_dir)
 
 
-def check_unique_marts(spark: SparkSession, root: str) -> DataFrame:
+def check_unique_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The seven declared uniqueness tests over freshly built marts; repeated values are stored."""
-    return _tested(spark, root, quality_marts.UNIQUE_RULES, False)
+    return _tested(spark, root, quality_marts.UNIQUE_RULES, False, out_dir)
 
 
-def check_accepted_values_marts(spark: SparkSession, root: str) -> DataFrame:
+def check_accepted_values_marts(spark: SparkSession, root: str,
+                                out_dir: str | None = None) -> DataFrame:
     """The eight declared accepted-values tests; rejected values are stored with counts."""
-    return _tested(spark, root, quality_marts.ACCEPTED_VALUES_RULES, False)
+    return _tested(spark, root, quality_marts.ACCEPTED_VALUES_RULES, False, out_dir)
 
 
 def check_share_range(spark: SparkSession, root: str) -> DataFrame:
@@ -353,12 +358,19 @@ def check_share_range(spark: SparkSession, root: str) -> DataFrame:
         f"{out}/failures").select("model", "column_name", "failures", "status")
 
 
-def mart_quality_tests(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """All 49 declared tests; with ``strict`` a failing test raises after the report and
-    the violation tables are stored."""
-    report = _tested(spark, root, quality_marts.ALL_RULES, True)
+def mart_quality_tests(spark: SparkSession, root: str, strict: bool = False,
+                       out_dir: str | None = None) -> DataFrame:
+    """All 49 declared tests, each reported even when others fail; violation tables are
+    stored under ``out_dir/failures``.  Any failure is signalled: with ``strict`` by
+    raising ``DataQualityError`` after the report is stored, otherwise by a warning."""
+    report = _tested(spark, root, quality_marts.ALL_RULES, True, out_dir)
     if strict:
         quality.assert_quality(report)
+    else:
+        failed = report.where(F.col("status") == "fail").count()
+        if failed:
+            warnings.warn(f"{failed} of {len(quality_marts.ALL_RULES)} data tests failed",
+                          quality.DataQualityWarning, stacklevel=2)
     return report
 
 

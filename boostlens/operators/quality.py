@@ -133,6 +133,10 @@ class DataQualityError(RuntimeError):
     """Raised by ``assert_quality`` when a declared test fails."""
 
 
+class DataQualityWarning(UserWarning):
+    """Warns that declared tests failed when a report is returned rather than raised."""
+
+
 def assert_quality(report: DataFrame) -> None:
     """Signals overall failure: raises when any test in the report failed."""
     failed = report.where(F.col("status") == "fail").select("model", "column_name", "test")

@@ -9,6 +9,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from boostlens import jobs
@@ -72,7 +73,13 @@ def test_nightly_build_rerun_gives_same_marts(spark):
 
 
 def test_quality_report_covers_every_test(spark):
-    report = jobs.mart_quality_tests(spark, data_dir("sf0.01"))
+    from boostlens.operators.quality import DataQualityError, DataQualityWarning
+    out = tempfile.mkdtemp(prefix="quality-")
+    with pytest.warns(DataQualityWarning):
+        report = jobs.mart_quality_tests(spark, data_dir("sf0.01"), out_dir=out)
+    assert os.listdir(os.path.join(out, "failures"))
+    with pytest.raises(DataQualityError):
+        jobs.mart_quality_tests(spark, data_dir("sf0.001"), strict=True)
     got = {(r.test, r.model, r.column_name): (r.failures, r.status) for r in report.collect()}
     assert len(got) == len(ALL_RULES) == 49
     assert sum(1 for t, *_ in got if t == "not_null") == 33
