@@ -24,11 +24,11 @@ from .sources import sinks
 from .sources.raw import RawTables
 from .streaming import jobs as streams
 
-# Run time against which source freshness is judged in the registered job.
+# Default run time against which source freshness is measured.
 FRESHNESS_AS_OF = dt.datetime(2026, 6, 2, 12, 0, 0)
-# First partition date of the registered incremental click load.
+# Default first partition date of the incremental click load.
 INCREMENTAL_START = dt.date(2026, 5, 20)
-# Cut-off of the earlier build in the registered build comparison.
+# Default cut-off date of the earlier build in the build comparison.
 PREVIOUS_BUILD_BEFORE = dt.date(2026, 5, 31)
 
 
