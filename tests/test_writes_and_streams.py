@@ -197,3 +197,6 @@ def test_command_line_exit_codes(spark):
     out = tempfile.mkdtemp(prefix="cli-")
     assert main(["test", "--root", root, "--out", out]) == 1
     assert os.listdir(os.path.join(out, "failures"))
+    marts = os.path.join(out, "built")
+    assert main(["build", "--root", root, "--out", marts, "--as-of", "2026-06-02T00:00"]) == 0
+    assert sorted(os.listdir(marts)) == sorted(build.BUILD_ORDER)
