@@ -52,6 +52,9 @@ class SeverityModel:
         return [1 / (1 + F.exp(F.lit(t) - score)) for t in self.thresholds]
 
 
+NOTHING_TOXIC = SeverityModel((), (), (40.0, 41.0))
+
+
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int,
                 penalty: float = 1e-4, steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of a cumulative logit model.
@@ -104,8 +107,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     ``label`` holds grades from 0 (clean) up.  If it only has 0 and 1, toxic texts are split
     into two grades.  At most ``sample_rows`` labelled texts, chosen by a hash of their keys,
     are used; equal texts count once.  Features are the words whose use differs between clean
-    and toxic texts by more than chance, ``max_words`` at most.  Without any toxic or any clean label the model has no
-    words and finds nothing toxic.
+    and toxic texts by more than chance, ``max_words`` at most.  Without toxic or clean labels, or
+    without such words, the model finds nothing toxic.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
               .select(F.col(key).alias("_key"), F.col(label).cast("int").alias("grade")).distinct()
@@ -116,7 +119,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     texts = dict(sample.groupBy(F.col("grade") > 0).count().collect())
     if len(texts) < 2:
         sample.unpersist()
-        return SeverityModel((), (), (40.0, 41.0))
+        return NOTHING_TOXIC
     toxic, clean = F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") <= 0)
     share = F.col("texts") / sum(texts.values())
     chance = share * (1 - share) * (1 / texts[True] + 1 / texts[False])
@@ -126,8 +129,11 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
              .where((F.col("texts") >= MIN_TEXTS) & (F.col("chi_square") >= MIN_CHI_SQUARE))
              .orderBy(F.col("chi_square").desc(), "word").limit(max_words))
     vocabulary = tuple(r.word for r in words.collect())
+    if not vocabulary:
+        sample.unpersist()
+        return NOTHING_TOXIC
     matrix = sample.orderBy("_same").select(
-        "grade", F.array_intersect("words", F.array(*map(F.lit, vocabulary)).cast("array<string>")).alias("words")).collect()
+        "grade", F.array_intersect("words", F.array(*map(F.lit, vocabulary))).alias("words")).collect()
     sample.unpersist()
     place = {w: i for i, w in enumerate(vocabulary)}
     grades = np.array([max(0, r.grade) for r in matrix])
