@@ -14,6 +14,7 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +40,19 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _session(name: str) -> SparkSession:
+    """A session with the recommended settings, except where the caller's own say otherwise."""
+    given = {key for key, _ in SparkConf().getAll()}
+    builder = SparkSession.builder.appName(name)
+    for key, value in session.recommended_conf().items():
+        if key not in given:
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"boostlens-{args.command}").getOrCreate()
+    spark = _session(f"boostlens-{args.command}")
     session.checkpoint_root(spark)
     if args.command == "build":
         build.nightly_mart_build(spark, args.root, args.out, args.as_of)

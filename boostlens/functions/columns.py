@@ -7,6 +7,8 @@ stops the job with its text in the message, while NULL stays NULL.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,8 +49,14 @@ def epoch_to_timestamp(c: ColumnLike) -> Column:
     return F.timestamp_add("SECOND", _col(c), F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
 
 
-def timestamp_to_date(c: ColumnLike) -> Column:
-    return _col(c).cast("date")
+def wall_clock(moment: dt.datetime) -> Column:
+    """A zone-free timestamp literal, the same whatever the session's time zone.
+
+    A moment with a zone is given in UTC.
+    """
+    if moment.tzinfo:
+        moment = moment.astimezone(dt.UTC).replace(tzinfo=None)
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def calendar_date_as_written(c: ColumnLike) -> Column:
@@ -67,12 +75,12 @@ def json_scalar(c: ColumnLike, key: str) -> Column:
     NULL when the text is NULL or not JSON, the key is missing, or the value is an object,
     an array or JSON null.  Strings come back without quotes.
     """
-    c = _col(c)
-    path = f"$.{key}"
-    value = F.get_json_object(c, path)
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(c), path, "variant"))
-    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(nested, F.lit(None).cast("string")).otherwise(value)
+    # Wrapped in an array, the text is read to its end, so anything after the object is an error.
+    whole = F.concat(F.lit("["), _col(c), F.lit("]"))
+    parsed = F.from_json(whole, f"array<struct<`{key}`: variant>>", {"allowSingleQuotes": "false"})
+    kind = F.schema_of_variant(F.get(parsed, F.lit(0))[key])
+    scalar = (F.size(parsed) == 1) & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
+    return F.when(scalar, F.get_json_object(whole, f"$[0].{key}"))
 
 
 def surrogate_key(*parts: ColumnLike) -> Column:
@@ -89,8 +97,3 @@ def ratio_or_zero(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     """``numerator / denominator`` as double, 0.0 unless the denominator is positive."""
     n, d = _col(numerator), _col(denominator)
     return F.when(d > 0, n.cast("double") / d.cast("double")).otherwise(F.lit(0.0))
-
-
-def null_safe_divide(numerator: ColumnLike, denominator: ColumnLike) -> Column:
-    """``numerator / nullif(denominator, 0)``."""
-    return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

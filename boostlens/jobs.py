@@ -18,11 +18,12 @@ from . import session
 from .functions.columns import date_prefix, text_timestamp
 from .operators import macros, quality
 from .operators.history import scd2_history
-from .plans import build, engagement, quality_marts, reports
+from .plans import build, engagement, quality_marts, reports, staging
 from .plans.models import Models
 from .sources import sinks
-from .sources.raw import RawTables
+from .sources.raw import RawTables, read_source
 from .streaming import jobs as streams
+from .streaming.sinks import read_table
 
 # Default run time against which source freshness is measured.
 FRESHNESS_AS_OF = dt.datetime(2026, 6, 2, 12, 0, 0)
@@ -32,9 +33,9 @@ INCREMENTAL_START = dt.date(2026, 5, 20)
 PREVIOUS_BUILD_BEFORE = dt.date(2026, 5, 31)
 
 
-def _model(name: str):
+def _model(name: str, with_artists: bool = False):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return getattr(Models(spark, root), name)
+        return getattr(Models(spark, root, with_artists=with_artists), name)
     job.__name__ = name
     job.__doc__ = f"The ``{name}`` model over the raw tables in ``root``."
     return job
@@ -62,13 +63,21 @@ fct_event_click = _model("fct_event_click")
 fct_event_daily = _model("fct_event_daily")
 fct_boost_event_inventory = _model("fct_boost_event_inventory")
 mart_featured_event_performance = _model("mart_featured_event_performance")
-int_boost_artist = _model("int_boost_artist")
+int_boost_artist = _model("int_boost_artist", with_artists=True)
+dim_artist = _model("dim_artist", with_artists=True)
+stg_artist_batch = _model("stg_artist_batch", with_artists=True)
+stg_alacarte_artists_packages = _model("stg_alacarte_artists_packages", with_artists=True)
 int_boost_event_package = _model("int_boost_event_package")
 int_boost_package_daily_activity = _model("int_boost_package_daily_activity")
 dim_promoter = _model("dim_promoter")
 dim_boost_package_events = _model("dim_boost_package_events")
 
 
+def stg_events(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue updates from the JSON event feed, typed, with date parts and a status check."""
+    return staging.stg_events(staging.parse_event_feed(read_source(spark, root, "event_feed")))
+
+
 # Reports over the models -------------------------------------------------------------
 
 def approx_event_reach(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +280,7 @@ def write_partitioned_impressions(spark: SparkSession, root: str,
     fact = Models(spark, root).fct_event_impression.withColumn(
         "impression_date", F.col("impression_logged_at").cast("date"))
     sinks.write_partitioned(fact, path, ["impression_date"])
-    back = spark.read.parquet(path)
+    back = spark.read.schema(fact.schema).parquet(path)
     return back.groupBy("impression_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -398,7 +407,7 @@ def _run_upsert_stream(spark: SparkSession, stream: DataFrame, purpose: str,
     out = session.work_dir(spark, purpose)
     query = streams.start_upsert(stream, f"{out}/table", f"{out}/checkpoint", keys)
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/table").select(*stream.columns)
+    return read_table(spark, f"{out}/table", stream.schema)
 
 
 def streaming_impression_dedup(spark: SparkSession, root: str) -> DataFrame:

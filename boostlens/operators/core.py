@@ -14,7 +14,7 @@ Design notes for large inputs:
 * ``allocate`` divides by group totals from a hash aggregate joined back, rather than
   a window over the whole group, so a package covering a third of all rows is
   pre-aggregated map-side instead of landing in one task.
-* Lookups are broadcast only after their row count is checked against a bound.
+* Lookups are joined without hints: Spark broadcasts them while they are known to be small.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from ..session import checkpoint_root
 
 ColumnLike = Column | str
 
-LOOKUP_MAX_ROWS = 100_000
-
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -94,20 +92,13 @@ def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:
 
 # Lookups -----------------------------------------------------------------------------
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Marks a lookup for broadcast after checking that it holds at most ``max_rows``."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"lookup has more than {max_rows} rows; join it without broadcast")
-    return F.broadcast(df)
-
-
 def band_lookup(df: DataFrame, value: ColumnLike, bands: DataFrame, lo: str, hi: str,
                 keep: Sequence[str]) -> DataFrame:
     """Left range join to bands whose inclusive ``[lo, hi]`` holds ``value``.
 
     Overlapping bands would repeat a row; the shipped bands do not overlap.
     """
-    b = bounded_broadcast(bands.select(lo, hi, *keep)).alias("_band")
+    b = bands.select(lo, hi, *keep).alias("_band")
     v = _col(value)
     joined = df.join(b, v.between(F.col(f"_band.{lo}"), F.col(f"_band.{hi}")), "left")
     return joined.drop(F.col(f"_band.{lo}"), F.col(f"_band.{hi}"))
@@ -116,7 +107,7 @@ def band_lookup(df: DataFrame, value: ColumnLike, bands: DataFrame, lo: str, hi:
 def code_lookup(df: DataFrame, code: str, mapping: DataFrame, label: str,
                 if_null: str, if_missing: str) -> DataFrame:
     """Labels a code from a lookup, with separate defaults for NULL and unlisted codes."""
-    m = bounded_broadcast(mapping.select(F.col(code).alias("_code"), F.col(label).alias("_label")))
+    m = mapping.select(F.col(code).alias("_code"), F.col(label).alias("_label"))
     joined = df.join(m, F.col(code) == F.col("_code"), "left")
     labelled = F.when(F.col(code).isNull(), F.lit(if_null)).otherwise(
         F.coalesce(F.col("_label"), F.lit(if_missing)))

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import wall_clock
+
 REPORT_SCHEMA = "test string, model string, column_name string, failures bigint, status string"
 
 
@@ -140,7 +142,7 @@ class DataQualityWarning(UserWarning):
 def assert_quality(report: DataFrame) -> None:
     """Signals overall failure: raises when any test in the report failed."""
     failed = report.where(F.col("status") == "fail").select("model", "column_name", "test")
-    names = [f"{r.test}:{r.model}.{r.column_name}" for r in failed.limit(50).collect()]
+    names = [f"{r.test}:{r.model}.{r.column_name}" for r in failed.collect()]
     if names:
         raise DataQualityError("failed data tests: " + ", ".join(names))
 
@@ -154,7 +156,7 @@ def source_freshness(logs: dict[str, Column | tuple[DataFrame, Column]],
     gets NULL age and status ``error``.
     """
     frames = []
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = wall_clock(as_of)
     for name, (df, loaded_at) in logs.items():
         frames.append(df.agg(F.max(loaded_at).alias("max_loaded_at"))
                       .select(F.lit(name).alias("source"), "max_loaded_at"))

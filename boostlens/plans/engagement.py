@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import json_scalar, lower_or_empty, ratio_or_zero, text_timestamp
+from ..functions.columns import json_scalar, lower_or_empty, ratio_or_zero, text_timestamp, wall_clock
 from ..operators.core import (
     attach_metrics,
     best_per_key,
@@ -60,7 +60,7 @@ def build_time(as_of: dt.datetime | None = None) -> Column:
 
     Pass one value to every model of a run so all ``updated_at`` columns agree.
     """
-    return F.lit(as_of or dt.datetime.now()).cast("timestamp_ntz")
+    return wall_clock(as_of or dt.datetime.now())
 
 
 # Impression log ----------------------------------------------------------------------

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..sources import lookups
-from ..sources.raw import RawTables
+from ..sources.raw import OPTIONAL_SOURCES, RawTables, empty_source
 from ..sources.sinks import publish_view
 from . import engagement, revenue, staging
 
@@ -36,11 +36,14 @@ VIEW_MODELS = [
 class Models:
     def __init__(self, spark: SparkSession, root: str | None = None,
                  as_of: dt.datetime | None = None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, with_artists: bool = False):
+        """``with_artists`` also reads the artist catalogue and artist packages.  Without
+        them, revenue models hold promoter purchasers only and artists have no size band."""
         self.spark = spark
         self.raw = RawTables(spark, root) if root is not None else None
         self.as_of: Column = engagement.build_time(as_of)
         self._overrides = dict(overrides or {})
+        self.with_artists = with_artists
 
     def publish_views(self, names=None) -> list[str]:
         """Registers models as session temporary views under their own names, so they
@@ -56,6 +59,8 @@ class Models:
             return self._overrides[name]
         if self.raw is None:
             raise KeyError(f"no frame given for {name}")
+        if name in OPTIONAL_SOURCES and not self.with_artists:
+            return empty_source(self.spark, name)
         return self.raw[name]
 
     # Lookups
@@ -192,6 +197,10 @@ class Models:
         return revenue.int_boost_artist(self.stg_artist_batch,
                                         self.stg_alacarte_artists_packages, self.artist_bands)
 
+    @cached_property
+    def dim_artist(self) -> DataFrame:
+        return revenue.dim_artist(self.stg_artist_batch, self.artist_bands)
+
     @cached_property
     def int_boost_event_package(self) -> DataFrame:
         return revenue.int_boost_event_package(self.stg_alacarte_promoter_events,

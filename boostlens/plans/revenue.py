@@ -33,8 +33,12 @@ def int_boost_artist(artists: DataFrame, artist_packages: DataFrame,
                      bands: DataFrame) -> DataFrame:
     """Artists owning an undeleted package, banded by follower count (NULL read as 0)."""
     owners = live_rows(artist_packages, "deleted").select("artist_id")
-    kept = artists.join(owners, "artist_id", "left_semi")
-    banded = band_lookup(kept, F.coalesce(F.col("tracker_count"), F.lit(0)), bands,
+    return dim_artist(artists.join(owners, "artist_id", "left_semi"), bands)
+
+
+def dim_artist(artists: DataFrame, bands: DataFrame) -> DataFrame:
+    """Artists with their size band by follower count (NULL read as 0)."""
+    banded = band_lookup(artists, F.coalesce(F.col("tracker_count"), F.lit(0)), bands,
                          "tracker_count_min", "tracker_count_max", ["artist_size_bucket"])
     return banded.select("artist_id", F.col("name").alias("artist_name"), "tracker_count",
                          "artist_size_bucket")

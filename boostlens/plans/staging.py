@@ -92,6 +92,23 @@ def stg_events(raw: DataFrame) -> DataFrame:
         .alias("is_valid_status"))
 
 
+def parse_event_feed(lines: DataFrame) -> DataFrame:
+    """The events in a feed's ``line`` column, in the columns of ``EVENT_FEED_SCHEMA``.
+
+    A line that is not one complete JSON object gives no row; times that don't parse are NULL.
+    """
+    names = [f.split()[0] for f in EVENT_FEED_SCHEMA.split(", ")]
+    # Wrapped in an array, a line is read to its end, so anything after the object is an error.
+    events = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")),
+                         f"array<struct<{', '.join(f'{n}: string' for n in names)}>>",
+                         {"allowSingleQuotes": "false"})
+    parsed = lines.select(events.alias("events")).where(F.size("events") == 1).select(
+        F.get("events", F.lit(0)).alias("e")).select("e.*")
+    return parsed.withColumns({
+        n: F.replace(n, F.lit("T"), F.lit(" ")).try_cast("timestamp_ntz")
+        for n in ("event_date", "created_at", "updated_at")})
+
+
 # Declared schema of the JSON-lines event feed.
 EVENT_FEED_SCHEMA = (
     "event_id string, artist_id string, venue_id string, event_date timestamp_ntz, "

@@ -95,6 +95,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "artist_optin_show_phone_number boolean, show_multi_ticket boolean, is_managed boolean, "
         "is_premium boolean"
     ),
+    "event_feed": "line string, ds string",
     "events_batch_v2": (
         "event_id string, artist_event_int_id bigint, version string, artist_event_id string, "
         "title string, description string, artist_name string, artist_stamp string, "
@@ -147,12 +148,16 @@ def source_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def empty_source(spark: SparkSession, name: str) -> DataFrame:
+    return spark.createDataFrame([], raw_schema(name))
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table under ``root`` with its declared schema."""
     schema = raw_schema(name)
     path = source_path(root, name)
     if name in OPTIONAL_SOURCES and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_source(spark, name)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.core import best_per_key, require_keys
 from ..plans import engagement, staging
 from ..plans.models import Models
-from ..session import UPSERT_BUCKETS_CONF
+from ..session import UPSERT_BUCKETS_CONF, work_dir
+from ..sources.sinks import write_table
 from .sinks import upsert
 from .sources import impression_stream, read_stream
 
@@ -54,9 +55,11 @@ def attributed_click_stream(spark: SparkSession, root: str) -> DataFrame:
     """Clicks as they arrive, joined to the featured-event dimension built once from its
     tables and attributed by the batch rules."""
     models = Models(spark, root)
+    featured = f"{work_dir(spark, 'click_stream_events')}/dim_featured_event"
+    write_table(models.dim_featured_event, featured)
     clicks = engagement.dim_featured_events_ticket_clicks(
         staging.stg_featured_events_ticket_clicks(read_stream(spark, root, "ticketclicks")))
-    return engagement.attributed_clicks(clicks, models.dim_featured_event,
+    return engagement.attributed_clicks(clicks, spark.read.parquet(featured),
                                         models.traffic_codes)
 
 
@@ -81,7 +84,7 @@ def start_upsert(stream: DataFrame, table: str, checkpoint: str, keys: list[str]
                       or DEFAULT_BUCKETS)
     writer = (stream.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _: upsert(df, table, keys, buckets)))
+              .foreachBatch(lambda df, batch_id: upsert(df, table, keys, buckets, batch_id)))
     if name:
         writer = writer.queryName(name)
     return _triggered(writer, available_now, interval).start()

@@ -26,8 +26,8 @@ from boostlens.sources.sinks import publish_view
 from .conftest import data_dir
 
 
-def test_optional_source_is_empty_with_declared_schema(spark):
-    df = read_source(spark, data_dir("sf0.001"), "artist_batch")
+def test_optional_source_is_empty_with_declared_schema(spark, tmp_path):
+    df = read_source(spark, str(tmp_path), "artist_batch")
     assert df.count() == 0
     assert df.schema["tracker_count"].dataType.typeName() == "long"
 

@@ -18,6 +18,8 @@ from boostlens.plans.models import Models
 from boostlens.plans.quality_marts import ALL_RULES
 from boostlens.sources import sinks
 from boostlens.streaming import jobs as streams
+from boostlens.streaming import sinks as upserts
+from boostlens.streaming.sinks import read_table
 
 from .conftest import data_dir
 
@@ -122,7 +124,7 @@ def test_stream_dedup_restarts_without_loss_or_doubles(spark):
         pq.write_table(rest, os.path.join(folder, "part-1.parquet"))
     run()
     run()
-    got = spark.read.parquet(table).select(*jobs.dim_event_impression(spark, root).columns)
+    got = read_table(spark, table, jobs.dim_event_impression(spark, root).schema)
     expected = jobs.dim_event_impression(spark, data_dir("sf0.01"))
     assert _bag(got) == _bag(expected)
 
@@ -167,9 +169,9 @@ def _run_split_stream(spark, tables, make_stream, keys):
         if step == 1:
             for folder, rest in late:
                 pq.write_table(rest, os.path.join(folder, "part-1.parquet"))
-        streams.start_upsert(make_stream(spark, root), table, ckpt, keys,
-                             buckets=4).awaitTermination()
-    return spark.read.parquet(table)
+        stream = make_stream(spark, root)
+        streams.start_upsert(stream, table, ckpt, keys, buckets=4).awaitTermination()
+    return read_table(spark, table, stream.schema)
 
 
 def test_stream_counts_update_earlier_dates(spark, duck):
@@ -200,3 +202,35 @@ def test_command_line_exit_codes(spark):
     marts = os.path.join(out, "built")
     assert main(["build", "--root", root, "--out", marts, "--as-of", "2026-06-02T00:00"]) == 0
     assert sorted(os.listdir(marts)) == sorted(build.BUILD_ORDER)
+
+
+def _keyed(spark, first, last, value):
+    return spark.createDataFrame([(k, value) for k in range(first, last)], "k long, v string")
+
+
+def test_upsert_stopped_before_publishing_is_replayed(spark, monkeypatch):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
+    schema = _keyed(spark, 0, 1, "a").schema
+    assert read_table(spark, table, schema).count() == 0
+    upserts.upsert(_keyed(spark, 0, 100, "a"), table, ["k"], 4, batch_id=0)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(upserts, "_publish", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upserts.upsert(_keyed(spark, 50, 120, "b"), table, ["k"], 4, batch_id=1)
+    assert _bag(read_table(spark, table, schema)) == _bag(_keyed(spark, 0, 100, "a"))
+    for _ in range(2):
+        upserts.upsert(_keyed(spark, 50, 120, "b"), table, ["k"], 4, batch_id=1)
+        expected = _keyed(spark, 0, 50, "a").union(_keyed(spark, 50, 120, "b"))
+        assert _bag(read_table(spark, table, schema)) == _bag(expected)
+
+
+def test_upsert_keeps_the_bucket_count_of_the_table(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
+    upserts.upsert(_keyed(spark, 0, 100, "a"), table, ["k"], 4, batch_id=0)
+    upserts.upsert(_keyed(spark, 7, 8, "b"), table, ["k"], 8, batch_id=1)
+    rows = read_table(spark, table, _keyed(spark, 0, 1, "a").schema)
+    assert rows.count() == 100 and [r.v for r in rows.where("k = 7").collect()] == ["b"]
