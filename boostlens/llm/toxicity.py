@@ -16,7 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import bind
+
 WORDS = r"\p{L}+"
+STEM = 5
 SAMPLE_ROWS = 20_000
 MAX_WORDS = 512
 REJECT_FROM = 0.5
@@ -24,9 +27,12 @@ MIN_TEXTS = 3
 MIN_CHI_SQUARE = 15
 
 
-def distinct_words(text: Column) -> Column:
-    """The different words of a text, lower-cased; none for null."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORDS), 0))
+def word_features(text: Column) -> Column:
+    """The different words of a text, lower-cased, and the beginnings of long ones, such as
+    ``stupi*``, which inflected and compound words share.  None for null."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORDS), 0))
+    return bind(words, lambda w: F.concat(w, F.array_distinct(F.transform(
+        F.filter(w, lambda word: F.length(word) > STEM), lambda word: F.concat(F.left(word, F.lit(STEM)), F.lit("*"))))))
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,7 @@ class SeverityModel:
     def score(self, text: Column) -> Column:
         if not self.words:
             return F.lit(0.0)
-        known = F.array_intersect(distinct_words(text), F.array(*map(F.lit, self.words)))
+        known = F.array_intersect(word_features(text), F.array(*map(F.lit, self.words)))
         weight = F.map_from_arrays(F.array(*map(F.lit, self.words)), F.array(*map(F.lit, self.weights)))
         return F.aggregate(known, F.lit(0.0), lambda total, word: total + F.element_at(weight, word))
 
@@ -56,7 +62,7 @@ NOTHING_TOXIC = SeverityModel((), (), (40.0, 41.0))
 
 
 def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int,
-                penalty: float = 1e-4, steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+                penalty: float = 1e-6, steps: int = 1500, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of a cumulative logit model.
 
     Text ``rows[i]`` has feature ``columns[i]``.  Grades run from 0 without gaps.  Thresholds
@@ -114,7 +120,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
               .select(F.col(key).alias("_key"), F.col(label).cast("int").alias("grade")).distinct()
               .orderBy(F.xxhash64("_key"), "_key", "grade").limit(sample_rows))
     sample = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
-              .select("grade", F.xxhash64("_text").alias("_same"), distinct_words(F.col("_text")).alias("words"))
+              .select("grade", F.xxhash64("_text").alias("_same"), word_features(F.col("_text")).alias("words"))
               .groupBy("_same").agg(F.max("grade").alias("grade"), F.first("words").alias("words"))).persist()
     texts = dict(sample.groupBy(F.col("grade") > 0).count().collect())
     if len(texts) < 2:
