@@ -1,7 +1,8 @@
 """Command line for the nightly runs: ``python -m boostlens <command> ...``.
 
     build      rebuild every mart from the raw tables into a folder
-    test       run the 49 declared data tests, store violations, exit 1 on a failure
+    test       run the 49 declared data tests over the newest finished build, or over marts
+               built for the test; store violations, exit 1 on a failure
     freshness  report the age of each activity log, exit 1 on an error level
 
 The session comes from the environment (``spark-submit`` settings or defaults); set
@@ -32,8 +33,10 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--out", required=True, help="folder of the marts")
     b.add_argument("--as-of", type=dt.datetime.fromisoformat, help="build time")
     t = sub.add_parser("test", help="run the declared data tests")
-    t.add_argument("--root", required=True)
-    t.add_argument("--out", required=True, help="folder for marts and violations")
+    tested = t.add_mutually_exclusive_group(required=True)
+    tested.add_argument("--marts", help="folder of finished builds")
+    tested.add_argument("--root", help="folder of raw tables to build marts from")
+    t.add_argument("--out", required=True, help="folder for violations and new marts")
     f = sub.add_parser("freshness", help="age of each activity log")
     f.add_argument("--root", required=True)
     f.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None)
@@ -58,7 +61,11 @@ def main(argv: list[str] | None = None) -> int:
         build.nightly_mart_build(spark, args.root, args.out, args.as_of)
         return 0
     if args.command == "test":
-        marts = build.build_marts(spark, Models(spark, args.root), f"{args.out}/marts")
+        if args.marts:
+            folder = build.latest_marts(spark, args.marts)
+            marts = {name: spark.read.parquet(f"{folder}/{name}") for name in build.MARTS}
+        else:
+            marts = build.build_marts(spark, Models(spark, args.root), f"{args.out}/marts")
         report = quality_marts.run_tests(spark, marts, failures_path=f"{args.out}/failures")
         report.show(len(quality_marts.ALL_RULES), truncate=False)
         try:

@@ -119,7 +119,7 @@ def artist_daily_reach(spark: SparkSession, root: str) -> DataFrame:
 def boost_window_leakage(spark: SparkSession, root: str) -> DataFrame:
     """Per promoted event, eligible impressions dated after the boost end or before its start."""
     m = Models(spark, root)
-    pairs = engagement.boost_eligible(m.dim_event_impression, m.dim_featured_event)
+    pairs = engagement.boost_eligible(m.fact_impressions, m.dim_featured_event)
     return reports.boost_window_leakage(pairs)
 
 
@@ -326,36 +326,43 @@ def _warehouse(spark: SparkSession) -> str:
 
 def nightly_mart_build(spark: SparkSession, root: str, out_dir: str | None = None,
                        as_of: dt.datetime | None = None) -> DataFrame:
-    """Full rebuild of every mart into the warehouse folder; returns the flagship mart."""
+    """Full rebuild of every model, published in the warehouse folder; returns the flagship mart."""
     return build.nightly_mart_build(spark, root, out_dir or _warehouse(spark), as_of)
 
 
 def _tested(spark: SparkSession, root: str, rules, with_test: bool,
-            out_dir: str | None = None) -> DataFrame:
-    """Builds the marts the rules read under ``out_dir/marts`` and reports the rules;
-    violation rows of failing rules go to ``out_dir/failures``."""
+            out_dir: str | None = None, marts_dir: str | None = None) -> DataFrame:
+    """Reports the rules over the finished marts in ``marts_dir``, or else over marts it
+    builds under ``out_dir/marts``; violation rows of failing rules go to
+    ``out_dir/failures``."""
     out = out_dir or session.work_dir(spark, "mart_tests")
-    marts = build.build_marts(spark, Models(spark, root), f"{out}/marts",
-                              names={r.model for r in rules})
+    names = {r.model for r in rules}
+    if marts_dir:
+        marts = {n: spark.read.parquet(f"{marts_dir.rstrip('/')}/{n}") for n in names}
+    else:
+        marts = build.build_marts(spark, Models(spark, root), f"{out}/marts", names=names)
     report = quality_marts.run_tests(spark, marts, rules, failures_path=f"{out}/failures")
     cols = ["model", "column_name", "failures", "status"]
     return report.select("test", *cols) if with_test else report.select(*cols)
 
 
-def check_not_null_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The 33 declared not-null tests over freshly built marts; failing rows are stored."""
-    return _tested(spark, root, quality_marts.NOT_NULL_RULES, False, out_dir)
+def check_not_null_marts(spark: SparkSession, root: str, out_dir: str | None = None,
+                         marts_dir: str | None = None) -> DataFrame:
+    """The 33 declared not-null tests over finished or new marts; failing rows are stored."""
+    return _tested(spark, root, quality_marts.NOT_NULL_RULES, False, out_dir, marts_dir)
 
 
-def check_unique_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The seven declared uniqueness tests over freshly built marts; repeated values are stored."""
-    return _tested(spark, root, quality_marts.UNIQUE_RULES, False, out_dir)
+def check_unique_marts(spark: SparkSession, root: str, out_dir: str | None = None,
+                       marts_dir: str | None = None) -> DataFrame:
+    """The seven declared uniqueness tests over finished or new marts; repeated values are stored."""
+    return _tested(spark, root, quality_marts.UNIQUE_RULES, False, out_dir, marts_dir)
 
 
 def check_accepted_values_marts(spark: SparkSession, root: str,
-                                out_dir: str | None = None) -> DataFrame:
+                                out_dir: str | None = None,
+                                marts_dir: str | None = None) -> DataFrame:
     """The eight declared accepted-values tests; rejected values are stored with counts."""
-    return _tested(spark, root, quality_marts.ACCEPTED_VALUES_RULES, False, out_dir)
+    return _tested(spark, root, quality_marts.ACCEPTED_VALUES_RULES, False, out_dir, marts_dir)
 
 
 def check_share_range(spark: SparkSession, root: str) -> DataFrame:
@@ -368,11 +375,11 @@ def check_share_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_quality_tests(spark: SparkSession, root: str, strict: bool = False,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, marts_dir: str | None = None) -> DataFrame:
     """All 49 declared tests, each reported even when others fail; violation tables are
     stored under ``out_dir/failures``.  Any failure is signalled: with ``strict`` by
     raising ``DataQualityError`` after the report is stored, otherwise by a warning."""
-    report = _tested(spark, root, quality_marts.ALL_RULES, True, out_dir)
+    report = _tested(spark, root, quality_marts.ALL_RULES, True, out_dir, marts_dir)
     if strict:
         quality.assert_quality(report)
     else:

@@ -8,12 +8,14 @@ Design notes for large inputs:
   limit on both sides of the shuffle.
 * ``sequence_ids`` numbers rows 1..N in a global order without a single-partition
   window: rows are range-partitioned on the sort key plus a tie column (so even a run of
-  equal keys spreads over tasks), sorted within partitions, materialised once with a
-  reliable checkpoint, and offset by the sizes of the earlier partitions.  Only those
-  per-partition sizes, one row per partition, are broadcast.
+  equal keys spreads over tasks), sorted within partitions, written once to shared
+  files, and offset by the sizes of the earlier partitions.  Only those per-partition
+  sizes, one row per partition, are broadcast.
 * ``allocate`` divides by group totals from a hash aggregate joined back, rather than
   a window over the whole group, so a package covering a third of all rows is
   pre-aggregated map-side instead of landing in one task.
+* ``join_dimension`` deals the rows of each key out over several groups, so a hot key
+  is spread over tasks and Spark may split it further.
 * Lookups are joined without hints: Spark broadcasts them while they are known to be small.
 """
 
@@ -26,10 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import int_via_text, strict_cast
-from ..session import checkpoint_root
+from ..sources.sinks import stored
 
 ColumnLike = Column | str
 
+# Groups over which ``join_dimension`` deals the rows of one key.
+KEY_GROUPS = 8
+
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -114,6 +119,21 @@ def code_lookup(df: DataFrame, code: str, mapping: DataFrame, label: str,
     return joined.withColumn(label, labelled).drop("_code", "_label")
 
 
+def join_dimension(log: DataFrame, dimension: DataFrame, key: str, dimension_key: str,
+                   spread: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins a log to a much smaller table on a key that a single value may dominate.
+
+    Log rows are dealt out by their ``spread`` columns, and each group meets its own copy of
+    the dimension.  A later grouping by the key then starts from partial aggregates instead
+    of the join's partitioning, which also lets adaptive execution split a group that is
+    still too large.  All columns of both sides are kept; their names must differ.
+    """
+    dealt = log.withColumn("_group", F.pmod(F.xxhash64(*spread), F.lit(KEY_GROUPS)).cast("int"))
+    copies = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(KEY_GROUPS - 1))))
+    same = (F.col(key) == F.col(dimension_key)) & (F.col("_group") == F.col("_copy"))
+    return dealt.join(copies, same, how).drop("_group", "_copy")
+
+
 # Ranking and numbering -----------------------------------------------------------------
 
 def best_per_key(df: DataFrame, key: str, priority: Sequence[str],
@@ -137,18 +157,15 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 def _numbered(df: DataFrame, order: Sequence[ColumnLike], partitions: int | None):
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [_asc(c) for c in order] + [F.col("_seq_tie").asc()]
-    spread = (
+    spread = stored(
         df.withColumn("_seq_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_seq_part", F.spark_partition_id())
-        .withColumn("_seq_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn("_seq_pos", F.monotonically_increasing_id()),
+        "numbered_rows")
     sizes = spread.groupBy("_seq_part").agg(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_pos").alias("_seq_first"))
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,39 +1,26 @@
-"""The nightly full rebuild: every model in dependency order, each mart replaced in full.
-
-Each mart is written as Snappy Parquet and read back, and its consumers are built from
-the written copy, so shared marts are computed once and long lineages are cut.  A run
-stopped partway leaves nothing that a new run reads before rewriting it: every mart is
-rewritten from the sources before any later model reads it.  One build time stamps
-every ``updated_at`` of a run.
+"""The nightly full rebuild: every model in dependency order, published in one step.
+
+Each stored model is written as Snappy Parquet and read back, and its consumers are built
+from the written copy, so shared models are computed once and long lineages are cut.  A
+run writes to a folder of its own.  Only when all of it is complete does a marker file
+make it the current one, so readers see the marts of one whole run, and a run that stops
+partway is never read.  Earlier runs stay for readers that still use them.  One build
+time stamps every ``updated_at`` of a run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import create_file, file_names
 from ..sources.sinks import write_table
-from .models import Models
-
-# Written tables in the order they are built; later ones read earlier ones back.
-BUILD_ORDER = [
-    "int_boost_artist",
-    "dim_event_impression",
-    "dim_featured_event",
-    "dim_featured_events_rsvps",
-    "dim_featured_events_ticket_clicks",
-    "dim_promoter",
-    "dim_boost_package_events",
-    "fct_event_impression",
-    "fct_event_click",
-    "fct_event_daily",
-    "fct_boost_event_inventory",
-    "mart_featured_event_performance",
-]
-
-MARTS = [name for name in BUILD_ORDER if name != "int_boost_artist"]
+from .models import BUILD_ORDER, VIEW_MODELS, Models
+
+MARTS = [name for name in BUILD_ORDER if not name.startswith("int_")]
 
 # Written tables each table is built from.
 UPSTREAM = {
@@ -90,15 +77,39 @@ def build_marts(spark: SparkSession, models: Models, out_dir: str,
         for level in build_levels(wanted):
             list(pool.map(write, level))
             for name in level:
-                models.__dict__[name] = built[name]
-                if name == "fct_event_click":
-                    models.__dict__["attributed_clicks"] = built[name]
+                models.use(name, built[name])
     return built
 
 
 def nightly_mart_build(spark: SparkSession, root: str, out_dir: str,
                        as_of: dt.datetime | None = None) -> DataFrame:
-    """Rebuilds all marts from the raw tables in ``root`` into ``out_dir`` and returns the
-    flagship mart as written."""
+    """Rebuilds all models from the raw tables in ``root``, publishes them as the current
+    marts of ``out_dir`` and returns the flagship mart as written.
+
+    Models that are not stored (staging and the impression union) become session views.
+    """
     models = Models(spark, root, as_of=as_of or dt.datetime.now())
-    return build_marts(spark, models, out_dir)["mart_featured_event_performance"]
+    models.publish_views([name for name in VIEW_MODELS if name not in BUILD_ORDER])
+    run = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    out = out_dir.rstrip("/")
+    built = build_marts(spark, models, f"{out}/runs/{run}")
+    create_file(spark, f"{out}/published/{run}")
+    return built["mart_featured_event_performance"]
+
+
+def latest_marts(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest published run under ``out_dir``."""
+    out = out_dir.rstrip("/")
+    runs = file_names(spark, f"{out}/published")
+    if not runs:
+        raise FileNotFoundError(f"no finished build in {out}")
+    return f"{out}/runs/{max(runs)}"
+
+
+def register_marts(spark: SparkSession, marts: str, schema: str) -> None:
+    """Makes the models of a finished run readable as ``schema.<model>`` in the catalog.
+
+    Each becomes a permanent view of the run's files; registering a later run replaces it.
+    """
+    for name in BUILD_ORDER:
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{marts}/{name}`")

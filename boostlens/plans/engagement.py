@@ -11,9 +11,9 @@ Data flow::
     fct_event_impression -> fct_boost_event_inventory
 
 Log-sized inputs are shuffled once on their dedup or grouping key.  Joins against the
-featured-event dimension are left to adaptive execution: it broadcasts the dimension
-when its measured size allows and otherwise splits hot event keys (one event can hold
-a tenth of all impressions) across tasks.
+featured-event dimension deal each event's rows out over several groups, since one event
+can hold a large share of all impressions; adaptive execution broadcasts the dimension
+when its measured size allows.
 """
 
 from __future__ import annotations
@@ -31,19 +31,22 @@ from ..operators.core import (
     classify,
     code_lookup,
     count_where,
+    join_dimension,
     quantile_buckets,
     require_keys,
     sequence_ids,
     stack,
 )
 from ..sources.lookups import OWNED_TRAFFIC_LABEL
+from ..sources.sinks import stored
 
 # Priority of an impression within its nonce: latest ds, then highest event id; the
-# other columns only break ties.
-IMPRESSION_PRIORITY = [
-    "ds", "artist_event_int_id", "fe_source", "user_id", "pixel_source", "property",
-    "impression_logged_at", "impression_channel",
+# other columns only break ties.  The columns that no fact reads come last.
+FACT_IMPRESSION_PRIORITY = [
+    "ds", "artist_event_int_id", "user_id", "property", "impression_logged_at",
+    "impression_channel",
 ]
+IMPRESSION_PRIORITY = [*FACT_IMPRESSION_PRIORITY, "fe_source", "pixel_source"]
 
 # Priority of an RSVP within its nonce: latest ds; the other columns break ties.
 RSVP_PRIORITY = ["ds", "artist_event_int_id", "fe_source", "user_id", "status"]
@@ -106,6 +109,17 @@ def dim_event_impression(impressions: DataFrame) -> DataFrame:
     return best_per_key(keyed, "nonce", IMPRESSION_PRIORITY, IMPRESSION_COLUMNS)
 
 
+def fact_impressions(impressions: DataFrame) -> DataFrame:
+    """``dim_event_impression`` without its two source columns.
+
+    They come last in the order of priority, so the same rows are kept, while the log is
+    read, sorted and shuffled without them.
+    """
+    keyed = require_keys(impressions, ["nonce", "artist_event_int_id"])
+    return best_per_key(keyed, "nonce", FACT_IMPRESSION_PRIORITY,
+                        ["nonce", *FACT_IMPRESSION_PRIORITY])
+
+
 def impression_build_changes(impressions: DataFrame, before) -> DataFrame:
     """Row-level difference between the impression dimension built from rows with
     ``ds`` before ``before`` (the earlier build) and the one built from all rows.
@@ -203,7 +217,7 @@ def boost_eligible(impressions: DataFrame, featured: DataFrame) -> DataFrame:
     f = featured.select(
         F.col("event_id"), F.col("artist_id"), F.col("boost_start_date"),
         F.col("boost_end_date"))
-    joined = impressions.join(f, impressions["artist_event_int_id"] == f["event_id"], "inner")
+    joined = join_dimension(impressions, f, "artist_event_int_id", "event_id", ["nonce"])
     rule = F.col("boost_start_date").isNotNull() & (
         F.col("boost_end_date").isNull()
         | (F.col("ds").cast("string") >= F.col("boost_start_date")))
@@ -253,7 +267,8 @@ def attributed_clicks(clicks: DataFrame, featured: DataFrame, traffic: DataFrame
     artist NULL.
     """
     f = featured.select(F.col("event_id").alias("_fe_event"), F.col("artist_id"))
-    joined = clicks.join(f, clicks["artist_event_int_id"] == f["_fe_event"], "left")
+    joined = join_dimension(clicks, f, "artist_event_int_id", "_fe_event",
+                            ["click_datetime", "user_id"], "left")
     labelled = code_lookup(joined, "came_from", traffic, "traffic_source_category",
                            if_null="unknown", if_missing=owned_label)
     return labelled.select(
@@ -269,8 +284,12 @@ def attributed_clicks(clicks: DataFrame, featured: DataFrame, traffic: DataFrame
 def fct_event_click(clicks: DataFrame, featured: DataFrame, traffic: DataFrame,
                     as_of: Column | None = None,
                     owned_label: str = OWNED_TRAFFIC_LABEL) -> DataFrame:
-    """Every click numbered 1..N by time, event and fan (NULLs last), and attributed."""
-    attributed = attributed_clicks(clicks, featured, traffic, owned_label)
+    """Every click numbered 1..N by time, event and fan (NULLs last), and attributed.
+
+    The attributed clicks are stored first: numbering reads them twice.
+    """
+    attributed = stored(attributed_clicks(clicks, featured, traffic, owned_label),
+                        "attributed_clicks")
     numbered = sequence_ids(attributed, ["clicked_at", "event_id", "fan_id"], "click_id")
     return numbered.select(
         "click_id", "event_id", "artist_id", "fan_id", "surface", "placement_type",

@@ -38,10 +38,9 @@ SELECT {_IMPRESSION_COLS} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY nonce
     ORDER BY ds DESC NULLS LAST, artist_event_int_id DESC NULLS LAST,
-             fe_source DESC NULLS LAST, user_id DESC NULLS LAST,
-             pixel_source DESC NULLS LAST, property DESC NULLS LAST,
-             impression_logged_at DESC NULLS LAST,
-             impression_channel DESC NULLS LAST) AS _rank
+             user_id DESC NULLS LAST, property DESC NULLS LAST,
+             impression_logged_at DESC NULLS LAST, impression_channel DESC NULLS LAST,
+             fe_source DESC NULLS LAST, pixel_source DESC NULLS LAST) AS _rank
   FROM int_featured_event_impressions
   WHERE nonce IS NOT NULL AND artist_event_int_id IS NOT NULL)
 WHERE _rank = 1""",

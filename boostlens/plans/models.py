@@ -2,7 +2,8 @@
 
 ``Models`` builds each model lazily, once, from the raw tables under a folder (or from
 frames a caller supplies), so a job asks for the marts it needs and Catalyst sees the
-whole lineage as one plan.  Nothing is cached or collected here.
+whole lineage as one plan.  Given a folder of finished marts, it reads those instead of
+building them again.  Nothing is cached or collected here.
 """
 
 from __future__ import annotations
@@ -32,24 +33,61 @@ VIEW_MODELS = [
     "fct_boost_event_inventory", "mart_featured_event_performance",
 ]
 
+# Models that a build writes, in the order they are built; later ones read earlier ones back.
+BUILD_ORDER = [
+    "int_boost_artist",
+    "int_boost_event_package",
+    "int_boost_package_daily_activity",
+    "dim_event_impression",
+    "dim_featured_event",
+    "dim_featured_events_rsvps",
+    "dim_featured_events_ticket_clicks",
+    "dim_promoter",
+    "dim_boost_package_events",
+    "fct_event_impression",
+    "fct_event_click",
+    "fct_event_daily",
+    "fct_boost_event_inventory",
+    "mart_featured_event_performance",
+]
+
+# Models that number their rows, for which Spark has to run jobs while it plans them.
+NUMBERED = {"fct_event_click", "fct_boost_event_inventory"}
+
 
 class Models:
     def __init__(self, spark: SparkSession, root: str | None = None,
                  as_of: dt.datetime | None = None,
-                 overrides: dict[str, DataFrame] | None = None, with_artists: bool = False):
+                 overrides: dict[str, DataFrame] | None = None, with_artists: bool = False,
+                 marts: str | None = None):
         """``with_artists`` also reads the artist catalogue and artist packages.  Without
-        them, revenue models hold promoter purchasers only and artists have no size band."""
+        them, revenue models hold promoter purchasers only and artists have no size band.
+        ``marts`` is the folder of a finished build (see ``build.latest_marts``)."""
         self.spark = spark
         self.raw = RawTables(spark, root) if root is not None else None
         self.as_of: Column = engagement.build_time(as_of)
         self._overrides = dict(overrides or {})
         self.with_artists = with_artists
+        if marts:
+            for name in BUILD_ORDER:
+                self.use(name, spark.read.parquet(f"{marts.rstrip('/')}/{name}"))
+
+    def use(self, name: str, built: DataFrame) -> None:
+        """Reads the model ``name`` from ``built`` from now on, also where others need it."""
+        self.__dict__[name] = built
+        same = {"fct_event_click": "attributed_clicks", "dim_event_impression": "fact_impressions"}
+        if name in same:
+            self.__dict__[same[name]] = built
 
     def publish_views(self, names=None) -> list[str]:
         """Registers models as session temporary views under their own names, so they
         can be queried with SQL.  Views are lazy: a model is computed only when a query
-        reads it.  Returns the names registered."""
-        names = list(names or VIEW_MODELS)
+        reads it.  Without ``names``, all models of finished marts are registered and, given
+        raw tables, all others too but for those that number their rows, which can't be
+        lazy.  Returns the names registered."""
+        sources = self.raw is not None or self._overrides
+        names = list(names or [n for n in VIEW_MODELS
+                               if n in self.__dict__ or (sources and n not in NUMBERED)])
         for name in names:
             publish_view(getattr(self, name), name)
         return names
@@ -146,6 +184,10 @@ class Models:
     def dim_event_impression(self) -> DataFrame:
         return engagement.dim_event_impression(self.int_featured_event_impressions)
 
+    @cached_property
+    def fact_impressions(self) -> DataFrame:
+        return engagement.fact_impressions(self.int_featured_event_impressions)
+
     @cached_property
     def dim_featured_events_rsvps(self) -> DataFrame:
         return engagement.dim_featured_events_rsvps(self.stg_featured_events_rsvps)
@@ -162,7 +204,7 @@ class Models:
 
     @cached_property
     def fct_event_impression(self) -> DataFrame:
-        return engagement.fct_event_impression(self.dim_event_impression,
+        return engagement.fct_event_impression(self.fact_impressions,
                                                self.dim_featured_event)
 
     @cached_property

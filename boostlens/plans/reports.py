@@ -169,18 +169,23 @@ def late_arrival_report(logs: dict[str, tuple[DataFrame, Column, Column]]) -> Da
 def nonce_duplicate_audit(impressions: DataFrame) -> DataFrame:
     """Nonces logged more than once in the raw impression log, and how they repeat.
 
-    Only the event count is an unbounded distinct count; the partition dates and
-    channels of one nonce are bounded by the calendar and the three channels, so they
-    are counted as small sets.  With a single distinct aggregate Spark shuffles each row
-    once (by nonce and event) instead of expanding every row four ways.
+    Plain counters find the repeated nonces first, so nothing is gathered for the many
+    that are logged once.  What distinguishes the rows of a nonce is reduced to different
+    combinations before it meets them.  Partition dates and channels are few by nature and
+    counted as small sets; only events need a distinct count.
     """
-    return (impressions.where(F.col("nonce").isNotNull()).groupBy("nonce").agg(
+    logged = impressions.where(F.col("nonce").isNotNull())
+    repeated = logged.groupBy(F.col("nonce").alias("_nonce")).agg(
         F.count(F.lit(1)).alias("raw_rows"),
+        F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds")).where("raw_rows >= 2")
+    kinds = logged.select("nonce", "ds", "impression_channel", "artist_event_int_id").distinct()
+    counted = kinds.join(repeated, F.col("nonce") == F.col("_nonce")).groupBy(
+        "nonce", "raw_rows", "first_ds", "last_ds").agg(
         F.size(F.collect_set("ds")).cast("long").alias("distinct_ds"),
         F.size(F.collect_set("impression_channel")).cast("long").alias("channels"),
-        F.count_distinct("artist_event_int_id").alias("events"),
-        F.min("ds").alias("first_ds"), F.max("ds").alias("last_ds"))
-        .where("raw_rows >= 2"))
+        F.count_distinct("artist_event_int_id").alias("events"))
+    return counted.select("nonce", "raw_rows", "distinct_ds", "channels", "events",
+                          "first_ds", "last_ds")
 
 
 def package_lifetime_activity(daily: DataFrame) -> DataFrame:

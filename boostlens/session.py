@@ -85,3 +85,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, which must not exist yet."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, False).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder; none if it does not exist."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [f.getPath().getName() for f in found or []]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..session import path_exists
+from .catalog import catalog_table
 
 _STR_LIST = "array<string>"
 
@@ -153,8 +154,17 @@ def empty_source(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw table under ``root`` with its declared schema."""
+    """Scan one raw table under ``root`` with its declared schema.
+
+    ``root`` is a folder, or ``catalog:schema`` for a schema of the session's catalog.
+    """
     schema = raw_schema(name)
+    database = catalog_table(root)
+    if database:
+        table = f"{database}.{name}"
+        if name in OPTIONAL_SOURCES and not spark.catalog.tableExists(table):
+            return empty_source(spark, name)
+        return spark.table(table).to(schema)
     path = source_path(root, name)
     if name in OPTIONAL_SOURCES and not path_exists(spark, path):
         return empty_source(spark, name)

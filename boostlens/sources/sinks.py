@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+from .catalog import catalog_table
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Exposes a model to SQL in this session without storing it."""
@@ -15,8 +18,26 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replaces the table at ``path`` in full (Snappy Parquet by default)."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Replaces a table in full (Snappy Parquet by default).
+
+    ``path`` is a folder, or ``catalog:schema.table`` for a table of the session's catalog.
+    """
+    writer, table = df.write.mode("overwrite").format(fmt), catalog_table(path)
+    if table:
+        writer.saveAsTable(table)
+    else:
+        writer.save(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps, and retries after a lost executor, read the files instead of repeating
+    the work.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],

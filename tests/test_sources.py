@@ -124,7 +124,9 @@ def test_conform_and_classify(spark):
 
 def test_models_as_sql_views(spark):
     from boostlens.plans.models import Models
+    spark.sparkContext.setJobGroup("views", "registering views")
     names = Models(spark, data_dir("sf0.001")).publish_views()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("views")
     assert "fct_event_daily" in names
     total = spark.sql("SELECT sum(total_impressions) FROM fct_event_daily").first()[0]
     facts = spark.sql("SELECT count(*) FROM fct_event_impression").first()[0]

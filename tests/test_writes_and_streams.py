@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from boostlens import jobs
-from boostlens.plans import build
+from boostlens.plans import build, reports
 from boostlens.plans.models import Models
 from boostlens.plans.quality_marts import ALL_RULES
 from boostlens.sources import sinks
+from boostlens.sources.raw import read_source
 from boostlens.streaming import jobs as streams
 from boostlens.streaming import sinks as upserts
 from boostlens.streaming.sinks import read_table
@@ -63,17 +64,45 @@ def test_nightly_build_rerun_gives_same_marts(spark):
     out = tempfile.mkdtemp(prefix="marts-")
     as_of = dt.datetime(2026, 6, 2)
     first = _bag(jobs.nightly_mart_build(spark, data_dir("sf0.001"), out, as_of))
+    finished = build.latest_marts(spark, out)
     for name in build.BUILD_ORDER:
-        assert os.path.isdir(os.path.join(out, name))
-    # A stopped run leaves a partial mart behind; the rerun replaces it.
-    shutil.rmtree(os.path.join(out, "fct_event_daily"))
-    os.makedirs(os.path.join(out, "fct_event_daily"))
+        assert os.path.isdir(os.path.join(finished, name))
+    # A run that stopped partway is not published, so nothing reads it.
+    os.makedirs(os.path.join(out, "runs", "9999-stopped", "fct_event_daily"))
+    assert build.latest_marts(spark, out) == finished
     second = _bag(jobs.nightly_mart_build(spark, data_dir("sf0.001"), out, as_of))
     assert first == second
-    stamps = spark.read.parquet(os.path.join(out, "fct_event_click")).select("updated_at")
+    assert build.latest_marts(spark, out) not in (finished, os.path.join(out, "runs", "9999-stopped"))
+    stamps = spark.read.parquet(f"{finished}/fct_event_click").select("updated_at")
     assert [r[0] for r in stamps.distinct().collect()] == [as_of]
 
 
+def test_finished_marts_serve_reports_checks_and_sql(spark):
+    out, root = tempfile.mkdtemp(prefix="marts-"), data_dir("sf0.001")
+    jobs.nightly_mart_build(spark, root, out)
+    finished = build.latest_marts(spark, out)
+    built = Models(spark, marts=finished)
+    plan = built.fct_event_impression._jdf.queryExecution().executedPlan().toString()
+    assert "runs/" in plan and "pixelactivities" not in plan
+    assert _bag(reports.approx_event_reach(built.fct_event_impression)) == _bag(
+        jobs.approx_event_reach(spark, root))
+    assert "fct_event_click" in built.publish_views()
+    assert _bag(jobs.check_unique_marts(spark, root, marts_dir=finished)) == _bag(
+        jobs.check_unique_marts(spark, root))
+    spark.sql("CREATE DATABASE IF NOT EXISTS finished_marts")
+    build.register_marts(spark, finished, "finished_marts")
+    assert spark.table("finished_marts.dim_event_impression").count() == built.dim_event_impression.count()
+
+
+def test_sources_and_tables_in_the_catalog(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw_tables")
+    events = read_source(spark, data_dir("sf0.001"), "featured_events")
+    sinks.write_table(events, "catalog:raw_tables.featured_events")
+    back = read_source(spark, "catalog:raw_tables", "featured_events")
+    assert back.schema == events.schema and _bag(back) == _bag(events)
+    assert read_source(spark, "catalog:raw_tables", "artist_batch").count() == 0
+
+
 def test_quality_report_covers_every_test(spark):
     from boostlens.operators.quality import DataQualityError, DataQualityWarning
     out = tempfile.mkdtemp(prefix="quality-")
@@ -201,7 +230,7 @@ def test_command_line_exit_codes(spark):
     assert os.listdir(os.path.join(out, "failures"))
     marts = os.path.join(out, "built")
     assert main(["build", "--root", root, "--out", marts, "--as-of", "2026-06-02T00:00"]) == 0
-    assert sorted(os.listdir(marts)) == sorted(build.BUILD_ORDER)
+    assert sorted(os.listdir(build.latest_marts(spark, marts))) == sorted(build.BUILD_ORDER)
 
 
 def _keyed(spark, first, last, value):
