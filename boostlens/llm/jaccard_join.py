@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .common import TILES_LIMIT, document_id, in_tiles, stored
+from ..sources.sinks import stored
+from .common import TILES_LIMIT, document_id, in_tiles
 from .components import connected
 
 SHINGLE = 5

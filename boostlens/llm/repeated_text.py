@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import TILES_LIMIT, in_tiles, stored
+from ..sources.sinks import stored
+from .common import TILES_LIMIT, in_tiles
 
 LENGTH, ANCHOR = 200, 64
 PART = 1 << 22

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostlens.llm.common import read_table, stored
+from boostlens.llm.common import read_table
 from boostlens.llm.decontamination import drop_leaks
 from boostlens.llm.jaccard_join import keep_one_of_each
 from boostlens.llm.mixing import mix
@@ -18,6 +18,7 @@ from boostlens.llm.queries import MIX_WEIGHTS, SHARDS
 from boostlens.llm.sharding import shard_records
 from boostlens.llm.toxicity import drop_toxic, fit_severity
 from boostlens.session import work_dir
+from boostlens.sources.sinks import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
