@@ -8,9 +8,9 @@ Design notes for large inputs:
   limit on both sides of the shuffle.
 * ``sequence_ids`` numbers rows 1..N in a global order without a single-partition
   window: rows are range-partitioned on the sort key plus a tie column (so even a run of
-  equal keys spreads over tasks), sorted within partitions, written once to shared
-  files, and offset by the sizes of the earlier partitions.  Only those per-partition
-  sizes, one row per partition, are broadcast.
+  equal keys spreads over tasks), sorted within partitions, materialised once with a
+  reliable checkpoint, and offset by the sizes of the earlier partitions.  Only those
+  per-partition sizes, one row per partition, are broadcast.
 * ``allocate`` divides by group totals from a hash aggregate joined back, rather than
   a window over the whole group, so a package covering a third of all rows is
   pre-aggregated map-side instead of landing in one task.
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import int_via_text, strict_cast
-from ..sources.sinks import stored
+from ..session import checkpoint_root
 
 ColumnLike = Column | str
 
@@ -157,15 +157,17 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 def _numbered(df: DataFrame, order: Sequence[ColumnLike], partitions: int | None):
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [_asc(c) for c in order] + [F.col("_seq_tie").asc()]
-    spread = stored(
+    spread = (
         df.withColumn("_seq_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_seq_part", F.spark_partition_id())
-        .withColumn("_seq_pos", F.monotonically_increasing_id()),
-        "numbered_rows")
+        .withColumn("_seq_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     sizes = spread.groupBy("_seq_part").agg(
         F.count(F.lit(1)).alias("_seq_n"), F.min("_seq_pos").alias("_seq_first"))
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
