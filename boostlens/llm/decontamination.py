@@ -8,6 +8,8 @@ must always be replaced by the same value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,41 +28,72 @@ TOKEN = NAME_MARK + r"?\p{L}[\p{L}\p{M}'’-]*|\p{N}+(?:[.,]\p{N}+)*|[%$€£°]
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds "
          "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week "
          "weeks month months year years km/h mph percent dollar dollars euro euros cent cents degrees % $ € £ °").split()
+# Words that never stand for a name, however they are written.
+COMMON_WORDS = ("a about after all also although an and another any are as at because before both but by did do does during "
+                "each either every few for from had has have he her here his how i if in into is it its many more most my "
+                "neither no not now of on one or our she since so some than that the their then there these they this those "
+                "though to two under until was we were what when where which while who whom whose why with without you "
+                "your").split()
+
 
+def template_windows(text: Column, short: Sequence[int] | None = None) -> Column:
+    """Every run of five template words: its place, length, hash and the values behind placeholders.
 
-def template_windows(text: Column) -> Column:
-    """Every run of five template words: its place, its hash and the values behind placeholders.
+    A capitalised word inside a sentence is a name, unless it is a common word like "How".  At the
+    start of a sentence, and of the text, it may be either: windows with such words come in a second
+    reading with names there, marked ``guessed``.  Windows with under two plain words say little as
+    templates, so their own words are hashed instead.
 
-    A capitalised word counts as a name inside a sentence only.  Windows with under two plain
-    words say little as templates, so their own words are hashed instead.  Shorter texts are one
-    window; null and those without words have none.
+    Shorter runs, of the lengths in ``short``, are hashed by their own words.  Without ``short``, a
+    text of under five words is one such run.  Null texts and those without words have none.
     """
     tokens = F.regexp_extract_all(F.regexp_replace(text, INSIDE_SENTENCE, NAME_MARK), F.lit(TOKEN), 0)
 
+    def word(token: Column) -> Column:
+        return F.lower(F.ltrim(token, F.lit(NAME_MARK)))
+
     def kind(token: Column) -> Column:
-        return (F.when(token.startswith(NAME_MARK), F.lit("<name>"))
+        return (F.when(word(token).isin(COMMON_WORDS), word(token))
+                .when(token.startswith(NAME_MARK), F.lit("<name>"))
                 .when(token.rlike(r"^\p{N}"), F.lit("<number>"))
                 .when(F.lower(token).isin(UNITS), F.lit("<unit>")).otherwise(F.lower(token)))
 
-    def with_values(pair: Column) -> Column:
-        return F.struct(pair["kinds"].alias("kinds"), F.zip_with(
-            pair["tokens"], pair["kinds"], lambda token, k: F.when(k.startswith("<"), F.lower(token))).alias("values"))
-
-    def window(place: Column, template: Column) -> Column:
-        words, values = F.slice(template["kinds"], place, WINDOW), F.slice(template["values"], place, WINDOW)
-        own = F.zip_with(words, values, lambda word, value: F.coalesce(value, word))
-        plain = F.size(F.array_compact(values)) <= WINDOW - MIN_PLAIN_WORDS
-        return F.struct(place.alias("place"), F.when(plain, F.xxhash64(words)).otherwise(F.xxhash64(own)).alias("hash"),
-                        values.alias("values"))
-
-    def windows(template: Column) -> Column:
-        last = F.greatest(F.lit(1), F.size(template["kinds"]) - WINDOW + 1)
-        return F.when(F.size(template["kinds"]) > 0, F.transform(
-            F.sequence(F.lit(1), last), lambda place: window(place, template)))
-
-    return bind(tokens, lambda t: bind(
-        F.struct(t.alias("tokens"), F.transform(t, kind).alias("kinds")), lambda pair: bind(
-            with_values(pair), windows)))
+    def guess(token: Column, at: Column) -> Column:
+        maybe = token.rlike(r"^\p{Lu}") | ((at == 0) & token.rlike(r"^\p{L}"))
+        return F.when(maybe & ~F.lower(token).isin(COMMON_WORDS), F.lit("<name>"))
+
+    def window(place: Column, kinds: Column, own: Column, guessed: bool) -> Column:
+        words = F.slice(kinds, place, WINDOW)
+        return bind(F.struct(words.alias("words"), F.zip_with(
+            words, F.slice(own, place, WINDOW), lambda k, w: F.when(k.startswith("<"), w)).alias("values")), lambda x: F.struct(
+                place.alias("place"), F.lit(WINDOW).alias("length"),
+                F.when(F.size(F.array_compact(x["values"])) <= WINDOW - MIN_PLAIN_WORDS, F.xxhash64(x["words"]))
+                .otherwise(F.xxhash64(F.slice(own, place, WINDOW))).alias("hash"),
+                x["values"].alias("values"), F.lit(guessed).alias("guessed")))
+
+    def places(own: Column, length: Column) -> Column:
+        return F.when(F.size(own) >= length, F.sequence(F.lit(1), F.size(own) - length + 1)).otherwise(
+            F.array().cast("array<int>"))
+
+    def exact(own: Column, length: Column) -> Column:
+        return F.transform(places(own, length), lambda place: F.struct(
+            place.alias("place"), length.alias("length"), F.xxhash64(F.slice(own, place, length)).alias("hash"),
+            F.array().cast("array<string>").alias("values"), F.lit(False).alias("guessed")))
+
+    def windows(t: Column) -> Column:
+        kinds, guesses, own = t["kinds"], t["guesses"], t["own"]
+        starts = places(own, F.lit(WINDOW))
+        unsure = F.filter(starts, lambda place: F.size(F.array_compact(F.slice(guesses, place, WINDOW))) > 0)
+        found = F.concat(
+            F.transform(starts, lambda place: window(place, kinds, own, False)),
+            bind(F.zip_with(guesses, kinds, lambda g, k: F.coalesce(g, k)), lambda names: F.transform(
+                unsure, lambda place: window(place, names, own, True))))
+        if short is None:
+            return F.when(F.size(own).between(1, WINDOW - 1), exact(own, F.size(own))).otherwise(found)
+        return F.concat(found, *(exact(own, F.lit(n)) for n in short)) if short else found
+
+    return bind(tokens, lambda t: bind(F.struct(
+        F.transform(t, kind).alias("kinds"), F.transform(t, guess).alias("guesses"), F.transform(t, word).alias("own")), windows))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -76,20 +109,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     items = stored(
         benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("_text")).distinct()
         .select("item", F.posexplode(template_windows(F.col("_text"))).alias("n", "w"))
-        .withColumn("item_windows", F.count(F.lit(1)).over(Window.partitionBy("item")))
-        .select("item", "item_windows", "w.hash", F.col("w.place").alias("item_place"),
-                F.col("w.values").alias("item_values")), "benchmark_windows")
-    if items.count() <= MAX_BROADCAST_WINDOWS:
+        .withColumn("item_windows", F.count(F.when(~F.col("w.guessed"), 1)).over(Window.partitionBy("item")))
+        .select("item", "item_windows", "w.hash", "w.length", F.col("w.place").alias("item_place"),
+                F.col("w.values").alias("item_values"), F.col("w.guessed").alias("item_guessed")), "benchmark_windows")
+    lengths = dict(items.groupBy("length").count().collect())
+    if sum(lengths.values()) <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
     windows = docs.select(F.col(key).alias("_key"), F.xxhash64(F.col(text)).alias("text_hash"),
-                          F.explode(template_windows(F.col(text))).alias("w")).select(
-        "_key", "text_hash", "w.hash", "w.place", "w.values")
+                          F.explode(template_windows(F.col(text), ())).alias("w")).select(
+        "_key", "text_hash", "w.hash", "w.length", "w.place", "w.values", "w.guessed")
     passage = ["_key", "text_hash", "item", "item_windows"]
-    found = windows.join(items, "hash").groupBy(
-        *passage, (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    # A guessed name may turn out to be replaced inconsistently; the sure windows also count without it.
+    readings = F.when(F.col("guessed") | F.col("item_guessed"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
+    found = windows.join(items, ["hash", "length"]).withColumn("reading", F.explode(readings)).groupBy(
+        *passage, "reading", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"),
         F.collect_set(F.arrays_zip("item_values", "values")).alias("pairs"))
-    pairs = F.array_distinct(F.filter(F.flatten("pairs"), lambda p: p["item_values"].isNotNull()))
+    pairs = F.array_distinct(F.filter(F.flatten("pairs"), lambda p: p["item_values"].isNotNull() & p["values"].isNotNull()))
     consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_values"])))
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("item_windows")
     return (found.where(consistent).groupBy(*passage).agg(covered.alias("covered"))

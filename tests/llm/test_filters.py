@@ -75,6 +75,15 @@ def test_values_must_be_replaced_consistently(spark):
     assert [r.doc_id for r in find_leaks(docs, items).collect()] == [0]
 
 
+def test_names_at_the_start_of_sentences(spark):
+    item = "Tom has 5 apples. Tom gives 3 apples to Anna. How many apples does Tom have now?"
+    only_first = "Tom has 5 apples and gives 3 of them away. How many apples are left?"
+    capital = "What is the capital of France?"
+    docs = documents(spark, [item.replace("Tom", "Jack"), only_first.replace("Tom", "Jack"), "Paris is the capital of France."])
+    items = spark.createDataFrame([(1, item), (2, only_first), (3, capital)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.covered) for r in find_leaks(docs, items).collect()) == [(0, 1, 1.0), (1, 2, 1.0)]
+
+
 def test_leaks_of_odd_rows(spark):
     items = spark.createDataFrame([(1, "same row again and again")], "item_id long, text string")
     docs = odd_documents(spark)
