@@ -101,7 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """Pairs of a document and a benchmark item it contains.
 
     A pair counts if at least 0.8 of the item's windows occur in the document, in passages whose
-    values are replaced consistently.  Returns one row per pair: the document's key,
+    values are replaced consistently.  Items of under five words must occur word for word.  Returns one row per pair: the document's key,
     ``text_hash`` (which tells apart documents of equal or null key), the item's key and
     ``covered``.  Null and empty texts match nothing.  Repeated rows give their pair once.
     The benchmark is broadcast if it has at most a million windows, and joined by shuffle otherwise.
@@ -116,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     if sum(lengths.values()) <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
     windows = docs.select(F.col(key).alias("_key"), F.xxhash64(F.col(text)).alias("text_hash"),
-                          F.explode(template_windows(F.col(text), ())).alias("w")).select(
+                          F.explode(template_windows(F.col(text), sorted(set(lengths) - {WINDOW}))).alias("w")).select(
         "_key", "text_hash", "w.hash", "w.length", "w.place", "w.values", "w.guessed")
     passage = ["_key", "text_hash", "item", "item_windows"]
     # A guessed name may turn out to be replaced inconsistently; the sure windows also count without it.

@@ -84,6 +84,13 @@ def test_names_at_the_start_of_sentences(spark):
     assert sorted((r.doc_id, r.item_id, r.covered) for r in find_leaks(docs, items).collect()) == [(0, 1, 1.0), (1, 2, 1.0)]
 
 
+def test_short_items(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Compute the sum of all odd numbers")], "item_id long, text string")
+    docs = documents(spark, [words(20, 1) + " who wrote Hamlet? " + words(20, 2), "Who wrote Faust?", "Who wrote Hamlet?",
+                             words(9, 3) + ", Compute the sum of all odd numbers " + words(9, 4)])
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(0, 1), (2, 1), (3, 2)]
+
+
 def test_leaks_of_odd_rows(spark):
     items = spark.createDataFrame([(1, "same row again and again")], "item_id long, text string")
     docs = odd_documents(spark)
