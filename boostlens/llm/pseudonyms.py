@@ -27,10 +27,12 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "date": r"(?<![\d-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-])",
-    "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])",
+    "card": r"(?<![\d.])\d(?:(?: (?!\d{1,4}[/.]\d)|-)?\d){12,}",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)",
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+BESIDE_CARDS = re.compile("|".join(f"(?P<{kind}>{PATTERNS[kind]})" for kind in ("date", "phone")))
+USUAL_CARD = re.compile(r"(?<!\d)(?=(\d{16}(?!\d)|\d{4}([ -])\d{4}\2\d{4}\2\d{4}(?!\d)))")
 DATE_FORMATS = {"-": "%Y-%m-%d", "/": "%d/%m/%Y", ".": "%d.%m.%Y"}
 
 
@@ -141,18 +143,69 @@ def pseudonym(kind: str, value: str, permutation: Permutation, undo: bool = Fals
     return head + _permute_characters(value[len(head):], permute)
 
 
+def card_places(run: str) -> list[tuple[int, int]]:
+    """Where card numbers stand in a run of digit groups, which may hold other numbers too.
+
+    A run that is valid as a whole is one number.  Otherwise numbers of 16 digits in their usual form
+    count, valid ones first, then the longest valid ones of 13 to 19 digits that start and end with a group.
+    """
+    def valid(a: int, b: int) -> bool:
+        plain = re.sub(r"\D", "", run[a:b])
+        return 13 <= len(plain) <= 19 and luhn_digit(plain[:-1]) == plain[-1]
+
+    if len(run) <= 37 and valid(0, len(run)):
+        return [(0, len(run))]
+    usual = sorted((m.span(1) for m in USUAL_CARD.finditer(run)), key=lambda place: not valid(*place))
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    others = [(a, b) for i, (a, _) in enumerate(groups) for _, b in groups[i:i + 19] if valid(a, b)]
+    places: list[tuple[int, int]] = []
+    for a, b in [*usual, *sorted(others, key=lambda place: place[0] - place[1])]:
+        if all(b <= c or d <= a for c, d in places):
+            places.append((a, b))
+    if not places and len(re.sub(r"\D", "", run)) == 16:
+        return [(0, len(run))]
+    return sorted(places)
+
+
+def _parts(run: str, permutation: Permutation) -> list[tuple[int, int, str]]:
+    """The card numbers of a run of digit groups, and the dates and phone numbers beside them."""
+    parts, at = [], 0
+    for a, b in [*card_places(run), (len(run), len(run))]:
+        parts += [(*m.span(), m.lastgroup) for m in BESIDE_CARDS.finditer(run, at, a)
+                  if pseudonym(m.lastgroup, m[0], permutation) is not None]
+        if a < b:
+            parts.append((a, b, "card"))
+        at = b
+    return parts
+
+
+def _replace_run(run: str, permutation: Permutation, undo: bool) -> tuple[str, list[tuple[int, int, str]]]:
+    """A run with its parts replaced, again until the same parts are found in it, so that it can be undone."""
+    parts, new = _parts(run, permutation), run
+    while parts:
+        for a, b, kind in parts:
+            new = new[:a] + pseudonym(kind, new[a:b], permutation, undo) + new[b:]
+        if _parts(new, permutation) == parts:
+            break
+    return new, parts
+
+
 def replace_personal_data(text: str, permutation: Permutation, undo: bool = False) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kinds of the values replaced, in order."""
     kinds: list[str] = []
-
-    def replacement(m: re.Match) -> str:
-        new = pseudonym(m.lastgroup, m[0], permutation, undo)
-        if new is None:
-            return m[0]
-        kinds.append(m.lastgroup)
-        return new
-
-    return FOUND.sub(replacement, text), kinds
+    done, at = [], 0
+    while m := FOUND.search(text, at):
+        done.append(text[at:m.start()])
+        at = m.end()
+        if m.lastgroup == "card":
+            new, parts = _replace_run(m[0], permutation, undo)
+            kinds += [kind for _, _, kind in parts]
+        else:
+            new = pseudonym(m.lastgroup, m[0], permutation, undo)
+            if new is not None:
+                kinds.append(m.lastgroup)
+        done.append(m[0] if new is None else new)
+    return "".join([*done, text[at:]]), kinds
 
 
 def pseudonymise(df: DataFrame, secret: str, text: str = "text") -> DataFrame:

@@ -141,6 +141,18 @@ def test_pseudonyms_can_be_undone_and_keep_their_format():
     assert replace_personal_data("on 2026-02-30 and 300.1.1.1, version 2.0", permutation)[1] == []
 
 
+# The card numbers are made up for the test.
+@pytest.mark.parametrize("text", [
+    "4111 1111 1111 1111 12/27", "4111 1111 1111 1111 123", "12 4111 1111 1111 1111", "2024 4111 1111 1111 1111 7",
+    "7 3782 822463 10005 12/27", "4111111111111111 123", "4111 1111 1111 1111 5500 0000 0000 0004", "4111 1111 1111 1111 12/05/2024"])
+def test_cards_next_to_other_numbers(text):
+    for key in range(40):
+        permutation = Permutation(bytes([key]) * 32)
+        new, kinds = replace_personal_data(text, permutation)
+        assert "card" in kinds and "1111 1111" not in new and "1111 7" not in new and "822463 10005" not in new and "05/2024" not in new
+        assert replace_personal_data(new, permutation, undo=True) == (text, kinds)
+
+
 def test_permutation_is_one_to_one():
     permutation = Permutation(b"other key")
     for size in (1, 2, 7, 100, 1000):
