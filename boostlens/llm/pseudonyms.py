@@ -28,7 +28,9 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "date": r"(?<![\d-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-])",
     "card": r"(?<![\d.])\d(?:(?: (?!\d{1,4}[/.]\d)|-)?\d){12,}",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    "phone": r"(?<![\d.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+             r"|\+\d{1,3}[ .-]?(?:\d{7,12}|(?:\(\d{1,4}\) ?)?\d{1,4}(?:[ .-]\d{2,4}){2,4})"
+             r"|0\d{1,3}(?:(?:[ .-]\d{2}){4}|[ .-]\d{3}(?:[ .-]\d{2}){2}|(?:[ .-]\d{2}){3}))(?!\d)",
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 BESIDE_CARDS = re.compile("|".join(f"(?P<{kind}>{PATTERNS[kind]})" for kind in ("date", "phone")))
@@ -121,7 +123,8 @@ def pseudonym(kind: str, value: str, permutation: Permutation, undo: bool = Fals
         digits = len(plain)
         if digits < 9 or digits > 15:
             return None
-        return _fill(value, plain[:-9] + _permute_characters(plain[-9:], permute))
+        kept = max(1, digits - 9)  # The first digit tells the format.
+        return _fill(value, plain[:kept] + _permute_characters(plain[kept:], permute))
     if kind == "ip":
         parts = [int(p) for p in value.split(".")]
         if max(parts) > 255:

@@ -153,6 +153,17 @@ def test_cards_next_to_other_numbers(text):
         assert replace_personal_data(new, permutation, undo=True) == (text, kinds)
 
 
+# The phone numbers are made up for the test.
+@pytest.mark.parametrize("number", ["+14155550123", "+1 4155550123", "+33 1 23 45 67 89", "01 23 45 67 89", "+41 79 123 45 67",
+                                    "079 123 45 67", "012 34 56 78", "+1 (555) 123-4567", "555-123-4567"])
+def test_phone_formats(number):
+    for key in range(20):
+        permutation = Permutation(bytes([key]) * 32)
+        new, kinds = replace_personal_data(f"call {number} now", permutation)
+        assert kinds == ["phone"] and number[-5:] not in new
+        assert replace_personal_data(new, permutation, undo=True) == (f"call {number} now", kinds)
+
+
 def test_permutation_is_one_to_one():
     permutation = Permutation(b"other key")
     for size in (1, 2, 7, 100, 1000):
