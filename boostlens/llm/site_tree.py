@@ -35,6 +35,7 @@ TEMPLATE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrum
                      "consent contentinfo cookie cookies dialog disqus footer form gdpr header login masthead menu modal "
                      "nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies search "
                      "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+HOLDERS = {"html", "body", "main", "article"}  # never judged by their names
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}}
 CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
@@ -66,12 +67,17 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
             words.append(" ")
         if not name or name in VOID and name != "hr":
             continue
-        names = set()
+        names, tokens = set(), set()
         if not m[2] and m[4]:
             for _, *values in ATTRIBUTE.findall(m[4]):
-                names.update(re.findall(r"[a-z]+", "".join(values).lower()))
-        unwanted = name in TEMPLATE_ELEMENTS or bool(names & TEMPLATE_NAMES) or (
-            name == "header" and not any(n in ("article", "main") for n, _, _ in stack))
+                value = "".join(values).lower()
+                names.update(re.findall(r"[a-z]+", value))
+                tokens.update(value.split())
+        if any(n in ("article", "main") for n, _, _ in stack):
+            tokens.discard("header")
+        elif name == "header":
+            tokens.add("header")
+        unwanted = name in TEMPLATE_ELEMENTS or name not in HOLDERS and bool(tokens & TEMPLATE_NAMES)
         if name in INLINE:
             inside = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name and stack[i][2]), None)
             if m[2] and inside is not None and all(n in INLINE for n, _, _ in stack[inside:]):

@@ -9,7 +9,7 @@ import pytest
 
 from boostlens.llm.decontamination import drop_leaks, find_leaks
 from boostlens.llm.pseudonyms import Permutation, pseudonymise, replace_personal_data
-from boostlens.llm.site_tree import extract_main_text, style_tree
+from boostlens.llm.site_tree import extract_main_text, style_tree, text_blocks
 from boostlens.llm.toxicity import drop_toxic, fit_ordinal, fit_severity, score_severity
 from boostlens.llm.url_rules import judge_urls
 
@@ -127,6 +127,12 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+def test_class_names_that_only_contain_template_words():
+    page = ("<body class='single no-sidebar'><main class=menu><article class='post social'><div class='entry-header'><h1>Title</h1></div>"
+            "<div class=header>By Jo</div><p>Text</p><div class='box sidebar'>More</div></article></main><div class=header>Site</div>")
+    assert [text for _, text, unwanted in text_blocks(page) if not unwanted] == ["Title", "By Jo", "Text"]
+
+
 # Made-up personal data.
 PERSONAL = ("Call +1 (555) 123-4567 or mail jo.doe7@mail.example.com, card 4111 1111 1111 1111, born 1987-02-28, from 10.20.30.40, "
             "account DE89 3704 0044 0532 0130 00, password=hunter2hunter2")
