@@ -200,8 +200,9 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for anchor, tiles, piece, times in zip(
                 *(batch[c].to_pylist() for c in ("anchor", "tiles", "piece", "times")), strict=True):
-            # Only pieces of one anchor and tile pair need to meet, so a merge may end between groups.
-            if (anchor, tiles) != at and size > MERGE_BYTES:
+            # Only pieces of one anchor and tile pair need to meet, so a merge may end between groups.  It must
+            # end between tile pairs of one anchor: they share pieces, which would match themselves.
+            if at and (anchor, tiles) != at and (size > MERGE_BYTES or anchor == at[0]):
                 if found := batch_of(waiting):
                     yield found
                 waiting, size = [], 0

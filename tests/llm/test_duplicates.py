@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from boostlens.llm import repeated_text
 from boostlens.llm.exact_index import mark_duplicates, split_directory
 from boostlens.llm.jaccard_join import keep_one_of_each, similar_documents
 from boostlens.llm.repeated_text import LENGTH, anchored_runs, find_repeats, repeated_starts, summarise_repeats
@@ -115,6 +116,14 @@ def test_merge_of_shards_finds_strings_across_and_within(texts):
     assert [f.tolist() for f in found] == [[i for i in s if seen[t[i:i + LENGTH]] > 1] for t, s in zip((a, b), starts, strict=True)]
 
 
+def test_tiles_of_one_anchor_are_merged_apart(spark, monkeypatch):
+    # 199 shared bytes give the texts common anchors, but no common string of 200 bytes.
+    monkeypatch.setattr(repeated_text, "TILE", 4)
+    shared = words(100, 1)[:LENGTH - 1]
+    docs = documents(spark, [f"{words(60, 10 + i)}{i}{shared}{i}{words(60, 50 + i)}" for i in range(10)]).coalesce(1)
+    assert summarise_repeats(docs).where("n_removed > 0").count() == 0
+
+
 def test_every_string_has_one_anchor():
     text = words(300, 8).encode()
     _, first, last = anchored_runs(text)
