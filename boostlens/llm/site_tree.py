@@ -36,6 +36,8 @@ TEMPLATE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrum
                      "nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies search "
                      "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 HOLDERS = {"html", "body", "main", "article"}  # never judged by their names
+# Elements that hold the page or article, and headings, which go only with the branch they stand in.
+KEPT_NODES = r"(^|/)(html|body|main|article)(\.[^/]*)?$|^(?!(html[^/]*/)?(body[^/]*/)?h[1-6]).*/h[1-6](\.[^/]*)?$"
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}}
 CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav "
@@ -110,16 +112,20 @@ def _branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, page in zip(batch["host"], batch["html"], strict=True):
             said: dict[str, list[str]] = {}
+            everything, article = [], []
             for path, text, unwanted in text_blocks(page):
                 if not unwanted:
                     steps = path.split("/")
+                    everything.append(text)
+                    if any(step.split(".")[0] in ("main", "article") for step in steps):
+                        article.append(text)
                     for i in range(len(steps)):
                         said.setdefault("/".join(steps[:i + 1]), []).append(text)
-            whole = pd.util.hash_array(pd.array([page], dtype=object).to_numpy())[0]
-            rows += [(host, node, "\n".join(texts), whole) for node, texts in said.items()]
-        nodes = pd.DataFrame(rows, columns=["host", "node", "content", "page"])
+            whole, half = "\n".join(article or everything), sum(map(len, everything)) / 2
+            rows += [(host, node, "\n".join(texts), whole, int(sum(map(len, texts)) > half)) for node, texts in said.items()]
+        nodes = pd.DataFrame(rows, columns=["host", "node", "content", "page", "most"])
         nodes["content"] = pd.util.hash_array(nodes["content"].to_numpy(dtype=object)).astype("int64")
-        nodes["page"] = nodes["page"].astype("uint64").astype("int64")
+        nodes["page"] = pd.util.hash_array(nodes["page"].to_numpy(dtype=object)).astype("int64")
         yield nodes
 
 
@@ -128,15 +134,20 @@ def style_tree(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     ``min_pages`` different pages of the host.
 
     Importance is the entropy of the node's content over the pages, relative to pages that all
-    differ: 0 if all say the same, 1 if each says something else.  Copies of a page count once.
+    differ: 0 if all say the same, 1 if each says something else.  Pages with the same article, or
+    without one the same text, count once.  ``kept`` marks nodes that are no template however
+    low their importance: they hold the article, or most of the text of most pages and not always
+    the same, or are headings.
     ``pages`` has ``host`` and ``html``.
     """
-    nodes = pages.mapInPandas(_branches, "host string, node string, content long, page long").distinct()
-    said = nodes.groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n"))
+    nodes = pages.mapInPandas(_branches, "host string, node string, content long, page long, most int").groupBy(
+        "host", "node", "content", "page").agg(F.max("most").alias("most"))
+    said = nodes.groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n"), F.sum("most").alias("most"))
     return said.groupBy("host", "node").agg(
-        F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("repeated")).where(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("repeated"),
+        (F.col("node").rlike(KEPT_NODES) | ((2 * F.sum("most") > F.sum("n")) & (F.count(F.lit(1)) > 1))).alias("kept")).where(
         F.col("pages") >= min_pages).select(
-        "host", "node", "pages", (1 - F.col("repeated") / (F.col("pages") * F.ln("pages"))).alias("importance"))
+        "host", "node", "pages", "kept", (1 - F.col("repeated") / (F.col("pages") * F.ln("pages"))).alias("importance"))
 
 
 def _main_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +172,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     """
     sites = pages.select(F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"),
                          F.coalesce(F.col(page), F.lit("")).alias("html"))
-    template = stored(style_tree(sites).where(F.col("importance") < MIN_IMPORTANCE).groupBy(
+    template = stored(style_tree(sites).where((F.col("importance") < MIN_IMPORTANCE) & ~F.col("kept")).groupBy(
         F.col("host").alias("_host")).agg(F.collect_list("node").alias("_template")), "site_templates")
     rows = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"),
                         F.coalesce(F.col(page), F.lit("")).alias("_html"))

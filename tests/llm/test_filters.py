@@ -133,6 +133,18 @@ def test_class_names_that_only_contain_template_words():
     assert [text for _, text, unwanted in text_blocks(page) if not unwanted] == ["Title", "By Jo", "Text"]
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_articles_stay_where_most_pages_are_copies(spark, element):
+    def page(i):
+        text = f"Own text of page {i} that no other page has" if i < 5 else "The same text on nearly every page here"
+        return (i, "http://one.org", f"<html><body><!-- ad {i} --><div class=tagline>Same line</div><{element} class=post>"
+                f"<h2>Ingredients</h2><p>{text}</p></{element}><div class=seen>{i}</div></body></html>")
+    found = extract_main_text(spark.createDataFrame([page(i) for i in range(100)], "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert "Ingredients\nOwn text of page 3 that no other page has" in texts[3]
+    assert "Ingredients\nThe same text" in texts[50]
+
+
 # Made-up personal data.
 PERSONAL = ("Call +1 (555) 123-4567 or mail jo.doe7@mail.example.com, card 4111 1111 1111 1111, born 1987-02-28, from 10.20.30.40, "
             "account DE89 3704 0044 0532 0130 00, password=hunter2hunter2")
