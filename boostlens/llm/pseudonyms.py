@@ -183,7 +183,10 @@ def _parts(run: str, permutation: Permutation) -> list[tuple[int, int, str]]:
 
 
 def _replace_run(run: str, permutation: Permutation, undo: bool) -> tuple[str, list[tuple[int, int, str]]]:
-    """A run with its parts replaced, again until the same parts are found in it, so that it can be undone."""
+    """A run with its parts replaced, again until the same parts are found in it, so that it can be undone.
+
+    Beside other digits a value may therefore get another pseudonym than it has alone.
+    """
     parts, new = _parts(run, permutation), run
     while parts:
         for a, b, kind in parts:
