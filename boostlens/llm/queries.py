@@ -13,10 +13,12 @@ from ..session import work_dir
 from .common import read_table
 from .decontamination import find_leaks
 from .exact_index import mark_duplicates
+from .fill_in_middle import fill_in_middle, restore_documents
 from .jaccard_join import similar_documents
 from .mixing import mix
 from .pseudonyms import pseudonymise
 from .repeated_text import summarise_repeats
+from .repeated_windows import drop_repeated_windows
 from .sharding import shard_records
 from .site_tree import extract_main_text
 from .toxicity import fit_severity, score_severity
@@ -89,3 +91,16 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with target weights per source takes."""
     mixed = mix(read_table(spark, folder, "documents"), MIX_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 13-word windows that an earlier document has."""
+    return drop_repeated_windows(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of that text and of the document restored from it."""
+    made = restore_documents(fill_in_middle(read_table(spark, folder, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2("restored", 256).alias("restored_sha256"))
