@@ -23,6 +23,7 @@ MIN_PLAIN_WORDS = 2
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 NAME_MARK = "\u0001"
+MAX_WORD = 2**31 - 1
 INSIDE_SENTENCE = r"(?<=[\p{L}\p{N},;]\s)(?=\p{Lu})"
 TOKEN = NAME_MARK + r"?\p{L}[\p{L}\p{M}'’-]*|\p{N}+(?:[.,]\p{N}+)*|[%$€£°]"
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds "
@@ -36,100 +37,105 @@ COMMON_WORDS = ("a about after all also although an and another any are as at be
                 "your").split()
 
 
-def template_windows(text: Column, short: Sequence[int] | None = None) -> Column:
-    """Every run of five template words: its place, length, hash and the values behind placeholders.
+def template_words(text: Column) -> Column:
+    """A text's words, each with the ``slot`` it takes in a template and a ``guess``.
 
-    A capitalised word inside a sentence is a name, unless it is a common word like "How".  At the
-    start of a sentence, and of the text, it may be either: windows with such words come in a second
-    reading with names there, marked ``guessed``.  Windows with under two plain words say little as
-    templates, so their own words are hashed instead.
-
-    Shorter runs, of the lengths in ``short``, are hashed by their own words.  Without ``short``, a
-    text of under five words is one such run.  Null texts and those without words have none.
+    Slots are placeholders; words that stand for themselves have none.  A capitalised word inside a
+    sentence is a name, unless it is a common word like "How".  At the start of a sentence, and of the
+    text, it may be either, so a name is only its guess.
     """
     tokens = F.regexp_extract_all(F.regexp_replace(text, INSIDE_SENTENCE, NAME_MARK), F.lit(TOKEN), 0)
 
-    def word(token: Column) -> Column:
-        return F.lower(F.ltrim(token, F.lit(NAME_MARK)))
-
-    def kind(token: Column) -> Column:
-        return (F.when(word(token).isin(COMMON_WORDS), word(token))
-                .when(token.startswith(NAME_MARK), F.lit("<name>"))
-                .when(token.rlike(r"^\p{N}"), F.lit("<number>"))
-                .when(F.lower(token).isin(UNITS), F.lit("<unit>")).otherwise(F.lower(token)))
-
-    def guess(token: Column, at: Column) -> Column:
-        maybe = token.rlike(r"^\p{Lu}") | ((at == 0) & token.rlike(r"^\p{L}"))
-        return F.when(maybe & ~F.lower(token).isin(COMMON_WORDS), F.lit("<name>"))
-
-    def window(place: Column, kinds: Column, own: Column, guessed: bool) -> Column:
-        words = F.slice(kinds, place, WINDOW)
-        return bind(F.struct(words.alias("words"), F.zip_with(
-            words, F.slice(own, place, WINDOW), lambda k, w: F.when(k.startswith("<"), w)).alias("values")), lambda x: F.struct(
-                place.alias("place"), F.lit(WINDOW).alias("length"),
-                F.when(F.size(F.array_compact(x["values"])) <= WINDOW - MIN_PLAIN_WORDS, F.xxhash64(x["words"]))
-                .otherwise(F.xxhash64(F.slice(own, place, WINDOW))).alias("hash"),
-                x["values"].alias("values"), F.lit(guessed).alias("guessed")))
-
-    def places(own: Column, length: Column) -> Column:
-        return F.when(F.size(own) >= length, F.sequence(F.lit(1), F.size(own) - length + 1)).otherwise(
-            F.array().cast("array<int>"))
-
-    def exact(own: Column, length: Column) -> Column:
-        return F.transform(places(own, length), lambda place: F.struct(
-            place.alias("place"), length.alias("length"), F.xxhash64(F.slice(own, place, length)).alias("hash"),
-            F.array().cast("array<string>").alias("values"), F.lit(False).alias("guessed")))
-
-    def windows(t: Column) -> Column:
-        kinds, guesses, own = t["kinds"], t["guesses"], t["own"]
-        starts = places(own, F.lit(WINDOW))
-        unsure = F.filter(starts, lambda place: F.size(F.array_compact(F.slice(guesses, place, WINDOW))) > 0)
-        found = F.concat(
-            F.transform(starts, lambda place: window(place, kinds, own, False)),
-            bind(F.zip_with(guesses, kinds, lambda g, k: F.coalesce(g, k)), lambda names: F.transform(
-                unsure, lambda place: window(place, names, own, True))))
-        if short is None:
-            return F.when(F.size(own).between(1, WINDOW - 1), exact(own, F.size(own))).otherwise(found)
-        return F.concat(found, *(exact(own, F.lit(n)) for n in short)) if short else found
-
-    return bind(tokens, lambda t: bind(F.struct(
-        F.transform(t, kind).alias("kinds"), F.transform(t, guess).alias("guesses"), F.transform(t, word).alias("own")), windows))
+    def word(token: Column, at: Column) -> Column:
+        code, plain = F.ascii(token), F.lower(token)
+        named = code == ord(NAME_MARK)
+        own = F.when(named, F.substring(plain, 2, MAX_WORD)).otherwise(plain)
+        digit = code.between(48, 57) | ((code > 127) & token.rlike(r"^\p{N}"))
+        capital = code.between(65, 90) | ((code > 127) & token.rlike(r"^\p{Lu}")) | ((at == 0) & ~digit & (code > 64))
+        return F.struct(
+            own.alias("word"),
+            F.when(named, F.when(~own.isin(COMMON_WORDS), F.lit("<name>"))).when(digit, F.lit("<number>"))
+            .when(plain.isin(UNITS), F.lit("<unit>")).alias("slot"),
+            F.when(capital & ~plain.isin(COMMON_WORDS), F.lit("<name>")).alias("guess"))
+
+    return F.transform(tokens, word)
+
+
+def template_windows(df: DataFrame, text: str, short: Sequence[int]) -> DataFrame:
+    """Adds a row for every window of each text: ``place``, ``reading``, ``hash``, and ``w``, its words.
+
+    A window is a run of five template words.  Windows with guesses are read twice: reading 0 without and
+    reading 1 with them.  Windows with under two plain words say little as templates, so their own words
+    are hashed instead.  Runs of the lengths in ``short`` come as further readings, hashed by their own words.
+    """
+    runs = bind(template_words(F.col(text)), lambda words: F.arrays_zip(
+        *(F.slice(words, i + 1, F.greatest(F.size(words), F.lit(1))) for i in range(WINDOW))))
+    windows = df.select("*", F.posexplode(runs).alias("place", "w"))
+    words = [F.col(f"w.{i}") for i in range(WINDOW)]
+    whole = words[-1]["word"].isNotNull()
+    guessed = whole & F.coalesce(*(w["guess"] for w in words)).isNotNull()
+    readings = [F.when(whole, 0), F.when(guessed, 1), *(F.when(words[n - 1]["word"].isNotNull(), n + 1) for n in short)]
+    read = windows.withColumn("reading", F.explode(F.array(*readings))).where(F.col("reading").isNotNull())
+
+    slots = [slot(w, F.col("reading")) for w in words]
+    placeholders = sum((s.isNotNull().cast("int") for s in slots), F.lit(0))
+    hashed = F.when(placeholders <= WINDOW - MIN_PLAIN_WORDS, F.xxhash64(
+        *(F.coalesce(s, w["word"]) for s, w in zip(slots, words, strict=True)))).otherwise(F.xxhash64(*(w["word"] for w in words)))
+    for n in short:
+        hashed = F.when(F.col("reading") == n + 1, F.xxhash64(F.lit(n), *(w["word"] for w in words[:n]))).otherwise(hashed)
+    return read.withColumn("hash", hashed)
+
+
+def slot(word: Column, reading: Column) -> Column:
+    return F.when((reading == 1) & word["guess"].isNotNull(), word["guess"]).otherwise(word["slot"])
+
+
+def placeholder_values(words: Column, reading: Column) -> Column:
+    """The words behind the placeholders of a window, null for plain words."""
+    each = [words[str(i)] for i in range(WINDOW)]
+    return F.array(*(F.when((reading <= 1) & slot(w, reading).isNotNull(), w["word"]) for w in each))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item it contains.
 
-    A pair counts if at least 0.8 of the item's windows occur in the document, in passages whose
-    values are replaced consistently.  Items of under five words must occur word for word.  Returns one row per pair: the document's key,
-    ``text_hash`` (which tells apart documents of equal or null key), the item's key and
-    ``covered``.  Null and empty texts match nothing.  Repeated rows give their pair once.
-    The benchmark is broadcast if it has at most a million windows, and joined by shuffle otherwise.
+    A pair counts if at least 0.8 of the item's windows occur in one stretch of the document, whose length
+    differs from the item's by at most a quarter or five words, and whose values are replaced consistently.
+    Items of under five words must occur word for word.  Returns one row per pair: the document's key,
+    ``text_hash`` (which tells apart documents of equal or null key), the item's key and ``covered``.  Null
+    and empty texts match nothing.  Repeated rows give their pair once.  The benchmark is broadcast if it
+    has at most a million windows, and joined by shuffle otherwise.
     """
+    lengths = list(range(1, WINDOW))
+    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("_text")).distinct()
+    windows = template_windows(items, "_text", lengths).withColumn(
+        "length", F.when(F.col("reading") > 1, F.col("reading") - 1).otherwise(WINDOW))
+    size = F.max(F.when(F.col("length") == 1, F.col("place") + 1)).over(Window.partitionBy("item", "_text"))
     items = stored(
-        benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("_text")).distinct()
-        .select("item", F.posexplode(template_windows(F.col("_text"))).alias("n", "w"))
-        .withColumn("item_windows", F.count(F.when(~F.col("w.guessed"), 1)).over(Window.partitionBy("item")))
-        .select("item", "item_windows", "w.hash", "w.length", F.col("w.place").alias("item_place"),
-                F.col("w.values").alias("item_values"), F.col("w.guessed").alias("item_guessed")), "benchmark_windows")
-    lengths = dict(items.groupBy("length").count().collect())
-    if sum(lengths.values()) <= MAX_BROADCAST_WINDOWS:
+        windows.withColumn("size", size).where((F.col("length") == WINDOW) | (F.col("length") == F.col("size")))
+        .withColumn("item_windows", F.count(F.when(F.col("reading") != 1, 1)).over(Window.partitionBy("item")))
+        .select("hash", "item", "item_windows", "length", F.col("place").alias("item_place"), (F.col("reading") == 1).alias("item_guessed"),
+                placeholder_values(F.col("w"), F.col("reading")).alias("item_values")), "benchmark_windows")
+    counts = dict(items.groupBy("length").count().collect())
+    if sum(counts.values()) <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    windows = docs.select(F.col(key).alias("_key"), F.xxhash64(F.col(text)).alias("text_hash"),
-                          F.explode(template_windows(F.col(text), sorted(set(lengths) - {WINDOW}))).alias("w")).select(
-        "_key", "text_hash", "w.hash", "w.length", "w.place", "w.values", "w.guessed")
+    searched = docs.select(F.col(key).alias("_key"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).alias("_text"))
+    hits = template_windows(searched, "_text", sorted(set(counts) - {WINDOW})).drop("_text").join(items, "hash")
     passage = ["_key", "text_hash", "item", "item_windows"]
     # A guessed name may turn out to be replaced inconsistently; the sure windows also count without it.
-    readings = F.when(F.col("guessed") | F.col("item_guessed"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
-    found = windows.join(items, ["hash", "length"]).withColumn("reading", F.explode(readings)).groupBy(
-        *passage, "reading", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"),
-        F.collect_set(F.arrays_zip("item_values", "values")).alias("pairs"))
+    with_guesses = F.when((F.col("reading") == 1) | F.col("item_guessed"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
+    found = hits.select(*passage, "item_place", (F.col("place") - F.col("item_place")).alias("shift"), F.explode(with_guesses).alias("guesses"),
+                        F.arrays_zip("item_values", placeholder_values(F.col("w"), F.col("reading")).alias("values")).alias("pairs")).groupBy(
+        *passage, "guesses", "shift").agg(F.collect_set("item_place").alias("places"), F.collect_set("pairs").alias("pairs"))
     pairs = F.array_distinct(F.filter(F.flatten("pairs"), lambda p: p["item_values"].isNotNull() & p["values"].isNotNull()))
     consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_values"])))
+    # Stretches overlap by half, so shifts that differ by up to ``room`` words share one.
+    room = F.greatest(F.lit(WINDOW), F.floor(F.col("item_windows") / 4))
+    stretches = F.array(F.floor(F.col("shift") / (2 * room)) * 2, F.floor((F.col("shift") + room) / (2 * room)) * 2 + 1)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("item_windows")
-    return (found.where(consistent).groupBy(*passage).agg(covered.alias("covered"))
-            .where(F.col("covered") >= MIN_COVERED)
+    return (found.where(consistent).withColumn("stretch", F.explode(stretches)).groupBy(*passage, "stretch").agg(covered.alias("covered"))
+            .where(F.col("covered") >= MIN_COVERED).groupBy(*passage).agg(F.max("covered").alias("covered"))
             .select(F.col("_key").alias(key), "text_hash", F.col("item").alias(item_key), "covered"))
 
 

@@ -91,6 +91,15 @@ def test_short_items(spark):
     assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(0, 1), (2, 1), (3, 2)]
 
 
+def test_windows_scattered_over_a_document_are_no_leak(spark):
+    item = words(40, 11).split()
+    scattered = " ".join(" ".join(item[i:i + 5]) + " " + words(300, 500 + i) for i in range(36))
+    close = " ".join([*item[:20], "and", "so", *item[20:]])
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = find_leaks(documents(spark, [scattered, words(100, 12) + " " + close]), items).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)]
+
+
 def test_leaks_of_odd_rows(spark):
     items = spark.createDataFrame([(1, "same row again and again")], "item_id long, text string")
     docs = odd_documents(spark)
