@@ -18,9 +18,10 @@ from . import session
 from .functions.columns import date_prefix, text_timestamp
 from .operators import macros, quality
 from .operators.history import scd2_history
-from .plans import build, engagement, quality_marts, reports, staging
+from .plans import build, engagement, incremental, packages, quality_marts, reports, staging
 from .plans.models import Models
 from .sources import sinks
+from .sources.catalog import catalog_table, register_sources
 from .sources.raw import RawTables, read_source
 from .streaming import jobs as streams
 from .streaming.sinks import read_table
@@ -31,6 +32,8 @@ FRESHNESS_AS_OF = dt.datetime(2026, 6, 2, 12, 0, 0)
 INCREMENTAL_START = dt.date(2026, 5, 20)
 # Default cut-off date of the earlier build in the build comparison.
 PREVIOUS_BUILD_BEFORE = dt.date(2026, 5, 31)
+# Default first partition date that the daily KPIs take in as an update.
+DAILY_UPDATES_START = dt.date(2026, 5, 29)
 
 
 def _model(name: str, with_artists: bool = False):
@@ -317,6 +320,62 @@ def incremental_click_load(spark: SparkSession, root: str,
     return spark.read.schema(older.schema).parquet(path).select(*CLICK_DIM_COLUMNS)
 
 
+def incremental_event_daily(spark: SparkSession, root: str, start: dt.date = DAILY_UPDATES_START,
+                            folder: str | None = None) -> DataFrame:
+    """Stores the daily event KPIs over partition dates before ``start``, brings them up to
+    date with each later date and returns the stored table.
+
+    With a ``folder`` that holds the table already, only the later dates are loaded."""
+    return incremental.event_daily_after(spark, RawTables(spark, root), folder or session.work_dir(spark, "event_daily"), start)
+
+
+# Packages and clicks in context -----------------------------------------------------------
+
+def click_last_impression(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticket click with the last impression its fan saw of that event before it."""
+    m = Models(spark, root)
+    return engagement.click_last_impression(m.fct_event_click, m.fct_event_impression)
+
+
+def _package_inputs(m: Models) -> tuple[DataFrame, DataFrame]:
+    live = packages.live_packages(m.stg_alacarte_promoter_packages, m.stg_alacarte_artists_packages)
+    return live, packages.package_flights(live, m.stg_alacarte_promoter_events, m.stg_alacarte_artists_events, m.stg_events_batch_v2)
+
+
+def fct_boost_package(spark: SparkSession, root: str) -> DataFrame:
+    """Every live package with its purchaser, spend, events and the activity during its flights."""
+    m = Models(spark, root, with_artists=True)
+    return packages.fct_boost_package(*_package_inputs(m), m.fct_event_impression, m.attributed_clicks)
+
+
+REPORT_SOURCES = ["alacarte_promoter_packages", "alacarte_promoter_events", "alacarte_artists_packages", "alacarte_artists_events",
+                  "events_batch_v2", "pixelactivities", "pixel_impressions_v2", "email_real_opens", "featured_events",
+                  "featured_events_changelog", "ticketclicks"]
+
+
+def promoter_campaign_report(spark: SparkSession, root: str, schema: str = "campaign_marts") -> DataFrame:
+    """What each package purchaser spent and got, from marts stored as tables of ``schema``.
+
+    The sources are read as catalog tables; those of a folder are registered first.  Once the marts
+    are stored, ``campaign_report`` gives the report again without any source."""
+    if not catalog_table(root):
+        root = register_sources(spark, root, f"{schema}_sources", REPORT_SOURCES)
+    m = Models(spark, root, with_artists=True)
+    live, flights = _package_inputs(m)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{session.work_dir(spark, schema)}'")
+    marts = {"boost_packages": live, "package_flights": flights, "event_impressions": m.fct_event_impression,
+             "event_clicks": m.attributed_clicks}
+    for name, mart in marts.items():
+        sinks.write_table(mart, f"catalog:{schema}.{name}")
+    return campaign_report(spark, schema)
+
+
+def campaign_report(spark: SparkSession, schema: str = "campaign_marts") -> DataFrame:
+    """The purchaser report from the marts stored in ``schema`` alone."""
+    return packages.promoter_campaign_report(*(spark.table(f"{schema}.{name}") for name in (
+        "boost_packages", "package_flights", "event_impressions", "event_clicks")))
+
+
 # Build and data tests --------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession) -> str:

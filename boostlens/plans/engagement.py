@@ -37,6 +37,7 @@ from ..operators.core import (
     sequence_ids,
     stack,
 )
+from ..operators.ordered import carry_last
 from ..sources.lookups import OWNED_TRAFFIC_LABEL
 from ..sources.sinks import stored
 
@@ -297,6 +298,26 @@ def fct_event_click(clicks: DataFrame, featured: DataFrame, traffic: DataFrame,
         "clicked_at", (as_of if as_of is not None else build_time()).alias("updated_at"))
 
 
+def click_last_impression(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Every click with the last impression that its fan saw of the event, however long before.
+
+    Clicks and impressions are put in one order and each click takes the impression before it, so no
+    click meets more than one.  At equal times impressions come first, the greatest nonce last.
+    """
+    seen = impressions.where(F.col("fan_id").isNotNull()).select(
+        "event_id", "fan_id", F.col("impression_logged_at").alias("at"), F.lit(0).alias("kind"), "nonce", "surface", "placement_type")
+    clicked = clicks.select("event_id", "fan_id", F.col("clicked_at").alias("at"), F.lit(1).alias("kind"), "click_id")
+    impression = F.when(F.col("kind") == 0, F.struct("event_id", "fan_id", "at", "nonce", "surface", "placement_type"))
+    found = carry_last(seen.unionByName(clicked, allowMissingColumns=True), ["event_id", "fan_id", "at", "kind", "nonce"], impression, "last")
+    own = (F.col("last.event_id") == F.col("event_id")) & (F.col("last.fan_id") == F.col("fan_id"))
+    last = F.when(own, F.col("last"))
+    seconds = (F.col("at") - last["at"]).cast("interval second").cast("decimal(20,6)").cast("double")
+    return found.where("kind = 1").select(
+        "click_id", "event_id", "fan_id", F.col("at").alias("clicked_at"), last["nonce"].alias("impression_nonce"),
+        last["surface"].alias("impression_surface"), last["placement_type"].alias("impression_placement"),
+        seconds.alias("seconds_since_impression"))
+
+
 def fct_event_daily(impressions: DataFrame, clicks: DataFrame, rsvps: DataFrame,
                     as_of: Column | None = None) -> DataFrame:
     """Daily KPIs per promoted event; days without impressions get no row.

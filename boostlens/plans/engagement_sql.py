@@ -107,27 +107,24 @@ FROM stg_featured_events_ticket_clicks WHERE artist_event_int_id IS NOT NULL""",
 ATTRIBUTED_CLICK_CTES = {
     **CLICK_CTES,
     **FEATURED_CTES,
+    # The first word found in a click's medium names the app or site it came from.
+    "medium_words": "SELECT * FROM (VALUES (1, 'ios', 'app_ios'), (2, 'android', 'app_android'), (3, 'web', 'web')) w(rank, word, place)",
+    "medium_places": """
+SELECT m.utm_medium, arg_min(w.place, w.rank) AS place
+FROM (SELECT DISTINCT utm_medium FROM dim_featured_events_ticket_clicks) m JOIN medium_words w ON contains(lower(m.utm_medium), w.word)
+GROUP BY m.utm_medium""",
+    "traffic_labels": """
+SELECT unnest([242, 267, 269, 700, 702]) AS came_from, 'artist_property' AS label
+UNION ALL SELECT unnest(range(280, 290) || [990]), 'distribution_partner'""",
     "attributed_clicks": """
-SELECT c.artist_event_int_id AS event_id, f.artist_id, c.user_id AS fan_id,
-       CASE WHEN lower(coalesce(c.fe_source, '')) = 'email' THEN 'email'
-            WHEN lower(coalesce(c.utm_medium, '')) LIKE '%ios%' THEN 'app_ios'
-            WHEN lower(coalesce(c.utm_medium, '')) LIKE '%android%' THEN 'app_android'
-            WHEN lower(coalesce(c.utm_medium, '')) LIKE '%web%' THEN 'web'
-            ELSE 'other' END AS surface,
-       CASE WHEN lower(coalesce(c.fe_source, '')) = 'email'
-                 OR lower(coalesce(c.utm_campaign, '')) LIKE '%feature_event%' THEN 'boosted'
-            WHEN NOT (lower(coalesce(c.utm_medium, '')) LIKE '%ios%'
-                      OR lower(coalesce(c.utm_medium, '')) LIKE '%android%'
-                      OR lower(coalesce(c.utm_medium, '')) LIKE '%web%') THEN 'organic'
-            ELSE 'other' END AS placement_type,
-       CASE WHEN c.came_from IS NULL THEN 'unknown'
-            WHEN c.came_from IN (242, 267, 269, 700, 702) THEN 'artist_property'
-            WHEN c.came_from BETWEEN 280 AND 289 OR c.came_from = 990
-                 THEN 'distribution_partner'
-            ELSE 'platform_owned' END AS traffic_source_category,
-       c.click_datetime AS clicked_at
-FROM dim_featured_events_ticket_clicks c
-LEFT JOIN dim_featured_event f ON c.artist_event_int_id = f.event_id""",
+SELECT k.event_id, f.artist_id, k.fan_id, if(k.mailed, 'email', coalesce(k.place, 'other')) AS surface,
+       if(k.mailed OR k.campaigned, 'boosted', if(k.place IS NULL, 'organic', 'other')) AS placement_type,
+       if(k.came_from IS NULL, 'unknown', coalesce(k.label, 'platform_owned')) AS traffic_source_category, k.clicked_at
+FROM (SELECT artist_event_int_id AS event_id, user_id AS fan_id, came_from, place, label, click_datetime AS clicked_at,
+             lower(fe_source) IS NOT DISTINCT FROM 'email' AS mailed,
+             coalesce(regexp_matches(utm_campaign, 'feature.event', 'is'), false) AS campaigned
+      FROM dim_featured_events_ticket_clicks LEFT JOIN medium_places USING (utm_medium) LEFT JOIN traffic_labels USING (came_from)) k
+LEFT JOIN dim_featured_event f USING (event_id)""",
 }
 
 RSVP_CTES = {
@@ -148,32 +145,24 @@ DAILY_CTES = {
     **IMPRESSION_FACT_CTES,
     **ATTRIBUTED_CLICK_CTES,
     **RSVP_CTES,
+    # Everything that happened to an event, with the columns that its kind lacks left empty.
+    "happenings": """
+SELECT 'seen' AS what, event_id, artist_id, CAST(impression_logged_at AS DATE) AS date, surface, fan_id, nonce FROM fct_event_impression
+UNION ALL SELECT 'clicked', event_id, NULL, CAST(clicked_at AS DATE), surface, fan_id, NULL FROM attributed_clicks
+UNION ALL SELECT 'answered', artist_event_int_id, NULL, ds, NULL, user_id, NULL FROM dim_featured_events_rsvps""",
+    "happenings_counted": """
+SELECT what, event_id, artist_id, date, count(*) AS n, count(DISTINCT fan_id) AS fans, count(DISTINCT nonce) AS nonces,
+       sum(CAST(surface IS NOT DISTINCT FROM 'email' AS BIGINT)) AS mailed
+FROM happenings GROUP BY what, event_id, artist_id, date""",
     "fct_event_daily": """
-SELECT s.event_id, s.artist_id, s.date, s.pixel_impressions, s.email_impressions,
-       s.total_impressions, s.unique_impressions, s.unique_users_impression,
-       coalesce(c.ticket_clicks, 0) AS ticket_clicks,
-       coalesce(c.unique_users_click, 0) AS unique_users_click,
-       coalesce(c.email_clicks, 0) AS email_clicks,
-       coalesce(r.rsvp_events, 0) AS rsvp_events,
-       coalesce(r.unique_users_rsvp, 0) AS unique_users_rsvp,
-       CASE WHEN s.email_impressions > 0
-            THEN CAST(coalesce(c.email_clicks, 0) AS DOUBLE) / s.email_impressions
-            ELSE 0.0 END AS boost_ctr_email
-FROM (SELECT event_id, artist_id, CAST(impression_logged_at AS DATE) AS date,
-             count(*) FILTER (WHERE surface <> 'email') AS pixel_impressions,
-             count(*) FILTER (WHERE surface = 'email') AS email_impressions,
-             count(*) AS total_impressions, count(DISTINCT nonce) AS unique_impressions,
-             count(DISTINCT fan_id) AS unique_users_impression
-      FROM fct_event_impression GROUP BY ALL) s
-LEFT JOIN (SELECT event_id, CAST(clicked_at AS DATE) AS date, count(*) AS ticket_clicks,
-                  count(DISTINCT fan_id) AS unique_users_click,
-                  count(*) FILTER (WHERE surface = 'email') AS email_clicks
-           FROM attributed_clicks GROUP BY ALL) c
-  ON s.event_id = c.event_id AND s.date = c.date
-LEFT JOIN (SELECT artist_event_int_id, ds, count(*) AS rsvp_events,
-                  count(DISTINCT user_id) AS unique_users_rsvp
-           FROM dim_featured_events_rsvps GROUP BY ALL) r
-  ON s.event_id = r.artist_event_int_id AND s.date = r.ds""",
+SELECT event_id, s.artist_id, date, CAST(s.n - s.mailed AS BIGINT) AS pixel_impressions, CAST(s.mailed AS BIGINT) AS email_impressions,
+       s.n AS total_impressions, s.nonces AS unique_impressions, s.fans AS unique_users_impression,
+       ifnull(k.n, 0) AS ticket_clicks, ifnull(k.fans, 0) AS unique_users_click, CAST(ifnull(k.mailed, 0) AS BIGINT) AS email_clicks,
+       ifnull(a.n, 0) AS rsvp_events, ifnull(a.fans, 0) AS unique_users_rsvp,
+       ifnull(CAST(ifnull(k.mailed, 0) AS DOUBLE) / nullif(s.mailed, 0), 0.0) AS boost_ctr_email
+FROM (FROM happenings_counted WHERE what = 'seen') s
+LEFT JOIN (FROM happenings_counted WHERE what = 'clicked') k USING (event_id, date)
+LEFT JOIN (FROM happenings_counted WHERE what = 'answered') a USING (event_id, date)""",
 }
 
 INT_FEATURED_EVENT_IMPRESSIONS_SQL = with_ctes(
@@ -190,6 +179,17 @@ SELECT row_number() OVER (ORDER BY clicked_at NULLS LAST, event_id NULLS LAST,
        event_id, artist_id, fan_id, surface, placement_type, traffic_source_category,
        CAST(NULL AS VARCHAR) AS nonce, clicked_at
 FROM attributed_clicks""")
+CLICK_LAST_IMPRESSION_SQL = with_ctes(DAILY_CTES, """
+SELECT click_id, any_value(c.event_id) AS event_id, any_value(c.fan_id) AS fan_id, any_value(clicked_at) AS clicked_at,
+       max(i.shown).nonce AS impression_nonce, max(i.shown).surface AS impression_surface,
+       max(i.shown).placement AS impression_placement,
+       (epoch_us(any_value(clicked_at)) - epoch_us(max(i.shown).at)) / 1e6 AS seconds_since_impression
+FROM (SELECT *, row_number() OVER (ORDER BY clicked_at NULLS LAST, event_id NULLS LAST, fan_id NULLS LAST) AS click_id
+      FROM attributed_clicks) c
+LEFT JOIN (SELECT event_id, fan_id, {'at': impression_logged_at, 'nonce': nonce, 'surface': surface, 'placement': placement_type} AS shown
+           FROM fct_event_impression) i
+  ON i.event_id = c.event_id AND i.fan_id = c.fan_id AND i.shown.at <= c.clicked_at
+GROUP BY click_id""")
 FCT_EVENT_DAILY_BODY_SQL = with_ctes(DAILY_CTES, "SELECT * FROM fct_event_daily")
 FCT_BOOST_EVENT_INVENTORY_BODY_SQL = with_ctes(IMPRESSION_FACT_CTES, """
 SELECT event_id, artist_id, boost_start_date, boost_end_date, campaign_state,

@@ -18,7 +18,8 @@ from pyspark.sql import Row, SparkSession
 RAW_TABLES = [
     "pixelactivities", "pixel_impressions_v2", "email_real_opens", "ticketclicks", "rsvps",
     "featured_events", "featured_events_changelog", "alacarte_promoter_packages",
-    "alacarte_promoter_events", "alacarte_artists_events", "events_batch_v2", "venues_batch",
+    "alacarte_promoter_events", "alacarte_artists_events", "alacarte_artists_packages", "events_batch_v2",
+    "venues_batch",
 ]
 
 
