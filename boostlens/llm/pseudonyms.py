@@ -34,7 +34,14 @@ PATTERNS = {
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 BESIDE_CARDS = re.compile("|".join(f"(?P<{kind}>{PATTERNS[kind]})" for kind in ("date", "phone")))
+ISSUED_CARD = re.compile(r"(?<!\d)(?=(3\d{3}([ -])\d{6}\2\d{4,5}(?!\d)))")
 USUAL_CARD = re.compile(r"(?<!\d)(?=(\d{16}(?!\d)|\d{4}([ -])\d{4}\2\d{4}\2\d{4}(?!\d)))")
+# Characters of an account number by country.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 "
+    "GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19 "
+    "MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 "
+    "VG24 XK20").split()}
 DATE_FORMATS = {"-": "%Y-%m-%d", "/": "%d/%m/%Y", ".": "%d.%m.%Y"}
 
 
@@ -146,23 +153,39 @@ def pseudonym(kind: str, value: str, permutation: Permutation, undo: bool = Fals
     return head + _permute_characters(value[len(head):], permute)
 
 
+def account_end(found: str) -> int:
+    """Where an account number ends in a match that may have run on into the next words.
+
+    Most countries' numbers have a fixed length.  Others end at the last group with which the check
+    digits are right.
+    """
+    ends = [i + 1 for i, c in enumerate(found) if c.isalnum()]
+    if length := IBAN_LENGTHS.get(found[:2]):
+        return ends[min(length, len(ends)) - 1]
+    for end in sorted((m.end() for m in re.finditer(r"[A-Z0-9]+", found)), reverse=True):
+        plain = found[:end].replace(" ", "")
+        if len(plain) > 4 and iban_check(plain[:2], plain[4:]) == plain[2:4]:
+            return end
+    return len(found)
+
+
 def card_places(run: str) -> list[tuple[int, int]]:
     """Where card numbers stand in a run of digit groups, which may hold other numbers too.
 
-    A run that is valid as a whole is one number.  Otherwise numbers of 16 digits in their usual form
-    count, valid ones first, then the longest valid ones of 13 to 19 digits that start and end with a group.
+    Numbers of 16 digits in their usual form come first, those that start like a card and are valid before
+    others, then shorter cards in their issuers' groups, then the longest valid numbers of 13 to 19 digits that
+    start and end with a group.  What decides first stays as it is in a pseudonym: form, first digit, validity.
     """
     def valid(a: int, b: int) -> bool:
         plain = re.sub(r"\D", "", run[a:b])
         return 13 <= len(plain) <= 19 and luhn_digit(plain[:-1]) == plain[-1]
 
-    if len(run) <= 37 and valid(0, len(run)):
-        return [(0, len(run))]
-    usual = sorted((m.span(1) for m in USUAL_CARD.finditer(run)), key=lambda place: not valid(*place))
+    usual = sorted((m.span(1) for m in USUAL_CARD.finditer(run)), key=lambda place: (run[place[0]] not in "3456", not valid(*place)))
+    issued = [m.span(1) for m in ISSUED_CARD.finditer(run) if valid(*m.span(1))]
     groups = [m.span() for m in re.finditer(r"\d+", run)]
     others = [(a, b) for i, (a, _) in enumerate(groups) for _, b in groups[i:i + 19] if valid(a, b)]
     places: list[tuple[int, int]] = []
-    for a, b in [*usual, *sorted(others, key=lambda place: place[0] - place[1])]:
+    for a, b in [*usual, *issued, *sorted(others, key=lambda place: place[0] - place[1])]:
         if all(b <= c or d <= a for c, d in places):
             places.append((a, b))
     if not places and len(re.sub(r"\D", "", run)) == 16:
@@ -183,16 +206,10 @@ def _parts(run: str, permutation: Permutation) -> list[tuple[int, int, str]]:
 
 
 def _replace_run(run: str, permutation: Permutation, undo: bool) -> tuple[str, list[tuple[int, int, str]]]:
-    """A run with its parts replaced, again until the same parts are found in it, so that it can be undone.
-
-    Beside other digits a value may therefore get another pseudonym than it has alone.
-    """
+    """A run with its parts replaced.  Each value gets the pseudonym that it has anywhere else."""
     parts, new = _parts(run, permutation), run
-    while parts:
-        for a, b, kind in parts:
-            new = new[:a] + pseudonym(kind, new[a:b], permutation, undo) + new[b:]
-        if _parts(new, permutation) == parts:
-            break
+    for a, b, kind in parts:
+        new = new[:a] + pseudonym(kind, new[a:b], permutation, undo) + new[b:]
     return new, parts
 
 
@@ -207,10 +224,16 @@ def replace_personal_data(text: str, permutation: Permutation, undo: bool = Fals
             new, parts = _replace_run(m[0], permutation, undo)
             kinds += [kind for _, _, kind in parts]
         else:
-            new = pseudonym(m.lastgroup, m[0], permutation, undo)
-            if new is not None:
+            value = m[0]
+            if m.lastgroup == "iban":
+                value = value[:account_end(value)]
+                at = m.start() + len(value)
+            new = pseudonym(m.lastgroup, value, permutation, undo)
+            if new is None:
+                new = value
+            else:
                 kinds.append(m.lastgroup)
-        done.append(m[0] if new is None else new)
+        done.append(new)
     return "".join([*done, text[at:]]), kinds
 
 

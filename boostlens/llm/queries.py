@@ -6,6 +6,8 @@ Each takes the session and the folder with ``documents``, ``pages``, ``benchmark
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +66,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms of the same format.
 
-    The secret comes from ``spark.boostlens.pseudonymSecret``.  Without it a fixed one is used,
-    which keeps links between documents but hides nothing from those who know this code.
+    The secret comes from ``spark.boostlens.pseudonymSecret``.  Without it each run draws a secret of its
+    own and forgets it: values stay linked within the run, but not with other runs, and nobody can undo them.
     """
-    secret = spark.conf.get(PSEUDONYM_SECRET_CONF, "boostlens")
+    secret = spark.conf.get(PSEUDONYM_SECRET_CONF, None) or secrets.token_hex(32)
     return pseudonymise(read_table(spark, folder, "documents"), secret).select("doc_id", "text", "replaced")
 
 

@@ -35,6 +35,11 @@ TEMPLATE_NAMES = set("ad ads advert adverts advertisement alert banner breadcrum
                      "consent contentinfo cookie cookies dialog disqus footer form gdpr header login masthead menu modal "
                      "nav navbar navigation newsletter notice notices pager pagination popup promo promoted related replies search "
                      "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that say nothing about what an element holds, so "site-header" is a header and "entry-header" isn't.
+PLAIN_NAMES = set("area bar block body bottom box container content global inner item items left link links list main outer right "
+                  "section site text title top wrap wrapper".split())
+NEGATIONS = {"no", "has", "with", "without", "hide", "open"}
+HEAD_ELEMENTS = set("base basefont bgsound head html link meta noscript script style template title".split())
 HOLDERS = {"html", "body", "main", "article"}  # never judged by their names
 # Elements that hold the page or article, and headings, which go only with the branch they stand in.
 KEPT_NODES = r"(^|/)(html|body|main|article)(\.[^/]*)?$|^(?!(html[^/]*/)?(body[^/]*/)?h[1-6]).*/h[1-6](\.[^/]*)?$"
@@ -44,6 +49,16 @@ CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer
                        "ol p pre section table ul".split())
 
 
+def names_template(token: str) -> bool:
+    """Whether a class or id stands for a part of the template, also as a compound like "cookie-banner"."""
+    parts = [p for p in re.split(r"[-_]+|\d+", token) if p]
+    if token in TEMPLATE_NAMES or not parts:
+        return token in TEMPLATE_NAMES
+    if parts[-1] in ("comment", "comments") and parts[0] not in NEGATIONS:
+        return True
+    return any(p in TEMPLATE_NAMES for p in parts) and all(p in TEMPLATE_NAMES or p in PLAIN_NAMES for p in parts)
+
+
 def text_blocks(page: str) -> list[tuple[str, str, bool]]:
     """The text blocks of a page in order: path of elements, text, and whether it is in an
     element made for the template."""
@@ -67,6 +82,9 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
         name = (m[3] or "").lower()
         if name == "br":
             words.append(" ")
+        if name and not m[2] and name not in HEAD_ELEMENTS and stack and stack[-1][0] == "head":
+            end_block()
+            stack.pop()
         if not name or name in VOID and name != "hr":
             continue
         names, tokens = set(), set()
@@ -76,10 +94,10 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                 names.update(re.findall(r"[a-z]+", value))
                 tokens.update(value.split())
         if any(n in ("article", "main") for n, _, _ in stack):
-            tokens.discard("header")
+            tokens = {t for t in tokens if "header" not in t}
         elif name == "header":
             tokens.add("header")
-        unwanted = name in TEMPLATE_ELEMENTS or name not in HOLDERS and bool(tokens & TEMPLATE_NAMES)
+        unwanted = name in TEMPLATE_ELEMENTS or name not in HOLDERS and any(map(names_template, tokens))
         if name in INLINE:
             inside = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name and stack[i][2]), None)
             if m[2] and inside is not None and all(n in INLINE for n, _, _ in stack[inside:]):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from boostlens.llm.decontamination import drop_leaks, find_leaks
-from boostlens.llm.pseudonyms import Permutation, pseudonymise, replace_personal_data
+from boostlens.llm.pseudonyms import Permutation, luhn_digit, pseudonymise, replace_personal_data
 from boostlens.llm.site_tree import extract_main_text, style_tree, text_blocks
 from boostlens.llm.toxicity import drop_toxic, fit_ordinal, fit_severity, score_severity
 from boostlens.llm.url_rules import judge_urls
@@ -142,6 +142,21 @@ def test_class_names_that_only_contain_template_words():
     assert [text for _, text, unwanted in text_blocks(page) if not unwanted] == ["Title", "By Jo", "Text"]
 
 
+def test_left_out_closing_tags_of_the_head():
+    for start in ("<html><head><meta charset=utf-8><title>T</title><body><p>Text", "<head><link rel=x><div><p>Text</div>",
+                  "<head><script>x</script><p>Text", "<head><title>T</title><b>Text</b>"):
+        assert [text for _, text, unwanted in text_blocks(start) if not unwanted] == ["Text"]
+
+
+def test_compound_class_names():
+    def kept(name):
+        return [text for _, text, unwanted in text_blocks(f"<body><div class='{name}'>Text</div>") if not unwanted]
+    for name in ("comment-list", "cookie-banner", "site-header", "post-comments", "comment_2", "widget-area", "top-menu"):
+        assert kept(name) == []
+    for name in ("no-sidebar", "entry-header", "has-comments", "search-results", "main-content", "adoption", "post-12"):
+        assert kept(name) == ["Text"]
+
+
 @pytest.mark.parametrize("element", ["article", "div"])
 def test_articles_stay_where_most_pages_are_copies(spark, element):
     def page(i):
@@ -180,6 +195,30 @@ def test_cards_next_to_other_numbers(text):
         assert replace_personal_data(new, permutation, undo=True) == (text, kinds)
 
 
+def test_a_card_has_one_pseudonym_wherever_it_stands():
+    # The card numbers are made up for the test; their last digits make them valid.
+    permutation, pick = Permutation(b"c" * 32), random.Random(4)
+    for _ in range(2000):
+        plain = "4" + "".join(pick.choice("0123456789") for _ in range(14))
+        card = plain + luhn_digit(plain)
+        card = " ".join(card[i:i + 4] for i in range(0, 16, 4))
+        alone = replace_personal_data(card, permutation)[0]
+        for before, after in (("", f" {pick.randint(100, 999)}"), (f"{pick.randint(1, 2999)} ", ""), ("", " 12/27")):
+            assert replace_personal_data(before + card + after, permutation)[0] == before + alone + after
+
+
+# The account numbers are made up for the test.
+@pytest.mark.parametrize("after", ["", " EUR 20", " 12 May", " BIC GENODE", " 2024", " X"])
+@pytest.mark.parametrize("account", ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89370400440532013000"])
+def test_account_numbers_before_other_words(account, after):
+    permutation = Permutation(b"a" * 32)
+    alone, kinds = replace_personal_data(account, permutation)
+    assert kinds == ["iban"] and alone[5:] != account[5:]
+    new, kinds = replace_personal_data(f"to {account}{after}", permutation)
+    assert (new, kinds) == (f"to {alone}{after}", ["iban"])
+    assert replace_personal_data(new, permutation, undo=True)[0] == f"to {account}{after}"
+
+
 # The phone numbers are made up for the test.
 @pytest.mark.parametrize("number", ["+14155550123", "+1 4155550123", "+33 1 23 45 67 89", "01 23 45 67 89", "+41 79 123 45 67",
                                     "079 123 45 67", "012 34 56 78", "+1 (555) 123-4567", "555-123-4567"])
