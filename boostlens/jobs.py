@@ -471,9 +471,9 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 def _run_upsert_stream(spark: SparkSession, stream: DataFrame, purpose: str,
                        keys: list[str]) -> DataFrame:
     out = session.work_dir(spark, purpose)
-    query = streams.start_upsert(stream, f"{out}/table", f"{out}/checkpoint", keys)
+    query = streams.start_upsert(stream, f"{out}/table", f"{out}/checkpoint")
     query.awaitTermination()
-    return read_table(spark, f"{out}/table", stream.schema)
+    return read_table(spark, f"{out}/table", stream.schema, keys)
 
 
 def streaming_impression_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-# Number of key buckets of streaming upsert tables (size each bucket to about 1 GB).
-UPSERT_BUCKETS_CONF = "spark.boostlens.upsert.buckets"
 
 
 def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
@@ -37,7 +35,6 @@ def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.parquet.compression.codec": "snappy",
         "spark.sql.sources.partitionOverwriteMode": "static",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        UPSERT_BUCKETS_CONF: "4096",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

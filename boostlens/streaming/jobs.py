@@ -4,7 +4,7 @@ click attribution.
 Dedup and counts are stateful aggregations in update mode: the state holds one row per
 key (the best row so far, or the running counters), with no watermark, so a late row for
 a key already seen still updates it and no key is dropped for arriving late.  Each
-trigger's changed keys go to the upsert sink.  Progress and state live in the query's
+trigger's changed keys are appended as a batch of their own.  Progress and state live in the query's
 checkpoint folder, so a restarted query resumes where it stopped.  At scale, run with
 the RocksDB state store (see ``session.recommended_conf``): state then grows on local
 disk, not on the heap.
@@ -19,13 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.core import best_per_key, require_keys
 from ..plans import engagement, staging
 from ..plans.models import Models
-from ..session import UPSERT_BUCKETS_CONF, work_dir
+from ..session import work_dir
 from ..sources.sinks import write_table
-from .sinks import upsert
+from .sinks import write_batch
 from .sources import impression_stream, read_stream
 
-DEFAULT_BUCKETS = 64
-
 
 def deduplicated_impressions(spark: SparkSession, root: str) -> DataFrame:
     keyed = require_keys(impression_stream(spark, root), ["nonce", "artist_event_int_id"])
@@ -69,22 +67,16 @@ def _triggered(writer, available_now: bool, interval: str | None):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
-def start_upsert(stream: DataFrame, table: str, checkpoint: str, keys: list[str],
-                 buckets: int | None = None, available_now: bool = True,
+def start_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                  name: str | None = None, interval: str | None = None) -> StreamingQuery:
-    """Runs an update-mode stream into the upsert sink at ``table``.
+    """Runs an update-mode stream into the table of batches at ``table``.
 
     With ``available_now`` the query processes what is present and stops; otherwise it
-    runs continuously, every ``interval`` (such as ``"5 minutes"``) when given: a longer
-    interval merges more changes per bucket rewrite.  ``buckets`` defaults to the
-    session setting ``spark.boostlens.upsert.buckets`` (64 when unset).
+    runs continuously, every ``interval`` (such as ``"5 minutes"``) when given.
     """
-    if buckets is None:
-        buckets = int(stream.sparkSession.conf.get(UPSERT_BUCKETS_CONF, None)
-                      or DEFAULT_BUCKETS)
     writer = (stream.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: upsert(df, table, keys, buckets, batch_id)))
+              .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id)))
     if name:
         writer = writer.queryName(name)
     return _triggered(writer, available_now, interval).start()

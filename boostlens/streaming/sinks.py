@@ -1,85 +1,42 @@
-"""Upsert sink for streaming results kept as a Parquet table.
+"""Streaming results kept as plain Parquet, one folder per micro-batch.
 
-The table is split into hash buckets of its key.  Each micro-batch carries the new current
-row of every key it changed, and the sink writes a new version of the buckets those keys
-fall in.  Nothing is overwritten: the versions become current together when the batch's
-list of current buckets is put in place by one rename.  A batch that stops before that
-leaves the table as it was, and its replay starts from there.  A batch that is replayed
-after it was published changes nothing.
-
-The number of buckets is fixed when the table is created.  Cost per batch grows with the
-buckets touched, not with the table.  Old versions stay for readers that still use them.
+Each micro-batch carries the new current row of every key it changed and is written as it is, under
+its batch id.  A batch that is replayed replaces its own folder, so nothing counts twice.  Readers take
+each key's row of the latest batch.  ``compact`` writes those rows to a new table, with which the same
+stream can go on.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BUCKET = "_key_bucket"
-
-
-def _current(spark: SparkSession, path: str) -> dict:
-    """The last published batch, its number of buckets and the batch that wrote each of them."""
-    found = _files(spark, path).globStatus(_hadoop_path(spark, f"{path}/current/*.json"))
-    batches = [int(f.getPath().getName().removesuffix(".json")) for f in found or []]
-    if not batches:
-        return {"batch": -1, "buckets": None, "written_by": {}}
-    return json.loads("".join(r.value for r in spark.read.text(f"{path}/current/{max(batches)}.json").collect()))
-
-
-def _publish(spark: SparkSession, path: str, state: dict) -> None:
-    files, target = _files(spark, path), f"{path}/current/{state['batch']}.json"
-    draft = _hadoop_path(spark, f"{target}.draft")
-    out = files.create(draft, True)
-    out.write(bytearray(json.dumps(state).encode()))
-    out.close()
-    if not files.rename(draft, _hadoop_path(spark, target)):
-        raise OSError(f"could not publish {target}")
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+from ..session import path_exists
 
+BATCH = "batch"
 
-def _files(spark: SparkSession, path: str):
-    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
-def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int, batch_id: int) -> None:
-    """Replaces the rows of ``keys`` present in ``batch`` in the table at ``path``.
 
-    ``buckets`` counts for a new table only.
-    """
-    spark = batch.sparkSession
-    state = _current(spark, path)
-    if batch_id <= state["batch"]:
-        return
-    buckets = state["buckets"] or buckets
-    updates = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
-    try:
-        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-        if touched:
-            old = _read(spark, path, state, batch.schema, touched)
-            merged = old.join(updates.select(*keys), list(keys), "left_anti").select(*batch.columns).withColumn(
-                BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).unionByName(updates)
-            merged.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{path}/batch={batch_id}")
-        written_by = state["written_by"] | {str(b): batch_id for b in touched}
-        _publish(spark, path, {"batch": batch_id, "buckets": buckets, "written_by": written_by})
-    finally:
-        updates.unpersist()
+def _latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    rows = spark.read.schema(StructType(list(schema.fields)).add(BATCH, "long")).parquet(path)
+    others = [c for c in schema.names if c not in keys]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(BATCH, *others)).alias("_row"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in [*schema.names, BATCH]])
 
 
-def _read(spark: SparkSession, path: str, state: dict, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
-    folders = [f"{path}/batch={batch}/{BUCKET}={b}" for b, batch in state["written_by"].items()
-               if buckets is None or int(b) in buckets]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def read_table(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The current rows; none before the first batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return _latest(spark, path, schema, keys).drop(BATCH)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of an upserted table; none before its first batch."""
-    return _read(spark, path, _current(spark, path), schema)
+def compact(spark: SparkSession, path: str, into: str, schema: StructType, keys: Sequence[str]) -> None:
+    """Writes the current rows of ``path`` to the new table ``into``, each under the batch it came with."""
+    _latest(spark, path, schema, keys).hint("rebalance", BATCH).write.partitionBy(BATCH).parquet(into)

@@ -144,8 +144,7 @@ def test_stream_dedup_restarts_without_loss_or_doubles(spark):
     table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
 
     def run():
-        q = streams.start_upsert(streams.deduplicated_impressions(spark, root), table, ckpt,
-                                 ["nonce"], buckets=8)
+        q = streams.start_upsert(streams.deduplicated_impressions(spark, root), table, ckpt)
         q.awaitTermination()
 
     run()
@@ -153,7 +152,7 @@ def test_stream_dedup_restarts_without_loss_or_doubles(spark):
         pq.write_table(rest, os.path.join(folder, "part-1.parquet"))
     run()
     run()
-    got = read_table(spark, table, jobs.dim_event_impression(spark, root).schema)
+    got = read_table(spark, table, jobs.dim_event_impression(spark, root).schema, ["nonce"])
     expected = jobs.dim_event_impression(spark, data_dir("sf0.01"))
     assert _bag(got) == _bag(expected)
 
@@ -199,8 +198,8 @@ def _run_split_stream(spark, tables, make_stream, keys):
             for folder, rest in late:
                 pq.write_table(rest, os.path.join(folder, "part-1.parquet"))
         stream = make_stream(spark, root)
-        streams.start_upsert(stream, table, ckpt, keys, buckets=4).awaitTermination()
-    return read_table(spark, table, stream.schema)
+        streams.start_upsert(stream, table, ckpt).awaitTermination()
+    return read_table(spark, table, stream.schema, keys)
 
 
 def test_stream_counts_update_earlier_dates(spark, duck):
@@ -237,29 +236,26 @@ def _keyed(spark, first, last, value):
     return spark.createDataFrame([(k, value) for k in range(first, last)], "k long, v string")
 
 
-def test_upsert_stopped_before_publishing_is_replayed(spark, monkeypatch):
+def test_a_replayed_batch_replaces_itself(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
     schema = _keyed(spark, 0, 1, "a").schema
-    assert read_table(spark, table, schema).count() == 0
-    upserts.upsert(_keyed(spark, 0, 100, "a"), table, ["k"], 4, batch_id=0)
-
-    def stopped(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as m:
-        m.setattr(upserts, "_publish", stopped)
-        with pytest.raises(RuntimeError, match="stopped"):
-            upserts.upsert(_keyed(spark, 50, 120, "b"), table, ["k"], 4, batch_id=1)
-    assert _bag(read_table(spark, table, schema)) == _bag(_keyed(spark, 0, 100, "a"))
+    assert read_table(spark, table, schema, ["k"]).count() == 0
+    upserts.write_batch(_keyed(spark, 0, 100, "b"), table, 0)
+    upserts.write_batch(_keyed(spark, 50, 60, "c"), table, 1)  # stopped midway, then replayed whole
     for _ in range(2):
-        upserts.upsert(_keyed(spark, 50, 120, "b"), table, ["k"], 4, batch_id=1)
-        expected = _keyed(spark, 0, 50, "a").union(_keyed(spark, 50, 120, "b"))
-        assert _bag(read_table(spark, table, schema)) == _bag(expected)
+        upserts.write_batch(_keyed(spark, 50, 120, "a"), table, 1)
+        expected = _keyed(spark, 0, 50, "b").union(_keyed(spark, 50, 120, "a"))
+        assert _bag(read_table(spark, table, schema, ["k"])) == _bag(expected)
 
 
-def test_upsert_keeps_the_bucket_count_of_the_table(spark):
-    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
-    upserts.upsert(_keyed(spark, 0, 100, "a"), table, ["k"], 4, batch_id=0)
-    upserts.upsert(_keyed(spark, 7, 8, "b"), table, ["k"], 8, batch_id=1)
-    rows = read_table(spark, table, _keyed(spark, 0, 1, "a").schema)
-    assert rows.count() == 100 and [r.v for r in rows.where("k = 7").collect()] == ["b"]
+def test_a_compacted_table_goes_on(spark):
+    folder = tempfile.mkdtemp(prefix="upsert-")
+    old, new = os.path.join(folder, "old"), os.path.join(folder, "new")
+    schema = _keyed(spark, 0, 1, "a").schema
+    for batch, value in enumerate("cab"):
+        upserts.write_batch(_keyed(spark, 10 * batch, 50, value), old, batch)
+    upserts.compact(spark, old, new, schema, ["k"])
+    assert spark.read.parquet(new).count() == 50
+    assert _bag(read_table(spark, new, schema, ["k"])) == _bag(read_table(spark, old, schema, ["k"]))
+    upserts.write_batch(_keyed(spark, 0, 50, "d"), new, 3)
+    assert _bag(read_table(spark, new, schema, ["k"])) == _bag(_keyed(spark, 0, 50, "d"))
