@@ -18,7 +18,7 @@ from . import session
 from .functions.columns import date_prefix, text_timestamp
 from .operators import macros, quality
 from .operators.history import scd2_history
-from .plans import build, engagement, incremental, packages, quality_marts, reports, staging
+from .plans import audience, build, engagement, incremental, listing, packages, quality_marts, reports, staging
 from .plans.models import Models
 from .sources import sinks
 from .sources.catalog import catalog_table, register_sources
@@ -255,6 +255,15 @@ def compare_builds(spark: SparkSession, root: str,
     return engagement.impression_build_changes(log, before)
 
 
+def compare_build_columns(spark: SparkSession, root: str, before: dt.date = PREVIOUS_BUILD_BEFORE) -> DataFrame:
+    """Which daily KPIs changed between a build over the activity logged before ``before`` and one over all of it.
+
+    (``quality.compare_columns`` compares two stored builds of any table.)"""
+    now = Models(spark, root)
+    earlier = Models(spark, root, overrides=incremental.rows_between(now.raw, None, before))
+    return quality.compare_columns(earlier.fct_event_daily, now.fct_event_daily, incremental.KEYS, ["updated_at"])
+
+
 # Helpers applied to source tables ---------------------------------------------------------
 
 def cents_to_dollars(spark: SparkSession, root: str) -> DataFrame:
@@ -376,6 +385,46 @@ def campaign_report(spark: SparkSession, schema: str = "campaign_marts") -> Data
         "boost_packages", "package_flights", "event_impressions", "event_clicks")))
 
 
+def revenue_recognition(spark: SparkSession, root: str) -> DataFrame:
+    """Each package's price booked by month over the days its events are promoted."""
+    m = Models(spark, root, with_artists=True)
+    live = packages.live_packages(m.stg_alacarte_promoter_packages, m.stg_alacarte_artists_packages)
+    links = packages.live_links(live, m.stg_alacarte_promoter_events, m.stg_alacarte_artists_events)
+    return packages.revenue_recognition(links, m.stg_events_batch_v2, m.stg_venues_batch, m.venue_tiers)
+
+
+# Fans and events over time -------------------------------------------------------------------
+
+def rolling_event_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Exact fans and impressions of every promoted event in the last 7 and 28 days, for every day."""
+    return audience.rolling_event_reach(Models(spark, root).fct_event_impression)
+
+
+def exposure_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Click rate by how many times the fan had seen the promoted event."""
+    m = Models(spark, root)
+    return audience.exposure_frequency(m.fct_event_impression, m.attributed_clicks)
+
+
+def fan_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every fan's visits, with what the fan saw, clicked and answered in each."""
+    m = Models(spark, root)
+    return audience.fan_sessions(m.fact_impressions, m.dim_featured_events_ticket_clicks, m.stg_featured_events_rsvps)
+
+
+def boost_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket clicks and RSVPs a day during each boost, against the days before it."""
+    m = Models(spark, root)
+    return audience.boost_lift(m.stg_featured_events, m.dim_featured_events_ticket_clicks, m.dim_featured_events_rsvps)
+
+
+def event_listing_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """When each event was listed as upcoming, moved and taken off, from the daily event feed.
+
+    With a ``folder`` that holds the history already, only later folder dates are loaded."""
+    return listing.load_feed(read_source(spark, root, "event_feed"), folder or session.work_dir(spark, "event_listing"))
+
+
 # Build and data tests --------------------------------------------------------------------
 
 def _warehouse(spark: SparkSession) -> str:

@@ -189,6 +189,31 @@ def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
         *cols, F.abs("_delta").alias("copies"))
 
 
+def compare_columns(old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+    """What changed between two builds of a table, column by column, in one join and one pass.
+
+    Rows match on ``keys``, NULLs compare equal, and a key may stand for one row of each build only.
+    Each row of the result holds one other column, whether it changed or not: ``equal_rows`` and
+    ``changed_rows`` among matched rows.  ``only_old`` and ``only_new`` count keys without a match and
+    are the same throughout.
+    """
+    columns = [c for c in old.columns if c not in keys and c not in ignore]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"{name}_{i}") for i, k in enumerate(keys)], F.struct(*columns).alias(name))
+
+    same_key = [F.col(f"_old_{i}").eqNullSafe(F.col(f"_new_{i}")) for i in range(len(keys))]
+    both = side(old, "_old").join(side(new, "_new"), same_key, "full")
+    matched = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    equal = [F.col("_old").getField(c).eqNullSafe(F.col("_new").getField(c)) for c in columns]
+    counts = both.agg(F.count_if(matched).alias("_matched"), F.count_if(F.col("_new").isNull()).alias("only_old"),
+                      F.count_if(F.col("_old").isNull()).alias("only_new"),
+                      *[F.count_if(matched & e).alias(f"_equal_{i}") for i, e in enumerate(equal)])
+    rows = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_equal_{i}").alias("equal_rows"),
+                                       (F.col("_matched") - F.col(f"_equal_{i}")).alias("changed_rows")) for i, c in enumerate(columns)]))
+    return counts.select(rows, "only_old", "only_new")
+
+
 def orphan_rows(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL value has no parent row."""
     keys = parent.select(F.col(key).alias("_parent_key"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import calendar_date_as_written, int_via_text, strict_cast, surrogate_key
-from ..operators.core import live_rows, stack
+from ..operators.core import allocate, band_lookup, live_rows, stack
 from ..operators.ordered import merge_ranges
 
 PACKAGE = ["purchaser_type", "package_id"]
@@ -29,24 +29,52 @@ def live_packages(promoter_packages: DataFrame, artist_packages: DataFrame) -> D
         *PACKAGE, surrogate_key("purchaser_type", "source_id").alias("promoter_id"), "spend")
 
 
-def package_flights(packages: DataFrame, promoter_links: DataFrame, artist_links: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Live links of live packages, with a row per flight.
-
-    A flight lasts from the day the link starts (promoters) or was activated (artists) to the day written
-    in the catalogue, once per catalogue row of the event.  Events without one have a NULL end.
-    """
+def live_links(packages: DataFrame, promoter_links: DataFrame, artist_links: DataFrame) -> DataFrame:
+    """Undeleted links of ``packages`` to events, with the day each starts (promoters) or was activated (artists)."""
     promoter = live_rows(promoter_links, "deleted").select(
         F.lit("promoter").alias("purchaser_type"), F.col("package_id").cast("int").alias("package_id"),
         int_via_text("event_id").alias("event_id"), F.col("start_date").cast("date").alias("flight_start"))
     artist = live_rows(artist_links, "deleted").select(
         F.lit("artist").alias("purchaser_type"), F.col("package_id").cast("int").alias("package_id"),
         F.col("event_id").cast("int").alias("event_id"), F.col("activated_at").cast("date").alias("flight_start"))
+    return stack([promoter, artist]).join(packages, PACKAGE)
+
+
+def package_flights(packages: DataFrame, promoter_links: DataFrame, artist_links: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Live links of live packages, with a row per flight.
+
+    A flight lasts from the day the link starts to the day written in the catalogue, once per catalogue row
+    of the event.  Events without one have a NULL end.
+    """
     ends = catalogue.select(F.col("artist_event_int_id").alias("_event"), calendar_date_as_written("starts_at").alias("flight_end")).distinct()
-    links = stack([promoter, artist]).join(packages.select(*PACKAGE, "promoter_id"), PACKAGE)
+    links = live_links(packages, promoter_links, artist_links)
     return links.join(ends, F.col("event_id") == F.col("_event"), "left").select(
         *PACKAGE, "promoter_id", "event_id", "flight_start", "flight_end")
 
 
+def revenue_recognition(links: DataFrame, catalogue: DataFrame, venues: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each package's price by calendar month, earned evenly over the days that its events are promoted.
+
+    The price is split over the package's links and their catalogue rows by the tier price of the venue,
+    and each part over its days, from the link's start to the event.  Without a start, a part is earned on
+    the day of the event; if the event came before the start, on the start.  A part without a tier has no
+    revenue, which leaves the sums of others as they are.
+    """
+    places = venues.select(int_via_text("venue_id").alias("_venue"), "capacity")
+    dated = catalogue.select(F.col("artist_event_int_id").alias("_event"), int_via_text("venue_id").alias("_at"),
+                             calendar_date_as_written("starts_at").alias("_end")).join(places, F.col("_at") == F.col("_venue"), "left")
+    priced = band_lookup(dated, F.coalesce("capacity", F.lit(0)), tiers, "venue_capacity_min", "venue_capacity_max", ["tier_price"])
+    parts = links.join(priced, F.col("event_id") == F.col("_event")).withColumn("_package", F.struct(*PACKAGE))
+    split = allocate(parts, "_package", "tier_price", "spend", "_share", "_revenue")
+    first = F.coalesce("flight_start", "_end")
+    spread = split.select(*PACKAGE, "_revenue", first.alias("_first"), F.greatest(first, "_end").alias("_last"))
+    months = F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH"))
+    by_month = spread.withColumn("month", F.explode(months))
+    days = F.datediff(F.least("_last", F.last_day("month")), F.greatest("_first", "month")) + 1
+    return by_month.groupBy(*PACKAGE, "month").agg(
+        F.sum(F.col("_revenue") * days / (F.datediff("_last", "_first") + 1)).alias("revenue"))
+
+
 def activity_in_flights(flights: DataFrame, owner: list[str], impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Impressions and clicks per ``owner`` (a package or purchaser) on days that one of its flights holds."""
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")

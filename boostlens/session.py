@@ -90,6 +90,13 @@ def create_file(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(hpath, False).close()
 
 
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match a pattern; none if nothing does."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [f.getPath().toString() for f in found or []]
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files in a folder; none if it does not exist."""
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*")
