@@ -24,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
 STEPS_PER_PASS, PASSES = 8, 8
 ROUNDING_STEPS = 4
+MOST_OPEN = 1e-6
 ROWS_PER_TASK = 65536
 
 WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -76,7 +77,10 @@ def _newton_step(cells: DataFrame, limit: int) -> DataFrame:
 
 
 def tilted_rates(cells: DataFrame, limit: int = MAX_COPIES) -> DataFrame:
-    """Adds ``rate`` to ``source, size, docs, source_size, target``."""
+    """Adds ``rate`` to ``source, size, docs, source_size, target``.
+
+    Raises an error if the rates of a source don't come to its target.
+    """
     source = Window.partitionBy("source")
     mean = F.col("source_size") / F.sum("docs").over(source)
     cells = cells.withColumn("relative", F.col("size") / mean)
@@ -87,9 +91,12 @@ def tilted_rates(cells: DataFrame, limit: int = MAX_COPIES) -> DataFrame:
             cells = _newton_step(cells, limit)
         cells = stored(cells, "mixing_duals")
         open_gap = F.when(F.col("target") < limit * F.col("source_size"), F.abs("gap") / F.col("target"))
-        if (cells.agg(F.max(open_gap)).first()[0] or 0) < 1e-9:
+        worst = cells.agg(F.max(open_gap)).first()[0] or 0
+        if worst < 1e-9:
             break
         cells = cells.drop("gap")
+    if worst > MOST_OPEN:
+        raise ArithmeticError(f"a source is still {worst:.2g} of its target away from it")
     return cells.withColumn("tilt", F.round("tilt", 9)).withColumn("rate", _rate(limit)).select(
         "source", "size", "docs", "source_size", "target", "rate")
 

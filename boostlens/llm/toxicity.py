@@ -21,7 +21,6 @@ from .common import bind
 WORDS = r"\p{L}+"
 STEM = 5
 SAMPLE_ROWS = 20_000
-MAX_WORDS = 512
 REJECT_FROM = 0.5
 MIN_TEXTS = 3
 MIN_CHI_SQUARE = 15
@@ -107,14 +106,14 @@ def split_toxic(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, featur
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 label: str = "toxic", sample_rows: int = SAMPLE_ROWS, max_words: int = MAX_WORDS) -> SeverityModel:
+                 label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> SeverityModel:
     """A severity model from labelled texts.
 
     ``label`` holds grades from 0 (clean) up.  If it only has 0 and 1, toxic texts are split
     into two grades.  At most ``sample_rows`` labelled texts, chosen by a hash of their keys,
     are used; equal texts count once.  Features are the words whose use differs between clean
-    and toxic texts by more than chance, ``max_words`` at most.  Without toxic or clean labels, or
-    without such words, the model finds nothing toxic.
+    and toxic texts by more than chance.  Without toxic or clean labels, or without such words, the
+    model finds nothing toxic.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
               .select(F.col(key).alias("_key"), F.col(label).cast("int").alias("grade")).distinct()
@@ -133,7 +132,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
              .agg(F.count(F.lit(1)).alias("texts"), (toxic / texts[True] - clean / texts[False]).alias("excess"))
              .withColumn("chi_square", F.try_divide(F.col("excess") ** 2, chance))
              .where((F.col("texts") >= MIN_TEXTS) & (F.col("chi_square") >= MIN_CHI_SQUARE))
-             .orderBy(F.col("chi_square").desc(), "word").limit(max_words))
+             .orderBy(F.col("chi_square").desc(), "word"))
     vocabulary = tuple(r.word for r in words.collect())
     if not vocabulary:
         sample.unpersist()
@@ -160,6 +159,9 @@ def drop_toxic(df: DataFrame, model: SeverityModel, text: str = "text", reject_f
 def score_severity(df: DataFrame, model: SeverityModel, text: str = "text", reject_from: float = REJECT_FROM) -> DataFrame:
     """Adds ``severity`` (expected grade), ``toxic_chance`` and ``toxic``.
 
+    Severity is only as fine as the labels: where they tell no more than toxic from clean, the highest
+    grade stands for texts with many telling words, not for a judgement of how bad they are.
+
     A text is toxic if the chance of any grade above 0 is at least ``reject_from``.  Columns of
     the same names in ``df`` are replaced.  Null and empty texts are scored as texts without known
     words.  An empty table gives no rows.
