@@ -8,6 +8,7 @@ must always be replaced by the same value.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..sources.sinks import stored
-from .common import bind
 
 WINDOW = 5
 MIN_COVERED = 0.8
 MIN_PLAIN_WORDS = 2
 MAX_BROADCAST_WINDOWS = 1_000_000
 
+# What a word may stand for, in the lowest bits of its number.
+NAME, NUMBER, UNIT, GUESS = 1, 2, 3, 4
+KIND_BITS = 7
+
 NAME_MARK = "\u0001"
 MAX_WORD = 2**31 - 1
-INSIDE_SENTENCE = r"(?<=[\p{L}\p{N},;]\s)(?=\p{Lu})"
+INSIDE_SENTENCE = r"(?=\p{Lu})(?<=[\p{L}\p{N},;]\s)"
 TOKEN = NAME_MARK + r"?\p{L}[\p{L}\p{M}'’-]*|\p{N}+(?:[.,]\p{N}+)*|[%$€£°]"
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds "
          "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week "
@@ -38,62 +42,69 @@ COMMON_WORDS = ("a about after all also although an and another any are as at be
 
 
 def template_words(text: Column) -> Column:
-    """A text's words, each with the ``slot`` it takes in a template and a ``guess``.
+    """A text's words as numbers: the hash of the word, with what it may stand for in the lowest bits.
 
-    Slots are placeholders; words that stand for themselves have none.  A capitalised word inside a
-    sentence is a name, unless it is a common word like "How".  At the start of a sentence, and of the
-    text, it may be either, so a name is only its guess.
+    These are ``NAME``, ``NUMBER`` or ``UNIT``, or none for a word that stands for itself.  A capitalised
+    word inside a sentence is a name, unless it is a common word like "How".  At the start of a sentence,
+    and of the text, it may be either, so ``GUESS`` is set as well.
     """
     tokens = F.regexp_extract_all(F.regexp_replace(text, INSIDE_SENTENCE, NAME_MARK), F.lit(TOKEN), 0)
 
     def word(token: Column, at: Column) -> Column:
         code, plain = F.ascii(token), F.lower(token)
         named = code == ord(NAME_MARK)
-        own = F.when(named, F.substring(plain, 2, MAX_WORD)).otherwise(plain)
         digit = code.between(48, 57) | ((code > 127) & token.rlike(r"^\p{N}"))
-        capital = code.between(65, 90) | ((code > 127) & token.rlike(r"^\p{Lu}")) | ((at == 0) & ~digit & (code > 64))
-        return F.struct(
-            own.alias("word"),
-            F.when(named, F.when(~own.isin(COMMON_WORDS), F.lit("<name>"))).when(digit, F.lit("<number>"))
-            .when(plain.isin(UNITS), F.lit("<unit>")).alias("slot"),
-            F.when(capital & ~plain.isin(COMMON_WORDS), F.lit("<name>")).alias("guess"))
+        capital = code.between(65, 90) | ((at == 0) & (code > 64)) | ((code > 127) & token.rlike(r"^\p{Lu}"))
+        unit = F.when(plain.isin(UNITS), UNIT).otherwise(0)
+        kind = (F.when(named, F.when(plain.isin([NAME_MARK + w for w in COMMON_WORDS]), 0).otherwise(NAME)).when(digit, NUMBER)
+                .when(capital, F.when(plain.isin(COMMON_WORDS), unit).otherwise(unit + GUESS)).otherwise(unit))
+        own = F.when(named, F.substring(plain, 2, MAX_WORD)).otherwise(plain)
+        return F.xxhash64(own).bitwiseAND(~KIND_BITS).bitwiseOR(kind.cast("long"))
 
     return F.transform(tokens, word)
 
 
 def template_windows(df: DataFrame, text: str, short: Sequence[int]) -> DataFrame:
-    """Adds a row for every window of each text: ``place``, ``reading``, ``hash``, and ``w``, its words.
+    """Adds a row for every window of each text: ``place``, ``reading``, ``hash``, and its words ``w0`` to ``w4``.
 
     A window is a run of five template words.  Windows with guesses are read twice: reading 0 without and
     reading 1 with them.  Windows with under two plain words say little as templates, so their own words
     are hashed instead.  Runs of the lengths in ``short`` come as further readings, hashed by their own words.
     """
-    runs = bind(template_words(F.col(text)), lambda words: F.arrays_zip(
-        *(F.slice(words, i + 1, F.greatest(F.size(words), F.lit(1))) for i in range(WINDOW))))
-    windows = df.select("*", F.posexplode(runs).alias("place", "w"))
-    words = [F.col(f"w.{i}") for i in range(WINDOW)]
-    whole = words[-1]["word"].isNotNull()
-    guessed = whole & F.coalesce(*(w["guess"] for w in words)).isNotNull()
-    readings = [F.when(whole, 0), F.when(guessed, 1), *(F.when(words[n - 1]["word"].isNotNull(), n + 1) for n in short)]
-    read = windows.withColumn("reading", F.explode(F.array(*readings))).where(F.col("reading").isNotNull())
+    runs = df.withColumn("_words", template_words(F.col(text))).select("*", F.posexplode_outer("_words").alias("place", "w0"))
+    windows = runs.where(F.col("w0").isNotNull()).select(
+        "*", *(F.get("_words", F.col("place") + i).alias(f"w{i}") for i in range(1, WINDOW))).drop("_words")
+    words = [F.col(f"w{i}") for i in range(WINDOW)]
+    guessed = functools.reduce(Column.bitwiseOR, words).bitwiseAND(GUESS) != 0
+    own = [n + 1 for n in short]
+    readings = F.when(guessed, F.array(*map(F.lit, [0, 1, *own]))).when(words[-1].isNotNull(), F.array(*map(F.lit, [0, *own])))
+    for n in reversed(range(1, WINDOW)):
+        readings = readings.when(words[n - 1].isNotNull(), F.array(*(F.lit(r) for r in own if r <= n + 1)).cast("array<int>"))
+    read = windows.withColumn("reading", F.explode(readings))
 
     slots = [slot(w, F.col("reading")) for w in words]
-    placeholders = sum((s.isNotNull().cast("int") for s in slots), F.lit(0))
+    placeholders = sum(((s != 0).cast("int") for s in slots), F.lit(0))
+    plain = [own_word(w) for w in words]
     hashed = F.when(placeholders <= WINDOW - MIN_PLAIN_WORDS, F.xxhash64(
-        *(F.coalesce(s, w["word"]) for s, w in zip(slots, words, strict=True)))).otherwise(F.xxhash64(*(w["word"] for w in words)))
+        *(F.when(s != 0, s).otherwise(w) for s, w in zip(slots, plain, strict=True)))).otherwise(F.xxhash64(*plain))
     for n in short:
-        hashed = F.when(F.col("reading") == n + 1, F.xxhash64(F.lit(n), *(w["word"] for w in words[:n]))).otherwise(hashed)
+        hashed = F.when(F.col("reading") == n + 1, F.xxhash64(F.lit(n), *plain[:n])).otherwise(hashed)
     return read.withColumn("hash", hashed)
 
 
+def own_word(word: Column) -> Column:
+    return word.bitwiseAND(~KIND_BITS)
+
+
 def slot(word: Column, reading: Column) -> Column:
-    return F.when((reading == 1) & word["guess"].isNotNull(), word["guess"]).otherwise(word["slot"])
+    """The placeholder a word takes in a reading, 0 for none."""
+    return F.when((reading == 1) & (word.bitwiseAND(GUESS) != 0), F.lit(NAME).cast("long")).otherwise(word.bitwiseAND(KIND_BITS - GUESS))
 
 
-def placeholder_values(words: Column, reading: Column) -> Column:
+def placeholder_values(reading: Column) -> Column:
     """The words behind the placeholders of a window, null for plain words."""
-    each = [words[str(i)] for i in range(WINDOW)]
-    return F.array(*(F.when((reading <= 1) & slot(w, reading).isNotNull(), w["word"]) for w in each))
+    words = [F.col(f"w{i}") for i in range(WINDOW)]
+    return F.array(*(F.when((reading <= 1) & (slot(w, reading) != 0), own_word(w)) for w in words))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -116,7 +127,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         windows.withColumn("size", size).where((F.col("length") == WINDOW) | (F.col("length") == F.col("size")))
         .withColumn("item_windows", F.count(F.when(F.col("reading") != 1, 1)).over(Window.partitionBy("item")))
         .select("hash", "item", "item_windows", "length", F.col("place").alias("item_place"), (F.col("reading") == 1).alias("item_guessed"),
-                placeholder_values(F.col("w"), F.col("reading")).alias("item_values")), "benchmark_windows")
+                placeholder_values(F.col("reading")).alias("item_values")), "benchmark_windows")
     counts = dict(items.groupBy("length").count().collect())
     if sum(counts.values()) <= MAX_BROADCAST_WINDOWS:
         items = F.broadcast(items)
@@ -125,8 +136,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     passage = ["_key", "text_hash", "item", "item_windows"]
     # A guessed name may turn out to be replaced inconsistently; the sure windows also count without it.
     with_guesses = F.when((F.col("reading") == 1) | F.col("item_guessed"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
-    found = hits.select(*passage, "item_place", (F.col("place") - F.col("item_place")).alias("shift"), F.explode(with_guesses).alias("guesses"),
-                        F.arrays_zip("item_values", placeholder_values(F.col("w"), F.col("reading")).alias("values")).alias("pairs")).groupBy(
+    found = hits.withColumn("values", placeholder_values(F.col("reading"))).select(
+        *passage, "item_place", (F.col("place") - F.col("item_place")).alias("shift"), F.explode(with_guesses).alias("guesses"),
+                        F.arrays_zip("item_values", "values").alias("pairs")).groupBy(
         *passage, "guesses", "shift").agg(F.collect_set("item_place").alias("places"), F.collect_set("pairs").alias("pairs"))
     pairs = F.array_distinct(F.filter(F.flatten("pairs"), lambda p: p["item_values"].isNotNull() & p["values"].isNotNull()))
     consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_values"])))
