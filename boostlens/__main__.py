@@ -61,12 +61,14 @@ def main(argv: list[str] | None = None) -> int:
         build.nightly_mart_build(spark, args.root, args.out, args.as_of)
         return 0
     if args.command == "test":
+        counted = {}
         if args.marts:
             folder = build.latest_marts(spark, args.marts)
             marts = {name: spark.read.parquet(f"{folder}/{name}") for name in build.MARTS}
         else:
-            marts = build.build_marts(spark, Models(spark, args.root), f"{args.out}/marts")
-        report = quality_marts.run_tests(spark, marts, failures_path=f"{args.out}/failures")
+            marts = build.build_marts(spark, Models(spark, args.root), f"{args.out}/marts",
+                                      rules=quality_marts.ALL_RULES, failures=counted)
+        report = quality_marts.run_tests(spark, marts, failures_path=f"{args.out}/failures", known=counted)
         report.show(len(quality_marts.ALL_RULES), truncate=False)
         try:
             assert_quality(report)

@@ -8,11 +8,11 @@ the violation rows are materialised only for rules that fail.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import wall_clock
@@ -84,14 +84,30 @@ class Rule:
         return f"{self.test}__{self.model}__{self.column}"
 
 
-def measure(rules: Sequence[Rule], tables: dict[str, DataFrame],
-            parallelism: int = 4) -> list[tuple[Rule, int]]:
+def write_and_count(df: DataFrame, rules: Sequence[Rule], write: Callable[[DataFrame], None]) -> dict[Rule, int]:
+    """Writes a table and counts the failures of its row-wise rules in the same pass.
+
+    Covers not-null and expression rules, which judge each row by itself; the others are left out and
+    need a pass of their own.  ``write`` must run one action on the frame it is given.
+    """
+    counted = [r for r in rules if r.test in ("not_null", "expression")]
+    if not counted:
+        write(df)
+        return {}
+    seen = Observation()
+    write(df.observe(seen, *[r.failure_count().alias(f"_{i}") for i, r in enumerate(counted)]))
+    return {r: int(seen.get[f"_{i}"] or 0) for i, r in enumerate(counted)}
+
+
+def measure(rules: Sequence[Rule], tables: dict[str, DataFrame], parallelism: int = 4,
+            known: Mapping[Rule, int] | None = None) -> list[tuple[Rule, int]]:
     """Failure counts of all rules: one aggregate pass per model for row-wise rules and
     one grouped pass per uniqueness rule, run concurrently from driver threads.  Only
-    the counts reach the driver."""
-    counts: dict[Rule, int] = {}
+    the counts reach the driver.  Rules in ``known`` were counted before and cost no pass."""
+    counts = dict(known or {})
     by_model: dict[str, list[Rule]] = {}
-    for r in rules:
+    todo = [r for r in rules if r not in counts]
+    for r in todo:
         if r.test != "unique":
             by_model.setdefault(r.model, []).append(r)
 
@@ -106,7 +122,7 @@ def measure(rules: Sequence[Rule], tables: dict[str, DataFrame],
             counts[r] = int(row[f"_{i}"] or 0)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        tasks = [pool.submit(unique_count, r) for r in rules if r.test == "unique"]
+        tasks = [pool.submit(unique_count, r) for r in todo if r.test == "unique"]
         tasks += [pool.submit(model_counts, m) for m in by_model]
         for t in tasks:
             t.result()
@@ -114,10 +130,11 @@ def measure(rules: Sequence[Rule], tables: dict[str, DataFrame],
 
 
 def quality_report(spark: SparkSession, rules: Sequence[Rule], tables: dict[str, DataFrame],
-                   failures_path: str | None = None) -> DataFrame:
+                   failures_path: str | None = None, known: Mapping[Rule, int] | None = None) -> DataFrame:
     """Failure count and status per rule; violation rows of failing rules are stored as
-    Parquet under ``failures_path/<test>__<model>__<column>``."""
-    results = measure(rules, tables)
+    Parquet under ``failures_path/<test>__<model>__<column>``.  ``known`` holds counts
+    taken while the tables were written."""
+    results = measure(rules, tables, known=known)
     if failures_path:
         failing = [rule for rule, n in results if n]
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.quality import Rule, write_and_count
 from ..session import create_file, file_names
 from ..sources.sinks import write_table
 from .models import BUILD_ORDER, VIEW_MODELS, Models
@@ -58,19 +60,24 @@ def build_levels(names) -> list[list[str]]:
 
 
 def build_marts(spark: SparkSession, models: Models, out_dir: str,
-                names=None, parallelism: int = 4) -> dict[str, DataFrame]:
+                names=None, parallelism: int = 4, rules: Sequence[Rule] = (),
+                failures: dict[Rule, int] | None = None) -> dict[str, DataFrame]:
     """Writes the tables of ``BUILD_ORDER`` (or only ``names`` and what they are built
     from) under ``out_dir`` and returns them re-read.
 
     Tables of one dependency level are written concurrently from ``parallelism`` driver
-    threads, so small stages of one table do not leave the cluster idle.
+    threads, so small stages of one table do not leave the cluster idle.  Row-wise ``rules``
+    are counted while their table is written, and ``failures`` receives the counts.
     """
     wanted = with_upstream(names) if names is not None else set(BUILD_ORDER)
     built: dict[str, DataFrame] = {}
 
     def write(name: str) -> None:
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_table(getattr(models, name), path)
+        found = write_and_count(getattr(models, name), [r for r in rules if r.model == name],
+                                lambda df: write_table(df, path))
+        if failures is not None:
+            failures.update(found)
         built[name] = spark.read.parquet(path)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -77,10 +77,10 @@ ALL_RULES = NOT_NULL_RULES + UNIQUE_RULES + ACCEPTED_VALUES_RULES + EXPRESSION_R
 
 
 def run_tests(spark: SparkSession, marts: dict[str, DataFrame], rules=ALL_RULES,
-              failures_path: str | None = None) -> DataFrame:
+              failures_path: str | None = None, known: dict[Rule, int] | None = None) -> DataFrame:
     """Report of the given tests over built marts: test, model, column_name, failures,
-    status."""
-    return quality_report(spark, rules, marts, failures_path)
+    status.  Tests whose failures the build has counted (``known``) scan nothing."""
+    return quality_report(spark, rules, marts, failures_path, known)
 
 
 def relationship_orphans(promoter_links: DataFrame, promoter_packages: DataFrame,

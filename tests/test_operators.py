@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from boostlens.operators.core import allocate, quantile_buckets, sequence_ids
 from boostlens.operators.history import scd2_history
 from boostlens.operators.macros import cents_to_dollars, union_tables
-from boostlens.operators.quality import compare_tables
+from boostlens.operators.quality import Rule, compare_tables, measure, write_and_count
+from boostlens.plans import build
+from boostlens.plans.models import Models
+from boostlens.plans.quality_marts import ALL_RULES
+
+from .conftest import data_dir
 
 keys = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)),
                           st.one_of(st.none(), st.integers(0, 3))), max_size=60)
@@ -103,7 +108,6 @@ def test_helper_jobs_over_whole_tables(spark):
     from boostlens import jobs
     from boostlens.plans.models import Models
 
-    from .conftest import data_dir
     root = data_dir("sf0.01")
     m = Models(spark, root)
     prices = {r.id: r.price for r in m.stg_alacarte_promoter_packages.collect()}
@@ -119,3 +123,21 @@ def test_helper_jobs_over_whole_tables(spark):
     assert stacked.count() == sum(p.count() for p in parts)
     assert stacked.columns == ["artist_event_int_id", "ds", "fe_source", "nonce", "user_id",
                                "user_agent"]
+
+
+def test_failures_counted_while_writing(spark, tmp_path):
+    rules = [Rule("not_null", "t", "a"), Rule("expression", "t", "b", predicate="b > 0"), Rule("unique", "t", "a")]
+    rows = spark.createDataFrame([(None, 1), (1, 0), (1, -1), (2, None)], "a int, b int")
+    for name, df in {"rows": rows, "none": rows.where("b > 9")}.items():
+        path = str(tmp_path / name)
+        found = write_and_count(df, rules, lambda frame, path=path: frame.write.parquet(path))
+        written = spark.read.parquet(path)
+        assert found == dict(measure(rules[:2], {"t": written}))
+        assert measure(rules, {"t": written}, known=found) == measure(rules, {"t": written})
+
+
+def test_build_counts_failures_as_the_report_does(spark, tmp_path):
+    failures = {}
+    marts = build.build_marts(spark, Models(spark, data_dir("sf0.001")), str(tmp_path), names=["dim_featured_events_ticket_clicks", "dim_event_impression"],
+                              rules=ALL_RULES, failures=failures)
+    assert {r.model for r in failures} == set(marts) and failures == dict(measure(list(failures), marts))
