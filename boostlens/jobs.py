@@ -444,12 +444,13 @@ def _tested(spark: SparkSession, root: str, rules, with_test: bool,
     builds under ``out_dir/marts``; violation rows of failing rules go to
     ``out_dir/failures``."""
     out = out_dir or session.work_dir(spark, "mart_tests")
-    names = {r.model for r in rules}
+    names, counted = {r.model for r in rules}, {}
     if marts_dir:
         marts = {n: spark.read.parquet(f"{marts_dir.rstrip('/')}/{n}") for n in names}
     else:
-        marts = build.build_marts(spark, Models(spark, root), f"{out}/marts", names=names)
-    report = quality_marts.run_tests(spark, marts, rules, failures_path=f"{out}/failures")
+        marts = build.build_marts(spark, Models(spark, root), f"{out}/marts", names=names,
+                                  rules=rules, failures=counted)
+    report = quality_marts.run_tests(spark, marts, rules, failures_path=f"{out}/failures", known=counted)
     cols = ["model", "column_name", "failures", "status"]
     return report.select("test", *cols) if with_test else report.select(*cols)
 
