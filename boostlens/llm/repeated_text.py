@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,10 @@ from ..sources.sinks import stored
 from .common import TILES_LIMIT, in_tiles
 
 LENGTH, ANCHOR = 200, 64
-PART = 1 << 22
+PART, BLOCK_BYTES = 1 << 22, 1 << 16
 SHARD_BYTES, MERGE_BYTES = 1 << 18, 1 << 21
 TILE = 16384
+PLACE_BITS = 21  # of a position in a shard
 END = 255  # does not occur in UTF-8
 
 _random = np.random.default_rng(20240301)
@@ -54,10 +56,16 @@ def anchored_runs(text: bytes, length: int = LENGTH, size: int = ANCHOR) -> tupl
     hashes, firsts, lasts = [], [], []
     for at in range(0, max(0, len(text) - length + 1), PART):
         part = np.frombuffer(text, np.uint8)[at:at + PART + length - 1]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[part] * _powers("up", len(part)))])
-        hashed = (sums[size:] - sums[:-size]) * _powers("down", len(part) - size + 1)
-        hashed = (hashed ^ (hashed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-        lowest = (hashed & ~np.uint64(2 * PART - 1)) | np.arange(len(hashed), dtype=np.uint64)
+        values = BYTE_VALUES.take(part, mode="clip")
+        values *= _powers("up", len(part))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(values, out=sums[1:])
+        hashed = sums[size:] - sums[:-size]
+        hashed *= _powers("down", len(hashed))
+        hashed ^= hashed >> np.uint64(31)
+        hashed *= np.uint64(0xD6E8FEB86659FD93)
+        lowest = hashed & ~np.uint64(2 * PART - 1)
+        lowest |= np.arange(len(hashed), dtype=np.uint64)
         width, wanted = 1, length - size + 1
         while 2 * width <= wanted:
             lowest = np.minimum(lowest[:-width], lowest[width:])
@@ -73,161 +81,185 @@ def anchored_runs(text: bytes, length: int = LENGTH, size: int = ANCHOR) -> tupl
     return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(lasts)
 
 
-def transform_shard(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's suffix order, the two characters before each suffix, and the row of the suffix
-    that starts with them."""
+def transform_shard(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's suffixes in order of their first 200 characters, and a number for each position that
+    only suffixes with the same 200 characters share.
+
+    Each round compares twice as many characters, and only sorts suffixes that were equal so far.  A
+    sorted number holds what is compared and, in its last 21 bits, the position.
+    """
     n = len(text)
-    padded = np.concatenate([text, np.full(8, END, np.uint8)]).astype(np.uint64)
-    key, depth = np.zeros(n, np.uint64), 8
-    for i in range(8):
-        key = (key << np.uint64(8)) | padded[i:i + n]
+    if n >> PLACE_BITS:
+        raise ValueError(f"a shard of {n} bytes is too long")
+    padded = np.concatenate([text, np.full(8, END, np.uint8)])
+    depth = 5
+    keys = (np.ndarray(n, ">u8", padded, strides=(1,)).astype(np.uint64) >> np.uint64(24)).astype(np.int64)
+    equal = places = np.arange(n)
+    order, rank = np.empty(n, np.int64), np.empty(n, np.int64)
     while True:
-        order = np.argsort(key)
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[False], np.diff(key[order]) != 0]))
-        if depth >= LENGTH:
-            break
-        later = np.zeros(n, np.uint64)
-        later[:max(0, n - depth)] = rank[depth:] + np.uint64(1)
-        key = (rank << np.uint64(32)) | later
-        depth *= 2
-    row = np.empty(n, np.int64)
-    row[order] = np.arange(n)
-    before = (text[order - 2].astype(np.uint16) << 8) | text[order - 1]
-    return order, before, row[order - 2]
+        keys = (keys << PLACE_BITS) | equal
+        keys.sort()
+        equal = keys & ((1 << PLACE_BITS) - 1)
+        order[places] = equal
+        keys >>= PLACE_BITS
+        new = np.ones(len(keys) + 1, bool)
+        np.not_equal(keys[1:], keys[:-1], out=new[1:-1])
+        rank[equal] = np.maximum.accumulate(places * new[:-1])
+        together = ~(new[:-1] & new[1:])
+        places, equal = places[together], equal[together]
+        if depth == LENGTH or not len(equal):
+            return order.astype(np.int32), rank.astype(np.int32)
+        step = min(depth, LENGTH - depth)
+        later = equal + step
+        keys = (rank[equal] << PLACE_BITS) | np.where(later < n, rank[np.minimum(later, n - 1)] + 1, 0)
+        depth += step
 
 
 def repeated_starts(shards: list[np.ndarray], starts: list[np.ndarray]) -> list[np.ndarray]:
     """Which of the given starts in each shard begin a 200-byte string that starts elsewhere too.
 
-    The shards' transforms are merged.  Rows begin behind the last character of each string, in one
-    interval, and each round splits intervals by the two characters before.  Rows that end up alone
-    in an interval are settled and left out of later rounds.
+    The order of a shard's suffixes tells which strings it repeats itself.  One row for each different
+    string then goes into the merge of the shards' transforms.  Rows begin behind the last character
+    of each string, in one interval, and each round splits intervals by the two characters before.
+    Intervals with rows of a single shard are settled and left out of later rounds.
     """
-    orders, befores, rows_before, rows, offset = [], [], [], [], 0
+    orders, ranks, repeated, befores, rows_before, rows, offset = [], [], [], [], [], [], 0
     for text, begin in zip(shards, starts, strict=True):
-        order, before, previous = transform_shard(text)
+        order, rank = transform_shard(text)
         row = np.empty(len(text), np.int64)
         row[order] = np.arange(len(text))
-        rows.append(row[begin + LENGTH] + offset)
+        string = rank[begin]
+        one = np.zeros(len(text), np.int64)
+        one[string] = begin
+        rows.append(row[begin[one[string] == begin] + LENGTH] + offset)
+        repeated.append(np.bincount(string, minlength=len(text)) > 1)
         orders.append(order)
-        befores.append(before)
-        rows_before.append(previous + offset)
+        ranks.append(rank)
+        befores.append(((np.roll(text, 2).astype(np.uint16) << 8) | np.roll(text, 1))[order])
+        rows_before.append((row[order - 2] + offset).astype(np.int32))
         offset += len(text)
     before, previous, merged = np.concatenate(befores), np.concatenate(rows_before), np.concatenate(rows)
-    interval = np.zeros(len(merged), np.int32)
+    shard, interval = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows]), np.zeros(len(merged), np.int32)
     for _ in range(LENGTH // 2):
         characters = before[merged]
         dealt = np.argsort(characters, kind="stable")
-        characters, interval, merged = characters[dealt], interval[dealt], previous[merged[dealt]]
+        characters, interval, merged, shard = characters[dealt], interval[dealt], previous[merged[dealt]], shard[dealt]
         new = np.ones(len(merged) + 1, bool)
         new[1:-1] = (characters[1:] != characters[:-1]) | (interval[1:] != interval[:-1])
-        together = ~(new[:-1] & new[1:])
-        interval = np.cumsum(new[:-1], dtype=np.int32)[together]
-        merged = merged[together]
+        edges = np.flatnonzero(new)
+        sizes = np.diff(edges)
+        # Rows of an interval stay in the order of their shards.
+        several = shard[edges[:-1]] != shard[edges[1:] - 1]
+        together = np.repeat(several, sizes)
+        interval = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[together]
+        merged, shard = merged[together], shard[together]
         if not len(merged):
             break
     ends = np.cumsum([0, *map(len, shards)])
-    merged.sort()
-    cuts = np.searchsorted(merged, ends)
-    return [np.sort(order[merged[a:b] - end]) for order, end, a, b in zip(orders, ends, cuts[:-1], cuts[1:], strict=False)]
+    for i, (order, rank) in enumerate(zip(orders, ranks, strict=True)):
+        repeated[i][rank[order[merged[shard == i] - ends[i]]]] = True
+    return [begin[again[rank[begin]]] for begin, again, rank in zip(starts, repeated, ranks, strict=True)]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def anchored_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of several texts at once: each run's text, anchor, and first and last start in that text."""
+    begins = np.cumsum([0, *map(len, texts)])
+    anchor, first, last = anchored_runs(b"".join(texts))
+    # Strings that cross from one text into the next are left out.  They are too many for a run to span them all.
+    text = np.searchsorted(begins, last, "right") - 1
+    first, last = np.maximum(first - begins[text], 0), np.minimum(last, begins[text + 1] - LENGTH) - begins[text]
+    inside = first <= last
+    return text[inside], anchor[inside], first[inside], last[inside]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows with about as much text as the processor's cache can hold, and their texts."""
     for batch in batches:
-        texts, anchors, times = [], [], []
-        for digest, text in zip(batch["digest"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            found, n = np.unique(anchored_runs(text)[0], return_counts=True)
-            texts += [digest] * len(found)
-            anchors.append(found)
-            times.append(n)
-        if texts:
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(np.concatenate(anchors)),
-                                              pa.array(np.concatenate(times))], ["digest", "anchor", "times"])
+        texts = batch["text"].to_pylist()
+        begins = np.cumsum([0, *map(len, texts)])
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(begins, begins[at] + BLOCK_BYTES, "right")) - 1)
+            yield batch.slice(at, end - at), texts[at:end]
+            at = end
 
 
-def _shared_runs(text: bytes, anchors: list[int]) -> Iterator[tuple[int, int, bytes]]:
-    """Anchor, start and bytes of every run whose anchor occurs again."""
-    found, first, last = anchored_runs(text)
-    for i in np.flatnonzero(np.isin(found, np.array(anchors, np.int64))).tolist():
-        yield int(found[i]), int(first[i]), text[first[i]:last[i] + LENGTH]
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, texts in _blocks(batches):
+        text, anchor, _, _ = anchored_texts(texts)
+        order = np.lexsort((anchor, text))
+        text, anchor = text[order], anchor[order]
+        new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])]))
+        yield pa.RecordBatch.from_arrays([block["digest"].take(pa.array(text[new])), pa.array(anchor[new]),
+                                          pa.array(np.diff(new, append=len(text)))], ["digest", "anchor", "times"])
+
+
+def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[bytes]]]:
+    """Every run whose anchor occurs again: its text's row, repeated for each run, its anchor, start and bytes."""
+    for block, texts in _blocks(batches):
+        text, anchor, first, last = anchored_texts(texts)
+        # An anchor that occurs again is listed with every text that has it.
+        shared = np.isin(anchor, block["anchors"].flatten().to_numpy())
+        text, anchor, first, last = text[shared], anchor[shared], first[shared], last[shared]
+        pieces = [texts[i][a:b] for i, a, b in zip(text.tolist(), first.tolist(), (last + LENGTH).tolist(), strict=True)]
+        yield block.select([c for c in block.schema.names if c not in ("text", "anchors")]).take(pa.array(text)), anchor, first, pieces
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text, anchors, copies in zip(*(batch[c].to_pylist() for c in ("text", "anchors", "copies")), strict=True):
-            rows = [(anchor, piece, copies) for anchor, _, piece in _shared_runs(text, anchors)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.int64()), strict=True)],
-                    ["anchor", "piece", "times"])
-
-
-def _merge(pieces: list[tuple[bytes, int]]) -> Iterator[tuple[bytes, np.ndarray]]:
-    """The digest and repeated starts of each piece.  A piece that occurs twice is repeated whole."""
-    shards, owners, size = [[]], [[]], 0
-    for i, (piece, _) in enumerate(pieces):
-        if size > SHARD_BYTES:
-            shards.append([])
-            owners.append([])
-            size = 0
-        shards[-1].append(piece)
-        owners[-1].append(i)
-        size += len(piece) + 1
-    texts, starts, places = [], [], []
-    for shard in shards:
-        texts.append(np.frombuffer(b"".join(p + b"\xff" for p in shard), np.uint8))
-        places.append(np.cumsum([0, *(len(p) + 1 for p in shard)]))
-        starts.append(np.concatenate([np.arange(at, at + len(p) - LENGTH + 1) for at, p in zip(places[-1][:-1], shard, strict=True)]))
-    for found, place, owner in zip(repeated_starts(texts, starts), places, owners, strict=True):
-        cuts = np.searchsorted(found, place)
-        for i, at, a, b in zip(owner, place[:-1], cuts[:-1], cuts[1:], strict=True):
-            piece, times = pieces[i]
-            repeated = np.arange(len(piece) - LENGTH + 1) if times > 1 else found[a:b] - at
-            if len(repeated):
-                yield hashlib.md5(piece).digest(), repeated
+    for rows, anchor, _, pieces in _shared_runs(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(pieces, pa.binary()), rows["copies"]], ["anchor", "piece", "times"])
+
+
+def _merge(pieces: list[bytes], times: list[int]) -> Iterator[pa.RecordBatch]:
+    """Digest and repeated spans of starts of the pieces.  A piece that occurs twice is repeated whole."""
+    lengths, twice = np.array([len(p) + 1 for p in pieces]), np.array(times) > 1
+    shard = np.cumsum(lengths) // SHARD_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(pieces)]
+    texts, starts, places, owners = [], [], [], []
+    for a, b in pairwise(cuts):
+        texts.append(np.frombuffer(b"\xff".join([*pieces[a:b], b""]), np.uint8))
+        places.append(np.cumsum(lengths[a:b]) - lengths[a:b])
+        counts = lengths[a:b] - LENGTH
+        owners.append(np.repeat(np.arange(b - a), counts))
+        starts.append(np.arange(counts.sum()) + np.repeat(places[-1] - np.cumsum(counts) + counts, counts))
+    for a, b, found, begin, place, owner in zip(cuts[:-1], cuts[1:], repeated_starts(texts, starts), starts, places, owners, strict=True):
+        again = twice[a:b][owner]
+        again[np.searchsorted(begin, found)] = True
+        begin, owner = begin[again], owner[again]
+        if len(begin):
+            # Starts of different pieces are never neighbours.
+            gaps = np.flatnonzero(np.diff(begin) > 1)
+            firsts, lasts = np.concatenate([[0], gaps + 1]), np.concatenate([gaps, [len(begin) - 1]])
+            owner = owner[firsts]
+            digests = pa.array([hashlib.md5(p).digest() for p in pieces[a:b]], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [digests.take(pa.array(owner)), pa.array((begin[firsts] - place[owner]).astype(np.int32)),
+                 pa.array((begin[lasts] - place[owner]).astype(np.int32))], ["piece", "first", "last"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans of pieces.  Neighbouring anchors are merged in one go, up to a size."""
-    def batch_of(pieces):
-        rows = [(digest, *span) for digest, starts in _merge(pieces) for span in _runs(starts)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), pa.int32(), pa.int32()), strict=True)],
-            ["piece", "first", "last"]) if rows else None
-
-    at, waiting, size = None, [], 0
+    at, pieces, counts, size = None, [], [], 0
     for batch in batches:
         for anchor, tiles, piece, times in zip(
                 *(batch[c].to_pylist() for c in ("anchor", "tiles", "piece", "times")), strict=True):
             # Only pieces of one anchor and tile pair need to meet, so a merge may end between groups.  It must
             # end between tile pairs of one anchor: they share pieces, which would match themselves.
             if at and (anchor, tiles) != at and (size > MERGE_BYTES or anchor == at[0]):
-                if found := batch_of(waiting):
-                    yield found
-                waiting, size = [], 0
+                yield from _merge(pieces, counts)
+                pieces, counts, size = [], [], 0
             at = (anchor, tiles)
-            waiting.append((piece, times))
+            pieces.append(piece)
+            counts.append(times)
             size += len(piece)
-    if waiting and (found := batch_of(waiting)):
-        yield found
-
-
-def _runs(starts: np.ndarray) -> list[tuple[int, int]]:
-    """First and last of each run of consecutive numbers."""
-    gaps = np.flatnonzero(np.diff(starts) > 1)
-    return list(zip(starts[np.concatenate([[0], gaps + 1])].tolist(),
-                    starts[np.concatenate([gaps, [len(starts) - 1]])].tolist(), strict=True))
+    if pieces:
+        yield from _merge(pieces, counts)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for digest, text, anchors in zip(*(batch[c].to_pylist() for c in ("digest", "text", "anchors")), strict=True):
-            rows = [(digest, start, hashlib.md5(piece).digest()) for _, start, piece in _shared_runs(text, anchors)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), pa.int64(), pa.binary()), strict=True)],
-                    ["digest", "start", "piece"])
+    for rows, _, first, pieces in _shared_runs(batches):
+        digests = pa.array([hashlib.md5(piece).digest() for piece in pieces], pa.binary())
+        yield pa.RecordBatch.from_arrays([rows["digest"], pa.array(first), digests], ["digest", "start", "piece"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

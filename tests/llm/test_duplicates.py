@@ -12,7 +12,15 @@ import pytest
 from boostlens.llm import repeated_text
 from boostlens.llm.exact_index import mark_duplicates, split_directory
 from boostlens.llm.jaccard_join import keep_one_of_each, similar_documents
-from boostlens.llm.repeated_text import LENGTH, anchored_runs, find_repeats, repeated_starts, summarise_repeats
+from boostlens.llm.repeated_text import (
+    LENGTH,
+    anchored_runs,
+    anchored_texts,
+    find_repeats,
+    repeated_starts,
+    summarise_repeats,
+    transform_shard,
+)
 
 from .frames import documents, odd_documents, words
 
@@ -116,6 +124,25 @@ def test_merge_of_shards_finds_strings_across_and_within(texts):
     assert [f.tolist() for f in found] == [[i for i in s if seen[t[i:i + LENGTH]] > 1] for t, s in zip((a, b), starts, strict=True)]
 
 
+def test_strings_repeated_in_one_shard_stay_out_of_the_merge(monkeypatch):
+    shards = [np.frombuffer((words(100, s) * 2).encode() + b"\xff", np.uint8) for s in (5, 6)]
+    starts = [np.arange(len(t) - LENGTH) for t in shards]
+    sorted_rows, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, **options: sorted_rows.append(len(a)) or argsort(a, **options))
+    found = repeated_starts(shards, starts)
+    assert all(len(f) > LENGTH for f in found)
+    assert len(sorted_rows) < LENGTH // 4
+
+
+def test_shards_are_sorted_by_their_next_200_characters():
+    text = (words(90, 5) + words(60, 6) + words(90, 5) + "ab" * 150).encode() + b"\xff"
+    order, rank = transform_shard(np.frombuffer(text, np.uint8))
+    # The end counts as less than any character that follows.
+    strings = [text[i:i + LENGTH] for i in range(len(text))]
+    assert [strings[i] for i in order] == sorted(strings)
+    assert len(set(zip(rank.tolist(), strings, strict=True))) == len(set(rank.tolist())) == len(set(strings))
+
+
 def test_tiles_of_one_anchor_are_merged_apart(spark, monkeypatch):
     # 199 shared bytes give the texts common anchors, but no common string of 200 bytes.
     monkeypatch.setattr(repeated_text, "TILE", 4)
@@ -130,6 +157,13 @@ def test_every_string_has_one_anchor():
     assert first[0] == 0 and last[-1] == len(text) - LENGTH and (first[1:] == last[:-1] + 1).all()
 
 
+def test_anchors_of_several_texts_are_those_of_each():
+    texts = [words(n, n).encode() for n in (300, 60, 3, 90, 1)] + [b"x" * LENGTH]
+    owner, *found = anchored_texts(texts)
+    for i, text in enumerate(texts):
+        assert [c[owner == i].tolist() for c in found] == [c.tolist() for c in anchored_runs(text)]
+
+
 def test_exact_duplicates(spark, texts):
     found = {r.doc_id: r for r in mark_duplicates(documents(spark, texts)).collect()}
     assert (found[0].keep_id, found[0].group_size, found[0].kept, found[13].kept) == (13, 3, False, True)
